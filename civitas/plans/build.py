@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
@@ -89,22 +91,33 @@ class Warehouse:
         self._tables: dict[str, DataFrame] = {}
         self._paths: dict[str, str] = {}
         self._kinds: dict[str, str] = {}
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
+
+    def _lock(self, name: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault(name, threading.Lock())
 
     # -- raw ------------------------------------------------------------------
     def _loader(self, name: str) -> Callable[[], DataFrame]:
         return self.loaders.get(name) or (lambda: read_raw(self.spark, self.source_dir, name))
 
-    def land(self, sets: dict[str, tuple[str, ...]] | None = None) -> dict[str, Landed]:
-        """Land the feed sets (all by default), live or from snapshots."""
-        for set_id, members in (sets or FEED_SETS).items():
+    def _land_set(self, set_id: str, members: tuple[str, ...]) -> None:
+        with self._lock(f"set:{set_id}"):
             if all(m in self._landed for m in members):
-                continue
+                return
             allowed = [] if set_id in NO_FALLBACK else None
             served = live_or_snapshot(self.store, set_id, {m: self._loader(m) for m in members},
                                       self.config.as_of_utc, allowed=allowed)
             for m, s in served.items():
                 self._landed[m] = Landed(s.frame, s.row_count, s.from_snapshot, s.snapshot_as_of)
-        return self._landed
+
+    def land(self, sets: dict[str, tuple[str, ...]] | None = None, workers: int = 4) -> dict[str, Landed]:
+        """Land the feed sets (all by default), live or from snapshots, a few sets at a time."""
+        sets = sets or FEED_SETS
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            list(pool.map(lambda kv: self._land_set(*kv), sets.items()))
+        return {m: self._landed[m] for members in sets.values() for m in members}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._landed:
@@ -115,14 +128,26 @@ class Warehouse:
     # -- staged and mart tables -------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """The written table ``name``, building (and writing) it on first use."""
-        if name not in self._tables:
-            kind, builder = BUILDERS[name]
-            path = f"{self.root}/{self.build_id}/{name}"
-            write_table(builder(self), path)
-            self._tables[name] = self.spark.read.parquet(path)
-            self._paths[name] = path
-            self._kinds[name] = kind
-        return self._tables[name]
+        with self._lock(name):
+            if name not in self._tables:
+                kind, builder = BUILDERS[name]
+                path = f"{self.root}/{self.build_id}/{name}"
+                write_table(builder(self), path)
+                self._paths[name] = path
+                self._kinds[name] = kind
+                self._tables[name] = self.spark.read.parquet(path)
+            return self._tables[name]
+
+    def build(self, names=None, workers: int = 4) -> dict[str, DataFrame]:
+        """Write the given tables (all by default).
+
+        Independent tables are submitted from a few driver threads, so small
+        jobs overlap instead of queueing; each table is still built once.
+        """
+        names = list(names or BUILDERS)
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            list(pool.map(self.table, names))
+        return {n: self._tables[n] for n in names}
 
     def polygons(self) -> DataFrame:
         return self.table("neighborhood_polygons")
@@ -392,6 +417,7 @@ def checks_for(name: str, df: DataFrame) -> DataFrame:
 def run_checks(w: Warehouse, names=None) -> DataFrame:
     """Check results over the written tables of a build (one small aggregate per table)."""
     names = [n for n in (names or BUILDERS) if n in KEYS or any(t == n for t, _ in ACCEPTED_VALUES)]
+    w.build(names)
     return reduce(DataFrame.unionByName, [checks_for(n, w.table(n)) for n in names])
 
 
@@ -524,8 +550,7 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str, config: CityConfig =
     """
     w = Warehouse(spark, source_dir, config, root=root, loaders=loaders or {})
     w.land()
-    for name in BUILDERS:
-        w.table(name)
+    w.build()
     checks_path = f"{w.root}/{w.build_id}/data_checks"
     write_table(run_checks(w), checks_path)
     results = spark.read.parquet(checks_path)

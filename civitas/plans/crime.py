@@ -46,14 +46,15 @@ def clean_crime(raw: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFram
     )
 
 
-def finish_crime(tagged: DataFrame) -> DataFrame:
+def finish_crime(rows: DataFrame) -> DataFrame:
     """Add the calendar parts of ``reported_at`` and fix the column order."""
-    return tagged.select(
+    hood = ["hood_name"] if "hood_name" in rows.columns else []
+    return rows.select(
         "objectid", "reported_at",
         F.to_date("reported_at").alias("reported_date"),
         F.hour("reported_at").cast("int").alias("reported_hour"),
         full_weekday(F.col("reported_at")).alias("reported_weekday"),
-        "crime_against", "offense_group", "crime_type", "longitude", "latitude", "hood_name",
+        "crime_against", "offense_group", "crime_type", "longitude", "latitude", *hood,
     )
 
 
@@ -61,9 +62,17 @@ def stage_crime(raw: DataFrame, polys: DataFrame, config: CityConfig = DEFAULT_C
     return finish_crime(tag_points(clean_crime(raw, config), polys, config=config))
 
 
-def crime_frame(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Lazy staged crime table of a source folder."""
-    return stage_crime(read_raw(spark, source_dir, "crime_reports"), polygons(spark, source_dir), config)
+def crime_frame(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
+                tagged: bool = True) -> DataFrame:
+    """Lazy staged crime table of a source folder.
+
+    Marts that never read ``hood_name`` take the untagged rows and skip the
+    spatial join altogether.
+    """
+    raw = read_raw(spark, source_dir, "crime_reports")
+    if not tagged:
+        return finish_crime(clean_crime(raw, config))
+    return stage_crime(raw, polygons(spark, source_dir), config)
 
 
 def crime_ingest(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
@@ -147,15 +156,15 @@ def shades(choropleth: DataFrame) -> DataFrame:
 # ---- jobs over a source folder ---------------------------------------------
 
 def crime_by_hour_weekday(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return count_by_hour_weekday(crime_frame(spark, source_dir, config))
+    return count_by_hour_weekday(crime_frame(spark, source_dir, config, tagged=False))
 
 
 def crime_by_type(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return count_by_type(crime_frame(spark, source_dir, config))
+    return count_by_type(crime_frame(spark, source_dir, config, tagged=False))
 
 
 def crime_monthly(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return count_monthly(crime_frame(spark, source_dir, config))
+    return count_monthly(crime_frame(spark, source_dir, config, tagged=False))
 
 
 def crime_by_neighborhood_month(spark: SparkSession, source_dir: str,
@@ -169,7 +178,7 @@ def top_offenses_by_neighborhood(spark: SparkSession, source_dir: str,
 
 
 def crime_report(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return crime_headlines(count_by_type(crime_frame(spark, source_dir, config)))
+    return crime_headlines(count_by_type(crime_frame(spark, source_dir, config, tagged=False)))
 
 
 def crime_choropleth(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
@@ -185,5 +194,5 @@ def choropleth_shades(spark: SparkSession, source_dir: str, config: CityConfig =
 
 
 def crime_weekly_tiles(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return weekly_tiles(crime_frame(spark, source_dir, config), config.tile_end, config.tile_months,
+    return weekly_tiles(crime_frame(spark, source_dir, config, tagged=False), config.tile_end, config.tile_months,
                         config.tile_days)

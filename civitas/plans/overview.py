@@ -37,10 +37,10 @@ def headlines(crime_by_type: DataFrame, permits_monthly: DataFrame, air_monthly:
 
 def overview_headlines(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     return headlines(
-        crime.count_by_type(crime.crime_frame(spark, source_dir, config)),
-        permits.monthly(permits.permits_frame(spark, source_dir, config)),
+        crime.count_by_type(crime.crime_frame(spark, source_dir, config, tagged=False)),
+        permits.monthly(permits.permits_frame(spark, source_dir, config, tagged=False)),
         air.monthly(air.air_frame(spark, source_dir, config)),
         weather.annual(weather.weather_frame(spark, source_dir, config), config),
-        trees.summary(trees.trees_frame(spark, source_dir, config)),
+        trees.summary(trees.trees_frame(spark, source_dir, config, tagged=False)),
         transit.routes_frame(spark, source_dir, config),
     )

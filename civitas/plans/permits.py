@@ -42,9 +42,11 @@ def clean_permits(raw: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFr
     )
 
 
-def permits_frame(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+def permits_frame(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
+                  tagged: bool = True) -> DataFrame:
+    """Lazy staged permit table; untagged rows skip the spatial join."""
     cleaned = clean_permits(read_raw(spark, source_dir, "building_permits"), config)
-    return tag_points(cleaned, polygons(spark, source_dir), config=config)
+    return tag_points(cleaned, polygons(spark, source_dir), config=config) if tagged else cleaned
 
 
 def permits_ingest(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
@@ -104,24 +106,24 @@ def valuation_running_total(permits: DataFrame) -> DataFrame:
 # ---- jobs over a source folder ---------------------------------------------
 
 def permits_by_type(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return by_type(permits_frame(spark, source_dir, config))
+    return by_type(permits_frame(spark, source_dir, config, tagged=False))
 
 
 def permits_monthly(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return monthly(permits_frame(spark, source_dir, config))
+    return monthly(permits_frame(spark, source_dir, config, tagged=False))
 
 
 def permits_report(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return headline(monthly(permits_frame(spark, source_dir, config)))
+    return headline(monthly(permits_frame(spark, source_dir, config, tagged=False)))
 
 
 def top_work_classes(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return top_classes(by_type(permits_frame(spark, source_dir, config)))
+    return top_classes(by_type(permits_frame(spark, source_dir, config, tagged=False)))
 
 
 def permit_valuation_running_total(spark: SparkSession, source_dir: str,
                                    config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return valuation_running_total(permits_frame(spark, source_dir, config))
+    return valuation_running_total(permits_frame(spark, source_dir, config, tagged=False))
 
 
 def permits_choropleth(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
@@ -135,4 +137,4 @@ def permits_choropleth(spark: SparkSession, source_dir: str, config: CityConfig
 def mart_page(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
               limit: int = 100, offset: int = 0) -> DataFrame:
     """One page of the monthly permits mart, in issue_month order, with its full row count."""
-    return page_rows(monthly(permits_frame(spark, source_dir, config)), ["issue_month"], limit, offset)
+    return page_rows(monthly(permits_frame(spark, source_dir, config, tagged=False)), ["issue_month"], limit, offset)

@@ -84,9 +84,9 @@ def map_centers(spark: SparkSession, source_dir: str, config: CityConfig = DEFAU
     ).select(F.lit("neighborhoods").alias("layer"), "center_lon", "center_lat", "n")
     layers = [
         poly_center,
-        _point_center("crime", crime_frame(spark, source_dir, config)),
-        _point_center("permits", permits_frame(spark, source_dir, config)),
-        _point_center("trees", trees_frame(spark, source_dir, config)),
+        _point_center("crime", crime_frame(spark, source_dir, config, tagged=False)),
+        _point_center("permits", permits_frame(spark, source_dir, config, tagged=False)),
+        _point_center("trees", trees_frame(spark, source_dir, config, tagged=False)),
         _point_center("rentals", rentals_frame(spark, source_dir, config)),
     ]
     return reduce(DataFrame.unionByName, layers)

@@ -134,28 +134,35 @@ def validate_unique(df: DataFrame, keys: list[str]) -> None:
         raise DataQualityError(f"repeated keys {keys}: {[tuple(r[k] for k in keys) for r in dupes]!r}")
 
 
-def stage_requests(harmonized: DataFrame, polys: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Dated, non-future requests on the city clock, tagged with a neighborhood."""
+def dated_requests(harmonized: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Dated, non-future requests on the city clock (not yet tagged)."""
     created_at = epoch_ms_to_local(F.col("created_ms"), config.zone)
     dated = (harmonized.withColumn("created_at", created_at)
              .filter(F.col("created_at").isNotNull() & (F.col("created_at") <= ntz_literal(config.as_of_local))))
-    tagged = tag_points(dated, polys, config=config)
-    return tagged.select(
+    return dated.select(
         "request_type", "request_id", "status", "raw_status", "resolution", "resolution_detail",
-        "created_at", F.to_date("created_at").alias("created_date"), "longitude", "latitude", "hood_name")
+        "created_at", F.to_date("created_at").alias("created_date"), "longitude", "latitude")
+
+
+def stage_requests(harmonized: DataFrame, polys: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Dated, non-future requests on the city clock, tagged with a neighborhood."""
+    return tag_points(dated_requests(harmonized, config), polys, config=config)
 
 
 def requests_frame(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
-                   validate: bool = True) -> DataFrame:
-    """Staged request table of a source folder; checks the feeds first when ``validate``."""
+                   validate: bool = True, tagged: bool = True) -> DataFrame:
+    """Staged request table of a source folder; checks the feeds first when ``validate``.
+
+    Untagged rows skip the spatial join for marts that never read ``hood_name``.
+    """
     harmonized = harmonize_feeds(read_raw(spark, source_dir, "graffiti_reports"),
                                  read_raw(spark, source_dir, "pothole_reports"))
     if validate:
         validate_feeds(harmonized)
-    staged = stage_requests(harmonized, polygons(spark, source_dir), config)
+    dated = dated_requests(harmonized, config)
     if validate:
-        validate_unique(staged, ["request_type", "request_id"])
-    return staged
+        validate_unique(dated, ["request_type", "request_id"])
+    return tag_points(dated, polygons(spark, source_dir), config=config) if tagged else dated
 
 
 def service_requests_harmonize(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
@@ -204,15 +211,15 @@ def unmapped(summary: DataFrame, choropleth: DataFrame) -> DataFrame:
 # ---- jobs over a source folder ---------------------------------------------
 
 def graffiti_resolution_counts(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return count_resolutions(requests_frame(spark, source_dir, config))
+    return count_resolutions(requests_frame(spark, source_dir, config, tagged=False))
 
 
 def service_requests_monthly(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return count_monthly(requests_frame(spark, source_dir, config))
+    return count_monthly(requests_frame(spark, source_dir, config, tagged=False))
 
 
 def service_requests_summary(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summarize(requests_frame(spark, source_dir, config))
+    return summarize(requests_frame(spark, source_dir, config, tagged=False))
 
 
 def service_requests_choropleth(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,

@@ -34,9 +34,11 @@ def clean_trees(raw: DataFrame) -> DataFrame:
     )
 
 
-def trees_frame(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return tag_points(clean_trees(read_raw(spark, source_dir, "street_trees")), polygons(spark, source_dir),
-                      config=config)
+def trees_frame(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
+                tagged: bool = True) -> DataFrame:
+    """Lazy staged tree table; untagged rows skip the spatial join."""
+    cleaned = clean_trees(read_raw(spark, source_dir, "street_trees"))
+    return tag_points(cleaned, polygons(spark, source_dir), config=config) if tagged else cleaned
 
 
 def street_trees_ingest(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
@@ -77,11 +79,11 @@ def approx_species(trees: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def trees_by_species(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return by_species(trees_frame(spark, source_dir, config))
+    return by_species(trees_frame(spark, source_dir, config, tagged=False))
 
 
 def trees_summary(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summary(trees_frame(spark, source_dir, config))
+    return summary(trees_frame(spark, source_dir, config, tagged=False))
 
 
 def trees_choropleth(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
