@@ -31,7 +31,7 @@ from civitas.plans import (air, crime, inspections, neighborhoods, permits, prof
                            transit, trees, weather)
 from civitas.session import run_dir, shared_dir
 from civitas.sources.raw import RAW_TABLES, read_raw
-from civitas.sources.sinks import EmptyTableError, write_table
+from civitas.sources.sinks import EmptyTableError, append_rows, read_appended, write_table
 from civitas.sources.snapshots import SnapshotStore, live_or_snapshot
 from civitas.sources.gauge import parse_gauge_payloads, validate_series
 
@@ -567,7 +567,7 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str, config: CityConfig =
     manifest = spark.createDataFrame(
         [(w.build_id, n, k, int(counts[n]), p, config.as_of_utc, committed) for n, k, p in entries],
         MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("append").parquet(f"{w.root}/_builds")
+    append_rows(manifest, f"{w.root}/_builds")
     return current_build(spark, w.root)
 
 
@@ -581,7 +581,7 @@ def current_build(spark: SparkSession, root: str) -> DataFrame:
     Builds are appended to one manifest log, one file per build, so the
     switch to a new set is a single file commit and older sets stay readable.
     """
-    log_df = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/_builds")
+    log_df = read_appended(spark, f"{root.rstrip('/')}/_builds", MANIFEST_SCHEMA)
     newest = log_df.agg(F.max("committed_ns").alias("committed_ns"))
     return log_df.join(newest, "committed_ns").select(
         "build_id", "table_name", "kind", "row_count", "path", "built_at")

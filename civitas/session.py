@@ -39,15 +39,13 @@ def build_session(master: str = "local[*]", app_name: str = "civitas",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir`` or one set
-    with ``setCheckpointDir``).  When neither is set, the SQL warehouse folder
-    is used and registered as the checkpoint folder, so ``checkpoint()`` and
-    written tables land in the same shared place.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or, when
+    that is unset, one set with ``setCheckpointDir``).  When neither is set,
+    the SQL warehouse folder is used and registered as the checkpoint folder,
+    so ``checkpoint()`` and written tables land in the same shared place.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_civitas_checkpoints"
         sc.setCheckpointDir(path)

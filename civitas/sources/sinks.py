@@ -6,7 +6,10 @@ feed means the fetch went wrong, and an empty table would silently hide it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class EmptyTableError(RuntimeError):
@@ -33,3 +36,20 @@ def write_and_read(df: DataFrame, path: str, allow_empty: bool = True) -> DataFr
     """
     write_table(df, path, allow_empty=allow_empty)
     return df.sparkSession.read.parquet(path)
+
+
+def append_rows(df: DataFrame, folder: str) -> str:
+    """Add ``df`` to a log folder as one file in a subfolder of its own.
+
+    Each append commits in its own subfolder, so appends from concurrent
+    jobs never share the committer's working folder, and a reader sees an
+    append whole or not at all.
+    """
+    path = f"{folder.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_appended(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Every row appended to a log folder by ``append_rows``."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

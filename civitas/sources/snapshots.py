@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civitas.sources.sinks import write_table
+from civitas.sources.sinks import append_rows, read_appended, write_table
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,9 @@ class SnapshotStore:
 
     def _manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            manifest = read_appended(self.spark, self.manifest_path, MANIFEST_SCHEMA)
+            manifest.limit(1).collect()
+            return manifest
         except Exception:
             return None
 
@@ -81,7 +83,7 @@ class SnapshotStore:
         """Make the given versions current, all in one manifest write."""
         committed = time.time_ns()
         rows = [(set_id, name, v, p, n, taken_at, committed) for name, (v, p, n) in versions.items()]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        append_rows(self.spark.createDataFrame(rows, MANIFEST_SCHEMA), self.manifest_path)
 
     def latest(self, name: str) -> tuple[DataFrame, int, dt.datetime | None]:
         manifest = self._manifest()

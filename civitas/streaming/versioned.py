@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.sources.sinks import append_rows, read_appended
+
 _LOG_SCHEMA = "version long, path string"
 
 
@@ -31,7 +33,7 @@ class VersionedTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
+            log = read_appended(self.spark, self._log_path, _LOG_SCHEMA)
             log.limit(1).collect()
             return log
         except Exception:
@@ -59,5 +61,4 @@ class VersionedTable:
         """Write ``version`` (idempotent for a replayed version) and log it."""
         path = f"{self.root}/v={version:020d}"
         df.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(version, path)], _LOG_SCHEMA).coalesce(1).write.mode("append") \
-            .parquet(self._log_path)
+        append_rows(self.spark.createDataFrame([(version, path)], _LOG_SCHEMA), self._log_path)
