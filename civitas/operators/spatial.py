@@ -1,67 +1,107 @@
 """Point-in-polygon tagging as a grid-cell equi-join.
 
 Each polygon's bounding box is cut into grid cells and the polygons are
-grouped per cell into one candidate array, sorted by ordinal.  A point looks
+grouped per cell into one candidate array, sorted by ordinal.  With each
+candidate the cell keeps only the ring edges that can matter to a point in
+that cell: an edge whose y-span misses the cell's row never straddles the
+point's y, and an edge wholly left of the cell never lies to the right of
+the point, so dropping them leaves every parity unchanged.  A point looks
 up its own cell with an equi-join, then keeps the first candidate whose box
-and ring contain it.  Points are never shuffled when the candidate table is
-small enough to broadcast, need no row id, and every input row comes out
-exactly once (a left join on a unique cell key).
+contains it and whose kept edges give an odd crossing count.  Points are
+never shuffled when the candidate table is small enough to broadcast, need
+no row id, and every input row comes out exactly once (a left join on a
+unique cell key).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitas.config import DEFAULT_CONFIG, CityConfig
-from civitas.functions.geometry import point_in_ring_sql
 
-# Bytes per ring vertex and per candidate entry in the broadcast table.
-_VERTEX_BYTES = 48
+# Bytes per kept edge and per candidate entry in the broadcast table.
+_EDGE_BYTES = 48
 _CANDIDATE_BYTES = 160
 # Upper bound on (cell, polygon) copies; past it the grid is coarsened.
 _MAX_COPIES = 2_000_000
+# Cells per median polygon extent, along each axis.
+_CELLS_PER_EXTENT = 4
 
 _X, _Y, _GX, _GY = "__tag_x", "__tag_y", "__tag_gx", "__tag_gy"
 _CX, _CY, _CANDS = "__cell_gx", "__cell_gy", "__cell_cands"
 
 
 def _grid_stats(polygons: DataFrame):
+    """One small job: polygon count, overall box, median extents and the sums that
+    bound the candidate table for any cell size."""
+    w = F.col("max_lon") - F.col("min_lon")
+    h = F.col("max_lat") - F.col("min_lat")
+    v = F.col("n_vertices").cast("double")
     return polygons.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"),
         F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"),
-        F.percentile_approx(F.col("max_lon") - F.col("min_lon"), 0.5).alias("w"),
-        F.percentile_approx(F.col("max_lat") - F.col("min_lat"), 0.5).alias("h"),
+        F.percentile_approx(w, 0.5).alias("w"), F.percentile_approx(h, 0.5).alias("h"),
+        F.sum(w * h).alias("swh"), F.sum(w).alias("sw"), F.sum(h).alias("sh"),
+        F.sum(v * w * h).alias("svwh"), F.sum(v * w).alias("svw"), F.sum(v * h).alias("svh"),
+        F.sum(v).alias("sv"),
     ).first()
 
 
-def _cell_range(lo: str, hi: str, size: float):
-    return F.sequence(F.floor(F.col(lo) / F.lit(size)), F.floor(F.col(hi) / F.lit(size)))
+def _copies(stats, cx: float, cy: float) -> tuple[float, float]:
+    """Upper bounds on (cell, polygon) copies and on the candidate table's bytes.
 
+    A polygon of extent w x h touches at most (w/cx + 2)(h/cy + 2) cells.
+    """
+    n, swh, sw, sh = stats["n"], stats["swh"] or 0.0, stats["sw"] or 0.0, stats["sh"] or 0.0
+    svwh, svw, svh, sv = stats["svwh"] or 0.0, stats["svw"] or 0.0, stats["svh"] or 0.0, stats["sv"] or 0.0
+    copies = swh / (cx * cy) + 2 * sw / cx + 2 * sh / cy + 4 * n
+    edges = svwh / (cx * cy) + 2 * svw / cx + 2 * svh / cy + 4 * sv
+    return copies, edges * _EDGE_BYTES + copies * _CANDIDATE_BYTES
 
-def _copies(polygons: DataFrame, cx: float, cy: float):
-    nx = F.floor(F.col("max_lon") / cx) - F.floor(F.col("min_lon") / cx) + 1
-    ny = F.floor(F.col("max_lat") / cy) - F.floor(F.col("min_lat") / cy) + 1
-    row = polygons.agg(
-        F.sum(nx * ny).alias("copies"),
-        F.sum(nx * ny * (F.col("n_vertices") * _VERTEX_BYTES + _CANDIDATE_BYTES)).alias("bytes"),
-    ).first()
-    return int(row["copies"] or 0), int(row["bytes"] or 0)
+
+def ring_edges(ring: str = "ring"):
+    """The ring as edges (xi, yi, xj, yj) from each vertex to the next."""
+    return F.expr(
+        f"transform(sequence(0, size({ring}) - 1), i -> named_struct("
+        f"'xi', {ring}[i][0], 'yi', {ring}[i][1], "
+        f"'xj', {ring}[(i + 1) % size({ring})][0], 'yj', {ring}[(i + 1) % size({ring})][1]))")
+
+
+def _cell_range(lo: str, hi: str, size: float):
+    return F.sequence(F.floor(F.col(lo) / F.lit(size)), F.floor(F.col(hi) / F.lit(size)))
 
 
 def candidate_cells(polygons: DataFrame, cx: float, cy: float) -> DataFrame:
-    """One row per grid cell with the polygons whose box touches it, by ordinal."""
-    cand = F.struct("ordinal", "name", "min_lon", "max_lon", "min_lat", "max_lat", "ring")
-    return (
-        polygons
+    """One row per grid cell: the polygons whose box touches it, by ordinal, each
+    with the ring edges that can reach a point of the cell."""
+    eps_x, eps_y = cx * 1e-6, cy * 1e-6
+    exploded = (
+        polygons.select("ordinal", "name", "min_lon", "max_lon", "min_lat", "max_lat",
+                        ring_edges().alias("edges"))
         .select("*", F.explode(_cell_range("min_lon", "max_lon", cx)).alias(_CX))
         .select("*", F.explode(_cell_range("min_lat", "max_lat", cy)).alias(_CY))
-        .groupBy(_CX, _CY)
-        .agg(F.array_sort(F.collect_list(cand)).alias(_CANDS))
     )
+    x0 = F.col(_CX) * F.lit(cx) - F.lit(eps_x)
+    y0 = F.col(_CY) * F.lit(cy) - F.lit(eps_y)
+    y1 = (F.col(_CY) + 1) * F.lit(cy) + F.lit(eps_y)
+    kept = F.filter("edges", lambda e: (F.least(e["yi"], e["yj"]) <= y1) & (F.greatest(e["yi"], e["yj"]) > y0)
+                    & (F.greatest(e["xi"], e["xj"]) >= x0))
+    cand = F.struct("ordinal", "name", "min_lon", "max_lon", "min_lat", "max_lat", kept.alias("edges"))
+    return exploded.groupBy(_CX, _CY).agg(F.array_sort(F.collect_list(cand)).alias(_CANDS))
+
+
+def crossings_odd_sql(x: str, y: str, edges: str) -> str:
+    """SQL: true when an odd number of ``edges`` satisfy the even-odd crossing rule.
+
+    An edge from (xi, yi) to (xj, yj) counts when (yi > y) != (yj > y) and
+    x < (xj - xi)(y - yi)/(yj - yi) + xi; the division sits behind the
+    straddle test, so horizontal edges never divide by zero.
+    """
+    return (f"aggregate({edges}, false, (inside, e) -> inside != coalesce("
+            f"CASE WHEN (e.yi > {y}) != (e.yj > {y}) "
+            f"THEN {x} < (e.xj - e.xi) * ({y} - e.yi) / (e.yj - e.yi) + e.xi ELSE false END, false))")
 
 
 def tag_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude", lat: str = "latitude",
@@ -77,12 +117,12 @@ def tag_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude", l
 
     span_x = max(stats["max_lon"] - stats["min_lon"], 1e-9)
     span_y = max(stats["max_lat"] - stats["min_lat"], 1e-9)
-    cx = stats["w"] if stats["w"] and stats["w"] > 0 else span_x
-    cy = stats["h"] if stats["h"] and stats["h"] > 0 else span_y
-    copies, size_bytes = _copies(polygons, cx, cy)
+    cx = (stats["w"] if stats["w"] and stats["w"] > 0 else span_x) / _CELLS_PER_EXTENT
+    cy = (stats["h"] if stats["h"] and stats["h"] > 0 else span_y) / _CELLS_PER_EXTENT
+    copies, size_bytes = _copies(stats, cx, cy)
     while copies > _MAX_COPIES:
         cx, cy = cx * 2, cy * 2
-        copies, size_bytes = _copies(polygons, cx, cy)
+        copies, size_bytes = _copies(stats, cx, cy)
 
     x = F.expr(f"try_cast(`{lon}` as double)")
     y = F.expr(f"try_cast(`{lat}` as double)")
@@ -100,14 +140,6 @@ def tag_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude", l
     joined = keyed.join(cells, (F.col(_GX) == F.col(_CX)) & (F.col(_GY) == F.col(_CY)), "left")
 
     inside = (f"c.min_lon <= {_X} AND {_X} <= c.max_lon AND c.min_lat <= {_Y} AND {_Y} <= c.max_lat "
-              f"AND {point_in_ring_sql(_X, _Y, 'c.ring')}")
+              f"AND {crossings_odd_sql(_X, _Y, 'c.edges')}")
     hit = F.expr(f"try_element_at(filter({_CANDS}, c -> {inside}), 1).name")
     return joined.withColumn(out, hit).drop(_X, _Y, _GX, _GY, _CX, _CY, _CANDS)
-
-
-def grid_cell_size(polygons: DataFrame) -> tuple[float, float]:
-    """The cell size ``tag_points`` picks for a polygon set (for inspection)."""
-    stats = _grid_stats(polygons)
-    w = stats["w"] if stats and stats["w"] else 1.0
-    h = stats["h"] if stats and stats["h"] else 1.0
-    return float(w), float(h) if not math.isnan(h) else 1.0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.config import DEFAULT_CONFIG, CityConfig
@@ -93,13 +93,23 @@ def monthly(air: DataFrame) -> DataFrame:
 
 
 def headline(months: DataFrame, days: DataFrame) -> DataFrame:
-    """Mean of monthly means per pollutant, and the worst year by pollutant-days on every row."""
+    """Mean of monthly means per pollutant, and the worst year by pollutant-days on every row.
+
+    The worst year is stacked under the per-pollutant rows and spread to them
+    with a window over that small result, so no product join is needed.
+    """
     typical = months.groupBy("pollutant").agg(round_half_away(F.avg("avg_aqi"), 0).alias("mean_aqi"))
     per_year = days.groupBy("year").agg(F.sum("unhealthy_days").cast("long").alias("worst_year_days"))
-    worst = top_k(per_year, [], [F.desc("worst_year_days"), F.asc("year")], 1).select(
-        F.lit(1).alias("__one"), "year", "worst_year_days")
-    return (typical.withColumn("__one", F.lit(1)).join(worst, "__one", "left")
-            .select("pollutant", "mean_aqi", F.col("year").cast("int").alias("worst_year"), "worst_year_days"))
+    worst = top_k(per_year, [], [F.desc("worst_year_days"), F.asc("year")], 1)
+    stacked = typical.select("pollutant", "mean_aqi", F.lit(None).cast("int").alias("year"),
+                             F.lit(None).cast("long").alias("worst_year_days")).unionByName(
+        worst.select(F.lit(None).cast("string").alias("pollutant"), F.lit(None).cast("double").alias("mean_aqi"),
+                     F.col("year").cast("int"), "worst_year_days"))
+    everything = Window.partitionBy()
+    return (stacked.select("pollutant", "mean_aqi",
+                           F.max("year").over(everything).alias("worst_year"),
+                           F.max("worst_year_days").over(everything).alias("worst_year_days"))
+            .filter(F.col("pollutant").isNotNull()))
 
 
 # ---- jobs over a source folder ---------------------------------------------
