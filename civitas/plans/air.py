@@ -86,6 +86,13 @@ def by_site(air: DataFrame) -> DataFrame:
     )
 
 
+def site_markers(sites: DataFrame) -> DataFrame:
+    """Map markers per monitoring site: position and a radius growing with mean AQI."""
+    return sites.select("county", "site_name", "pollutant", "avg_aqi",
+                        (F.col("avg_aqi") * F.lit(30.0) + F.lit(150.0)).alias("dot_radius"),
+                        "longitude", "latitude")
+
+
 def monthly(air: DataFrame) -> DataFrame:
     return (air.filter(F.col("aqi").isNotNull())
             .groupBy(month_start(F.col("obs_date")).alias("month"), "pollutant")
@@ -129,3 +136,7 @@ def air_quality_monthly(spark: SparkSession, source_dir: str, config: CityConfig
 def air_quality_report(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     air = air_frame(spark, source_dir, config)
     return headline(monthly(air), bad_days(air, config.unhealthy_aqi))
+
+
+def air_quality_site_markers(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    return site_markers(by_site(air_frame(spark, source_dir, config)))

@@ -10,6 +10,7 @@ manifest so readers move from the previous set to the new one at once.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import threading
 import time
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 from civitas.config import DEFAULT_CONFIG, CityConfig
 from civitas.functions.timefn import epoch_ms_to_utc_date
+from civitas.operators.paging import page_rows
 from civitas.operators.regions import dense_region_counts, region_counts
 from civitas.operators.spatial import tag_points
 from civitas.plans import (air, crime, inspections, neighborhoods, permits, profile, rentals, requests, river,
@@ -83,9 +85,12 @@ class Warehouse:
     build_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
     def __post_init__(self):
+        # Default roots are per source folder, so two cities (or two copies of
+        # the feeds) never serve each other's snapshots.
         base = shared_dir(self.spark)
-        self.root = (self.root or f"{base}/civitas/warehouse").rstrip("/")
-        self.snapshot_root = (self.snapshot_root or f"{base}/civitas/snapshots").rstrip("/")
+        source_key = hashlib.sha1(self.source_dir.rstrip("/").encode()).hexdigest()[:12]
+        self.root = (self.root or f"{base}/civitas/warehouse/{source_key}").rstrip("/")
+        self.snapshot_root = (self.snapshot_root or f"{base}/civitas/snapshots/{source_key}").rstrip("/")
         self.store = SnapshotStore(self.spark, self.snapshot_root)
         self._landed: dict[str, Landed] = {}
         self._tables: dict[str, DataFrame] = {}
@@ -138,7 +143,7 @@ class Warehouse:
                 self._tables[name] = self.spark.read.parquet(path)
             return self._tables[name]
 
-    def build(self, names=None, workers: int = 4) -> dict[str, DataFrame]:
+    def build(self, names=None, workers: int = 8) -> dict[str, DataFrame]:
         """Write the given tables (all by default).
 
         Independent tables are submitted from a few driver threads, so small
@@ -154,8 +159,10 @@ class Warehouse:
 
     def provenance(self) -> DataFrame:
         """One row per landed raw table with its count, the build time and any snapshot date."""
+        order = {name: i for i, name in enumerate(RAW_TABLES)}
+        landed = sorted(self._landed.items(), key=lambda kv: order.get(kv[0], len(order)))
         rows = [(name, int(l.row_count), self.config.as_of_utc, bool(l.from_snapshot), l.snapshot_as_of)
-                for name, l in self._landed.items()]
+                for name, l in landed]
         return self.spark.createDataFrame(rows, PROVENANCE_SCHEMA)
 
 
@@ -298,6 +305,11 @@ BUILDERS: dict[str, tuple[str, Callable[[Warehouse], DataFrame]]] = {
     "neighborhood_centroids": ("mart", lambda w: neighborhoods.centroids(w.polygons())),
     "map_centers": ("mart", _centers),
     "neighborhood_profile": ("mart", _profile),
+    "mart_page": ("mart", lambda w: page_rows(w.table("permits_monthly"), ["issue_month"])),
+    "air_quality_site_markers": ("mart", lambda w: air.site_markers(w.table("air_quality_by_site"))),
+    "service_requests_by_neighborhood_month": ("mart", lambda w: requests.count_by_neighborhood_month(
+        w.table("service_requests_harmonize"))),
+    "permits_by_neighborhood_year": ("mart", lambda w: permits.by_neighborhood_year(w.table("permits_ingest"))),
 }
 
 # Key columns of every keyed table; each gets one not-null check per column
@@ -364,6 +376,11 @@ KEYS: dict[str, tuple[str, ...]] = {
     "neighborhood_centroids": ("ordinal",),
     "map_centers": ("layer",),
     "neighborhood_profile": ("neighborhood",),
+    "mart_page": ("issue_month",),
+    "build_provenance": ("table_name",),
+    "air_quality_site_markers": ("county", "site_name", "pollutant"),
+    "service_requests_by_neighborhood_month": ("hood_name", "month", "request_type"),
+    "permits_by_neighborhood_year": ("hood_name", "year"),
 }
 
 # Key columns where NULL is a documented group of its own (an unknown
@@ -373,6 +390,7 @@ NULL_GROUP_KEYS = {
     ("crime_by_type", "crime_against"), ("crime_monthly", "crime_against"), ("crime_report", "label"),
     ("crime_by_neighborhood_month", "hood_name"), ("crime_by_neighborhood_month", "crime_against"),
     ("trees_by_species", "genus"), ("rentals_report", "label"),
+    ("service_requests_by_neighborhood_month", "hood_name"), ("permits_by_neighborhood_year", "hood_name"),
 }
 
 ACCEPTED_VALUES = {
@@ -414,11 +432,23 @@ def checks_for(name: str, df: DataFrame) -> DataFrame:
                       F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
 
 
-def run_checks(w: Warehouse, names=None) -> DataFrame:
-    """Check results over the written tables of a build (one small aggregate per table)."""
+def run_checks(w: Warehouse, names=None, workers: int = 8) -> DataFrame:
+    """Check results over the written tables of a build, plus the provenance of its feeds.
+
+    Each table's checks are one small job over its written files; the jobs
+    run a few at a time and return a handful of rows each.
+    """
     names = [n for n in (names or BUILDERS) if n in KEYS or any(t == n for t, _ in ACCEPTED_VALUES)]
-    w.build(names)
-    return reduce(DataFrame.unionByName, [checks_for(n, w.table(n)) for n in names])
+    w.land()
+    tables = {"build_provenance": w.provenance()}
+
+    def check(name: str):
+        df = tables[name] if name in tables else w.table(name)
+        return checks_for(name, df).collect()
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        rows = [r for part in pool.map(check, [*names, "build_provenance"]) for r in part]
+    return w.spark.createDataFrame([tuple(r) for r in rows], CHECK_SCHEMA)
 
 
 def summarize_checks(results: DataFrame) -> DataFrame:
@@ -562,7 +592,11 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str, config: CityConfig =
     extra = {"data_checks": "checks", "check_summary": "checks", "build_metadata": "provenance"}
     entries = [(n, w._kinds[n], w._paths[n]) for n in w._tables] + \
               [(n, k, f"{w.root}/{w.build_id}/{n}") for n, k in extra.items()]
-    counts = {n: spark.read.parquet(p).count() for n, _, p in entries}
+    counted = reduce(DataFrame.unionByName, [
+        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"),
+                                                                                "row_count")
+        for n, _, p in entries])
+    counts = {r["table_name"]: r["row_count"] for r in counted.collect()}
     committed = time.time_ns()
     manifest = spark.createDataFrame(
         [(w.build_id, n, k, int(counts[n]), p, config.as_of_utc, committed) for n, k, p in entries],

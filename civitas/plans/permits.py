@@ -77,6 +77,14 @@ def monthly(permits: DataFrame) -> DataFrame:
             .agg(*valuation_aggs(), F.sum("new_units").alias("total_new_units")))
 
 
+def by_neighborhood_year(permits: DataFrame) -> DataFrame:
+    """Issued permits, valuation and new units per neighborhood name and issue year."""
+    return (permits.filter(F.col("issue_date").isNotNull())
+            .groupBy("hood_name", F.year("issue_date").cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("permit_count"), F.sum("valuation").alias("total_valuation"),
+                 F.sum("new_units").alias("total_new_units")))
+
+
 def headline(months: DataFrame) -> DataFrame:
     return months.agg(
         F.coalesce(F.sum("permit_count"), F.lit(0)).cast("long").alias("permits"),
@@ -138,3 +146,8 @@ def mart_page(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT
               limit: int = 100, offset: int = 0) -> DataFrame:
     """One page of the monthly permits mart, in issue_month order, with its full row count."""
     return page_rows(monthly(permits_frame(spark, source_dir, config, tagged=False)), ["issue_month"], limit, offset)
+
+
+def permits_by_neighborhood_year(spark: SparkSession, source_dir: str,
+                                 config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    return by_neighborhood_year(permits_frame(spark, source_dir, config))

@@ -185,6 +185,12 @@ def count_monthly(requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("request_count")))
 
 
+def count_by_neighborhood_month(requests: DataFrame) -> DataFrame:
+    """Requests per neighborhood name, month and type; outside every polygon is its own group."""
+    return (requests.groupBy("hood_name", month_start(F.col("created_date")).alias("month"), "request_type")
+            .agg(F.count(F.lit(1)).alias("request_count")))
+
+
 def summarize(requests: DataFrame) -> DataFrame:
     return requests.groupBy("request_type").agg(
         F.count(F.lit(1)).alias("total_requests"),
@@ -249,3 +255,8 @@ def pothole_created_utc_dates(spark: SparkSession, source_dir: str, config: City
         F.col("OBJECTID").cast("long").alias("objectid"),
         epoch_ms_to_utc_date(F.col("ITEM_DATE_CREATED").cast("long"), config.min_epoch_year).alias("created_utc_date"),
     )
+
+
+def service_requests_by_neighborhood_month(spark: SparkSession, source_dir: str,
+                                           config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    return count_by_neighborhood_month(requests_frame(spark, source_dir, config))
