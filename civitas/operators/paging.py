@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_PAGE = 10_000
@@ -19,11 +19,13 @@ def page_rows(df: DataFrame, order: Sequence[str], limit: int = 100, offset: int
     """Rows ``offset`` .. ``offset + limit`` in ``order``, each with the table's row count.
 
     ``order`` must be a key of the table so the page is the same on every
-    call.  The row count is a window over the whole (mart-sized) table.
+    call.  The row count is one distributed count; the page itself is a
+    top-(offset + limit) per task merged on the driver side of the plan.
     """
     if not 1 <= limit <= MAX_PAGE:
         raise PageError(f"limit must be within 1..{MAX_PAGE}, got {limit}")
     if offset < 0:
         raise PageError(f"offset must not be negative, got {offset}")
-    counted = df.withColumn(total_col, F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
-    return counted.orderBy(*[F.asc_nulls_last(c) for c in order]).offset(offset).limit(limit)
+    total = df.count()
+    page = df.orderBy(*[F.asc_nulls_last(c) for c in order]).offset(offset).limit(limit)
+    return page.withColumn(total_col, F.lit(total).cast("long"))
