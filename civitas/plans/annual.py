@@ -1,0 +1,106 @@
+"""Yearly and monthly reports: airport passengers and county marriage counts."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civitas.functions.numeric import percent, round_half_away
+from civitas.functions.text import utrim
+from civitas.operators.aggregate import top_k
+
+
+class SheetError(ValueError):
+    """No sheet holds the wanted row."""
+
+
+# ---- air travel ----------------------------------------------------------------
+
+def stage_tourism(raw: DataFrame) -> DataFrame:
+    year, month = F.col("year").try_cast("int"), F.col("month").try_cast("int")
+    return raw.select(year.alias("year"), month.alias("month"),
+                      F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+                      .alias("month_date"),
+                      F.col("sum_total").try_cast("long").alias("passengers"))
+
+
+def tourism_monthly(tourism: DataFrame) -> DataFrame:
+    return tourism.filter(F.col("passengers").isNotNull()).select("month_date", "year", "month", "passengers")
+
+
+def tourism_annual(tourism: DataFrame) -> DataFrame:
+    return (tourism.filter(F.col("passengers").isNotNull()).groupBy("year")
+            .agg(F.sum("passengers").alias("passengers"), F.count(F.lit(1)).alias("months_reported")))
+
+
+def drop_from_peak(annual: DataFrame, target_year: int, months: int = 12) -> DataFrame:
+    """The peak complete year and how far ``target_year`` (complete or not) fell below it, in percent."""
+    complete = annual.filter(F.col("months_reported") == months)
+    peak = top_k(complete, [], [F.desc("passengers"), F.asc("year")], 1).select(
+        F.col("year").alias("peak_year"), F.col("passengers").alias("peak_passengers"),
+        F.lit(None).cast("long").alias("target_passengers"))
+    target = annual.filter(F.col("year") == target_year).select(
+        F.lit(None).cast("int").alias("peak_year"), F.lit(None).cast("long").alias("peak_passengers"),
+        F.col("passengers").alias("target_passengers"))
+    both = peak.unionByName(target).agg(*[F.max(c).alias(c) for c in
+                                          ("peak_year", "peak_passengers", "target_passengers")])
+    drop = (F.lit(1.0) - F.col("target_passengers") / F.col("peak_passengers")) * F.lit(100.0)
+    return both.select("peak_year", "peak_passengers", F.lit(target_year).alias("target_year"),
+                       "target_passengers", round_half_away(drop, 0).alias("drop_pct"))
+
+
+# ---- marriage reports --------------------------------------------------------------
+
+def _header_position(header: Column, name: str) -> Column:
+    names = F.transform(header, lambda h: F.lower(utrim(h)))
+    pos = F.array_position(names, name.lower()).cast("int")
+    return F.when(pos > 0, pos)
+
+
+def extract_sheet_records(sheet_rows: DataFrame, label: str, header_row: int = 1,
+                          total: str = "Total", same_sex: str = "Same sex") -> DataFrame:
+    """One row per year sheet: the first row whose first cell is ``label`` (trimmed, case-blind).
+
+    ``sheet_rows`` has ``sheet``, ``row_no`` (0 = the title row) and ``cells``.
+    The header is row ``header_row``; a sheet name is a year with an optional
+    ``p`` suffix marking preliminary counts, other sheets are skipped.  A
+    missing column gives NULL.  No matching row in any sheet is an error.
+    """
+    stem = F.regexp_replace(utrim(F.col("sheet")), r"[pP]$", "")
+    rows = sheet_rows.withColumn("year", F.when(utrim(stem).rlike(r"^[0-9]+$"), utrim(stem).cast("int")))
+    rows = rows.filter(F.col("year").isNotNull())
+    headers = rows.filter(F.col("row_no") == header_row).select("sheet", F.col("cells").alias("header"))
+    body = rows.filter((F.col("row_no") > header_row)
+                       & (F.lower(utrim(F.element_at("cells", 1))) == label.lower()))
+    first = body.groupBy("sheet", "year").agg(F.min_by("cells", "row_no").alias("cells"))
+    joined = first.join(headers, "sheet", "left")
+    out = joined.select(
+        "year",
+        F.try_element_at("cells", _header_position(F.col("header"), total)).alias("total"),
+        F.try_element_at("cells", _header_position(F.col("header"), same_sex)).alias("same_sex"),
+        F.lower(utrim(F.col("sheet"))).endswith("p").alias("preliminary"))
+    if out.isEmpty():
+        raise SheetError(f"{label} not found in any sheet")
+    return out
+
+
+def stage_marriage(raw: DataFrame) -> DataFrame:
+    return raw.select(F.col("year").try_cast("int").alias("year"), F.col("total").try_cast("int").alias("total"),
+                      F.col("same_sex").try_cast("int").alias("same_sex"),
+                      F.col("preliminary").cast("boolean").alias("preliminary"))
+
+
+def marriage_annual(marriage: DataFrame) -> DataFrame:
+    return marriage.filter(F.col("total").isNotNull()).select(
+        "year", "total", "same_sex", percent(F.col("same_sex"), F.col("total"), 1).alias("same_sex_pct"),
+        "preliminary")
+
+
+def marriage_report(annual: DataFrame) -> DataFrame:
+    """The latest final year with its same-sex share, and the peak year, preliminary years included."""
+    latest = top_k(annual.filter(~F.col("preliminary")), [], [F.desc("year")], 1).select(
+        F.lit("latest_final").alias("section"), "year", "total", "same_sex_pct")
+    peak = top_k(annual, [], [F.desc("total"), F.asc("year")], 1).select(
+        F.lit("peak").alias("section"), "year", "total", "same_sex_pct")
+    return latest.unionByName(peak)
+
