@@ -1,8 +1,8 @@
 """Geometry as column expressions over whole tables.
 
 A ring is ``array<array<double>>`` of ``[longitude, latitude]`` vertices.
-Containment is the even-odd ray cast, written as a SQL higher-order
-function so it runs inside the JVM next to the join that feeds it.
+The containment test itself lives with the point tagger, which evaluates it
+as a SQL higher-order function inside the JVM next to the join that feeds it.
 """
 
 from __future__ import annotations
@@ -54,28 +54,6 @@ def vertex_mean(ring: Column) -> dict[str, Column]:
     }
 
 
-def point_in_ring_sql(x: str, y: str, ring: str) -> str:
-    """SQL for the even-odd test of point (x, y) against ``ring``.
-
-    An edge from vertex i to the next vertex j flips the parity when
-    (yi > y) != (yj > y) and x < (xj - xi)(y - yi)/(yj - yi) + xi.  The
-    division sits behind the straddle test so horizontal edges never divide
-    by zero.
-    """
-    nxt = f"({ring})[(i + 1) % size({ring})]"
-    cur = f"({ring})[i]"
-    return (
-        f"aggregate(sequence(0, size({ring}) - 1), false, (inside, i) -> "
-        f"inside != coalesce(CASE WHEN ({cur}[1] > {y}) != ({nxt}[1] > {y}) "
-        f"THEN {x} < ({nxt}[0] - {cur}[0]) * ({y} - {cur}[1]) / ({nxt}[1] - {cur}[1]) + {cur}[0] "
-        f"ELSE false END, false))"
-    )
-
-
-def point_in_ring(x: str, y: str, ring: str) -> Column:
-    return F.expr(point_in_ring_sql(x, y, ring))
-
-
 def within_box(lon: Column, lat: Column, lon_bounds: tuple[float, float],
                lat_bounds: tuple[float, float]) -> Column:
     """Inclusive box test with SQL three-valued logic on NULL."""

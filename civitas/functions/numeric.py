@@ -25,11 +25,6 @@ def percent(part: Column, total: Column, digits: int = 0) -> Column:
     return F.when(total > 0, round_half_away(F.lit(100.0) * part.cast("double") / total.cast("double"), digits))
 
 
-def safe_mean(total: Column, weight: Column) -> Column:
-    """total / weight, NULL on a zero or NULL weight."""
-    return F.try_divide(total.cast("double"), weight.cast("double"))
-
-
 # An integer numeral: optional sign, digits only.
 INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
 # A plain decimal numeral: digits with an optional fraction, no grouping.

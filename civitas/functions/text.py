@@ -22,11 +22,6 @@ def blank_to_null(c: Column) -> Column:
     return F.when(utrim(c) != "", c)
 
 
-def fill_null(c: Column, default: str) -> Column:
-    """NULL becomes ``default``."""
-    return F.coalesce(c, F.lit(default))
-
-
 def first_match(rules: Sequence[tuple[Column, Column | str]], otherwise: Column | str | None = None) -> Column:
     """Ordered rules, the first true predicate wins; ``otherwise`` is the fallback."""
     expr = None

@@ -51,12 +51,6 @@ def ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def utc_literal(value: dt.datetime) -> Column:
-    """An aware instant as a TIMESTAMP literal (zone-independent)."""
-    seconds = value.astimezone(dt.timezone.utc).timestamp()
-    return F.timestamp_micros(F.lit(int(round(seconds * 1_000_000))))
-
-
 def month_start(day: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(day, "month")

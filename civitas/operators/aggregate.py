@@ -24,8 +24,3 @@ def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: i
     w = Window.partitionBy(*partition).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .filter(F.col(rank_col) <= k))
-
-
-def one_row(df: DataFrame, *aggs: Column) -> DataFrame:
-    """A global aggregate; always exactly one row, even over no input."""
-    return df.agg(*aggs)

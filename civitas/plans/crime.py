@@ -19,9 +19,6 @@ from civitas.session import run_dir
 from civitas.sources.raw import read_raw
 from civitas.sources.sinks import write_and_read
 
-CRIME_COLUMNS = ["objectid", "reported_at", "reported_date", "reported_hour", "reported_weekday",
-                 "crime_against", "offense_group", "crime_type", "longitude", "latitude", "hood_name"]
-
 
 def clean_crime(raw: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed offense rows on the city clock, without undated or future reports.

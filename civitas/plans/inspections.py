@@ -14,8 +14,6 @@ from civitas.session import run_dir
 from civitas.sources.raw import read_raw
 from civitas.sources.sinks import write_and_read
 
-INSPECTION_COLUMNS = ["inspection_id", "permit_id", "establishment_name", "address", "city", "zip",
-                      "inspection_type", "purpose", "permit_type", "inspection_date", "score", "sanitation_score"]
 LATEST_COLUMNS = ["permit_id", "inspection_id", "establishment_name", "address", "city", "zip",
                   "inspection_type", "permit_type", "purpose", "inspection_date", "sanitation_score"]
 

@@ -13,8 +13,6 @@ from civitas.sources.features import main_ring, parse_rings
 from civitas.sources.raw import read_raw
 from civitas.sources.sinks import write_and_read
 
-POLYGON_COLUMNS = ["ordinal", "name", "ring", "n_vertices", "min_lon", "max_lon", "min_lat", "max_lat"]
-
 
 def stage_polygons(features: DataFrame) -> DataFrame:
     """Named polygons with their main ring and bounding box.

@@ -31,9 +31,6 @@ STATUS_MAP = {
     "open": "Open", "new": "Open", "pending": "Open", "in progress": "Open",
 }
 
-REQUEST_COLUMNS = ["request_type", "request_id", "status", "raw_status", "resolution", "resolution_detail",
-                   "created_at", "created_date", "longitude", "latitude", "hood_name"]
-
 
 class DataQualityError(RuntimeError):
     """Landed data that the pipeline refuses to publish."""

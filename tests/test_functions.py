@@ -98,3 +98,12 @@ def test_month_shift_clamps_to_month_end():
     assert add_months_clamped(dt.date(2026, 8, 12), -6) == dt.date(2026, 2, 12)
     assert add_months_clamped(dt.date(2024, 3, 31), -1) == dt.date(2024, 2, 29)
     assert add_months_clamped(dt.date(2026, 1, 15), -13) == dt.date(2024, 12, 15)
+
+
+def test_ring_json_round_trip(spark):
+    from civitas.sources.features import main_ring, parse_rings, ring_to_json
+    df = spark.createDataFrame([('{"rings": [[[0.5, 0.0], [1.0, 0.0], [1.0, 1.0], [0.5, 0.0]]]}',)], "g string")
+    text = df.select(ring_to_json(main_ring(parse_rings(F.col("g")))).alias("t")).first()["t"]
+    back = spark.createDataFrame([(text,)], "t string").select(
+        F.from_json("t", "array<array<double>>").alias("ring")).first()["ring"]
+    assert back == [[0.5, 0.0], [1.0, 0.0], [1.0, 1.0], [0.5, 0.0]]
