@@ -59,10 +59,15 @@ def staged_crime_stream(raw_stream: DataFrame, polys: DataFrame, config: CityCon
 
 def run_crime_ingest(spark: SparkSession, landing_dir: str, polys: DataFrame, table_dir: str,
                      checkpoint_dir: str, config: CityConfig = DEFAULT_CONFIG,
-                     files_per_batch: int = 1) -> DataFrame:
-    """Process every landed page not yet committed, then return the staged table."""
-    raw = (spark.readStream.schema(RAW_CRIME_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(landing_dir))
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Process every landed page not yet committed, then return the staged table.
+
+    ``files_per_batch`` caps the files per micro-batch (all available when None).
+    """
+    reader = spark.readStream.schema(RAW_CRIME_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.parquet(landing_dir)
     query = (staged_crime_stream(raw, polys, config).writeStream.format("parquet")
              .option("checkpointLocation", checkpoint_dir).outputMode("append")
              .trigger(availableNow=True).start(table_dir))

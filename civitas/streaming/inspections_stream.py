@@ -48,12 +48,17 @@ def upsert_latest(latest_table: VersionedTable, seen_table: VersionedTable):
 
 
 def run_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1) -> DataFrame:
-    """Merge every landed page not yet processed, then return the latest table."""
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Merge every landed page not yet processed, then return the latest table.
+
+    ``files_per_batch`` caps the files per micro-batch (all available when None).
+    """
     latest_table = VersionedTable(spark, f"{state_dir}/latest", LATEST_SCHEMA, mode="replace")
     seen_table = VersionedTable(spark, f"{state_dir}/seen", SEEN_SCHEMA, mode="append")
-    raw = (spark.readStream.schema(RAW_INSPECTION_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(landing_dir))
+    reader = spark.readStream.schema(RAW_INSPECTION_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.parquet(landing_dir)
     query = (raw.writeStream.foreachBatch(upsert_latest(latest_table, seen_table))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
