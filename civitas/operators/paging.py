@@ -20,7 +20,7 @@ def page_rows(df: DataFrame, order: Sequence[str], limit: int = 100, offset: int
 
     ``order`` must be a key of the table so the page is the same on every
     call.  The row count is one distributed count; the page itself is a
-    top-(offset + limit) per task merged on the driver side of the plan.
+    top (offset + limit) rows per task, merged before the page is cut.
     """
     if not 1 <= limit <= MAX_PAGE:
         raise PageError(f"limit must be within 1..{MAX_PAGE}, got {limit}")
