@@ -135,9 +135,14 @@ def tag_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude", l
     )
 
     cells = candidate_cells(polygons, cx, cy)
+    on = (F.col(_GX) == F.col(_CX)) & (F.col(_GY) == F.col(_CY))
     if size_bytes <= config.broadcast_limit_bytes:
-        cells = F.broadcast(cells)
-    joined = keyed.join(cells, (F.col(_GX) == F.col(_CX)) & (F.col(_GY) == F.col(_CY)), "left")
+        joined = keyed.join(F.broadcast(cells), on, "left")
+    else:
+        # Shuffle join: rows without a cell skip it, so they never pile up
+        # in the reducer that NULL keys hash to; AQE splits a hot cell.
+        located = keyed.filter(F.col(_GX).isNotNull()).join(cells, on, "left")
+        joined = located.unionByName(keyed.filter(F.col(_GX).isNull()), allowMissingColumns=True)
 
     inside = (f"c.min_lon <= {_X} AND {_X} <= c.max_lon AND c.min_lat <= {_Y} AND {_Y} <= c.max_lat "
               f"AND {crossings_odd_sql(_X, _Y, 'c.edges')}")

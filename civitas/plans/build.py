@@ -514,10 +514,20 @@ def snapshot_fallback(spark: SparkSession, source_dir: str, config: CityConfig =
     return spark.createDataFrame(rows, PROVENANCE_SCHEMA)
 
 
-def stale_topics_of(provenance: DataFrame) -> DataFrame:
-    """Topics served from a snapshot, with the oldest known snapshot date of their tables."""
+def provenance_banner(provenance: DataFrame) -> DataFrame:
+    """One row for the page footer: the latest build time, the number of sources and their rows."""
+    return provenance.agg(F.max("built_at").alias("built_at"), F.count(F.lit(1)).alias("sources"),
+                          F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("total_rows"))
+
+
+def stale_topics_of(provenance: DataFrame, topic_tables: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Topics served from a snapshot, with the oldest known snapshot date of their tables.
+
+    The date is NULL when no snapshot date of the topic's tables is known.
+    """
     topics = provenance.sparkSession.createDataFrame(
-        [(t, m) for t, members in FEED_SETS.items() for m in members], "topic string, table_name string")
+        [(t, m) for t, members in (topic_tables or FEED_SETS).items() for m in members],
+        "topic string, table_name string")
     stale = provenance.filter(F.col("from_snapshot")).join(F.broadcast(topics), "table_name")
     return stale.groupBy("topic").agg(F.min("snapshot_as_of").alias("oldest_snapshot_as_of"),
                                       F.count(F.lit(1)).alias("stale_tables"))

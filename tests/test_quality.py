@@ -92,3 +92,65 @@ def test_empty_input_to_aggregates(spark):
     row = trees.summary(empty_trees).collect()[0]
     assert row["total_trees"] == 0 and row["avg_dbh_in"] is None
     assert permits.by_type(empty).count() == 0
+
+
+def test_provenance_banner_and_stale_topics(spark):
+    import datetime as dt
+    from civitas.plans.build import PROVENANCE_SCHEMA, provenance_banner, stale_topics_of
+    built = dt.datetime(2026, 10, 1, 12, tzinfo=dt.timezone.utc)
+    prov = spark.createDataFrame([("parks", 316, built, False, None), ("trees", 25734, built, False, None),
+                                  ("ugb", 1, built, False, None)], PROVENANCE_SCHEMA)
+    banner = provenance_banner(prov).first()
+    assert (banner["sources"], banner["total_rows"]) == (3, 26051)
+    assert banner["built_at"] == built.replace(tzinfo=None)
+
+    stale = spark.createDataFrame([
+        ("transit_routes", 81, built, True, dt.datetime(2026, 10, 3)),
+        ("transit_trips", 68000, built, True, dt.datetime(2026, 9, 30)),
+        ("crime", 51254, built, True, None),
+        ("permits", 36263, built, False, None)], PROVENANCE_SCHEMA)
+    topics = {"transit": ("transit_routes", "transit_trips"), "crime": ("crime",), "permits": ("permits",)}
+    got = {r["topic"]: r["oldest_snapshot_as_of"] for r in stale_topics_of(stale, topics).collect()}
+    assert got == {"transit": dt.datetime(2026, 9, 30), "crime": None}
+
+
+def test_trailing_tiles_are_contiguous_and_cut_at_the_end(spark):
+    import datetime as dt
+    from civitas.plans.crime import weekly_tiles
+    rows = spark.createDataFrame([(dt.date(2026, 2, 12),), (dt.date(2026, 8, 12),), (dt.date(2026, 8, 13),),
+                                  (dt.date(2026, 2, 11),)], "reported_date date")
+    tiles = sorted(weekly_tiles(rows, dt.date(2026, 8, 12), 6, 7).collect())
+    assert tiles[0]["tile_start"] == dt.date(2026, 2, 12)
+    assert tiles[-1]["tile_end"] == dt.date(2026, 8, 12)
+    assert all(b["tile_start"] == a["tile_end"] + dt.timedelta(days=1) for a, b in zip(tiles, tiles[1:]))
+    assert sum(t["offense_count"] for t in tiles) == 2
+    assert weekly_tiles(rows, dt.date(2026, 8, 31), 6, 7).orderBy("tile_start").first()["tile_start"] == \
+        dt.date(2026, 2, 28)
+
+
+def test_complete_years_need_more_than_350_days(spark):
+    import datetime as dt
+    from civitas.plans.weather import annual
+    rows = [("S", dt.date(2001, 1, 1) + dt.timedelta(days=i), 50.0, 40.0, 0.1 if i % 2 else 0.0, None, None)
+            for i in range(350)]
+    rows += [("S", dt.date(2002, 1, 1) + dt.timedelta(days=i), 50.0, 40.0, None, None, None) for i in range(351)]
+    df = spark.createDataFrame(rows, "station string, obs_date date, tmax_f double, tmin_f double, "
+                                     "precip_in double, snow_in double, snow_depth_in double")
+    got = {r["year"]: r for r in annual(df).collect()}
+    assert set(got) == {2002}
+    assert got[2002]["total_precip_in"] is None and got[2002]["rainy_days"] == 0
+
+
+def test_score_bands_put_scores_above_100_in_95_99(spark):
+    from civitas.plans.inspections import score_bands
+    df = spark.createDataFrame([(105,), (100,), (95,), (69,), (None,)], "sanitation_score int")
+    got = {r["score_band"]: (r["band_order"], r["inspections"]) for r in score_bands(df).collect()}
+    assert got == {"95-99": (5, 2), "100": (6, 1), "< 70": (1, 1)}
+
+
+def test_top_k_ties_at_the_cut_are_fixed_by_the_tie_break(spark):
+    from pyspark.sql import functions as F
+    from civitas.operators.aggregate import top_k
+    df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 5), ("d", 9)], "label string, n long")
+    got = [(r["rank"], r["label"]) for r in top_k(df, [], [F.desc("n"), F.asc("label")], 3).orderBy("rank").collect()]
+    assert got == [(1, "d"), (2, "a"), (3, "b")]

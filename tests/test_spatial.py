@@ -123,3 +123,17 @@ def test_no_polygons_gives_null_tags(spark):
     pts = spark.createDataFrame([(1, 1.0, 1.0)], "pid int, longitude double, latitude double")
     empty = stage_polygons(features(spark, [])).limit(0)
     assert tag_points(pts, empty).collect()[0]["hood_name"] is None
+
+
+def test_shuffle_path_matches_broadcast_path(spark):
+    import dataclasses
+    from civitas.config import DEFAULT_CONFIG
+    points = [(i, (i % 60) / 10.0 - 1.0, (i // 60) / 10.0 - 1.0) for i in range(3000)] + [(9000, None, 1.0),
+                                                                                       (9001, float("nan"), 0.5)]
+    pts = spark.createDataFrame(points, "pid int, longitude double, latitude double")
+    polys = stage_polygons(features(spark, POLYS))
+    shuffled = tag_points(pts, polys, config=dataclasses.replace(DEFAULT_CONFIG, broadcast_limit_bytes=0))
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    got = {r["pid"]: r["hood_name"] for r in shuffled.collect()}
+    assert len(got) == len(points) and shuffled.count() == len(points)
+    assert all(got[p] == brute_force(POLYS, x, y) for p, x, y in points)
