@@ -10,7 +10,11 @@ a stop, a restart resumes from the last committed batch.
 
 The hourly stream reads the staged table as a stream and keeps counts per
 neighborhood and report hour in update mode, so a late report bumps its own
-past hour; each batch's changed groups are merged into a versioned table.
+past hour.  Update mode emits the full new count of every changed group, so
+each batch only appends its changed rows, tagged with the batch id, and the
+current count of a group is its row from the newest batch.  A batch costs
+what it changed, not the size of the table, and a replayed batch rewrites
+its own file with the same rows.
 """
 
 from __future__ import annotations
@@ -50,6 +54,7 @@ STAGED_CRIME_SCHEMA = T.StructType([
 ])
 
 HOURLY_SCHEMA = "hood_name string, window_start timestamp_ntz, offense_count long"
+HOURLY_LOG_SCHEMA = HOURLY_SCHEMA + ", batch_id long"
 
 
 def staged_crime_stream(raw_stream: DataFrame, polys: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -82,26 +87,29 @@ def hourly_counts(staged_stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("offense_count")))
 
 
-def merge_counts(table: VersionedTable):
-    """foreachBatch handler: replace the changed groups of the counts table."""
+def append_changed_counts(table: VersionedTable):
+    """foreachBatch handler: log the batch's changed groups with their new counts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(before=batch_id)
-        changed = batch.select("hood_name", "window_start")
-        keep = previous.join(changed, [previous["hood_name"].eqNullSafe(changed["hood_name"]),
-                                       previous["window_start"] == changed["window_start"]], "left_anti")
-        table.write(keep.unionByName(batch.select("hood_name", "window_start", "offense_count")), batch_id)
+        table.write(batch.select("hood_name", "window_start", "offense_count",
+                                 F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
     return handle
 
 
+def current_counts(table: VersionedTable) -> DataFrame:
+    """The newest logged count of every (neighborhood, hour) group."""
+    return (table.read().groupBy("hood_name", "window_start")
+            .agg(F.max_by("offense_count", "batch_id").alias("offense_count")))
+
+
 def run_hourly_counts(spark: SparkSession, table_dir: str, counts_dir: str, checkpoint_dir: str,
                       files_per_batch: int | None = None) -> DataFrame:
-    """Fold every new staged row into the hourly counts, then return the counts table."""
+    """Fold every new staged row into the hourly counts, then return the current counts."""
     reader = spark.readStream.schema(STAGED_CRIME_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     staged = reader.parquet(table_dir)
-    table = VersionedTable(spark, counts_dir, HOURLY_SCHEMA, mode="replace")
-    query = (hourly_counts(staged).writeStream.outputMode("update").foreachBatch(merge_counts(table))
+    table = VersionedTable(spark, counts_dir, HOURLY_LOG_SCHEMA, mode="append")
+    query = (hourly_counts(staged).writeStream.outputMode("update").foreachBatch(append_changed_counts(table))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read()
+    return current_counts(table)

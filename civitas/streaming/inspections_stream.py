@@ -2,10 +2,13 @@
 
 Each micro-batch keeps the first copy of every inspection id in arrival
 order (page, then row), drops ids already seen in earlier batches, cleans
-the rest exactly as the batch staging does, and merges them into the
-latest-per-permit table: a permit's row is replaced only by a newer
-inspection.  Seen ids and the latest table are versioned by batch id, so a
-replayed batch after a restart reproduces the same state.
+the rest exactly as the batch staging does, and logs the newest of them per
+permit.  The latest-per-permit table is the newest logged row per permit:
+the order (date, then smallest id) is total, so the latest of the per-batch
+latests is the latest overall, and a permit's row changes only when a newer
+inspection arrives.  A batch writes what it touched, not the whole table.
+Seen ids and the log are keyed by batch id, so a replayed batch after a
+restart rewrites the same files.
 
 Pages must land in arrival order (one batch never holds a page that came
 before a page of an earlier batch); within a batch any order is fine.
@@ -35,25 +38,28 @@ SEEN_SCHEMA = "inspectionID string"
 
 
 def upsert_latest(latest_table: VersionedTable, seen_table: VersionedTable):
-    """foreachBatch handler merging one batch of raw rows into the latest table."""
+    """foreachBatch handler: keep unseen first copies, log the newest row per touched permit."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = seen_table.read(before=batch_id)
         fresh = first_copies(batch).join(seen, "inspectionID", "left_anti")
         seen_table.write(fresh.select("inspectionID"), batch_id)
-        new_rows = clean_inspections(fresh)
-        previous = latest_table.read(before=batch_id)
-        merged = latest(previous.unionByName(new_rows.select(*LATEST_COLUMNS)))
-        latest_table.write(merged, batch_id)
+        newest = latest(clean_inspections(fresh))
+        latest_table.write(newest.select(*LATEST_COLUMNS), batch_id)
     return handle
 
 
+def current_latest(latest_table: VersionedTable) -> DataFrame:
+    """The latest-per-permit table: the newest logged inspection of each permit."""
+    return latest(latest_table.read())
+
+
 def run_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Merge every landed page not yet processed, then return the latest table.
 
     ``files_per_batch`` caps the files per micro-batch (all available when None).
     """
-    latest_table = VersionedTable(spark, f"{state_dir}/latest", LATEST_SCHEMA, mode="replace")
+    latest_table = VersionedTable(spark, f"{state_dir}/latest", LATEST_SCHEMA, mode="append")
     seen_table = VersionedTable(spark, f"{state_dir}/seen", SEEN_SCHEMA, mode="append")
     reader = spark.readStream.schema(RAW_INSPECTION_SCHEMA)
     if files_per_batch:
@@ -62,4 +68,4 @@ def run_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, che
     query = (raw.writeStream.foreachBatch(upsert_latest(latest_table, seen_table))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_table.read()
+    return current_latest(latest_table)
