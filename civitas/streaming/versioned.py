@@ -1,11 +1,11 @@
-"""Tables that micro-batches replace or append to, safely across restarts.
+"""Append logs that micro-batches write to, safely across restarts.
 
 Structured Streaming replays a micro-batch with the same batch id after a
-failure.  Each batch therefore writes its output under its own version
-folder (overwriting any half-written attempt) and then records the version
-in a small commit log; readers use the newest logged version.  A replayed
-batch reads the state as of the versions before it, so it computes and
-writes the same result again: no row is lost or counted twice.
+failure.  Each batch therefore writes its rows under its own version folder
+(overwriting any half-written attempt) and then records the version in a
+small commit log; readers see the logged versions only.  A replayed batch
+reads the log as of the versions before it, so it computes and writes the
+same rows again: no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ _LOG_SCHEMA = "version long, path string"
 
 
 class VersionedTable:
-    """A table replaced whole by each version (``mode="replace"``) or grown by
-    each version (``mode="append"``)."""
+    """A table grown by one folder of rows per batch id."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, mode: str = "replace"):
-        if mode not in ("replace", "append"):
+    def __init__(self, spark: SparkSession, root: str, schema: str, mode: str = "append"):
+        if mode != "append":
             raise ValueError(f"unknown mode {mode!r}")
-        self.spark, self.root, self.schema, self.mode = spark, root.rstrip("/"), schema, mode
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     @property
     def _log_path(self) -> str:
@@ -39,23 +38,15 @@ class VersionedTable:
         except Exception:
             return None
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as of the versions logged before ``before`` (all when None)."""
+        """Every row of the versions logged before ``before`` (all when None)."""
         log = self._log()
-        if log is None:
-            return self._empty()
-        if before is not None:
+        if log is not None and before is not None:
             log = log.filter(F.col("version") < before)
-        paths = sorted({r["path"]: r["version"] for r in log.select("version", "path").distinct().collect()}.items(),
-                       key=lambda kv: kv[1])
+        paths = sorted({r["path"] for r in log.select("path").distinct().collect()}) if log is not None else []
         if not paths:
-            return self._empty()
-        if self.mode == "replace":
-            return self.spark.read.schema(self.schema).parquet(paths[-1][0])
-        return self.spark.read.schema(self.schema).parquet(*[p for p, _ in paths])
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write ``version`` (idempotent for a replayed version) and log it."""
