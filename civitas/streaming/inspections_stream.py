@@ -1,17 +1,14 @@
 """Inspection pages as a stream, upserted into the latest-inspection table.
 
-Each micro-batch keeps the first copy of every inspection id in arrival
-order (page, then row), drops ids already seen in earlier batches, cleans
-the rest exactly as the batch staging does, and logs the newest of them per
-permit.  The latest-per-permit table is the newest logged row per permit:
-the order (date, then smallest id) is total, so the latest of the per-batch
-latests is the latest overall, and a permit's row changes only when a newer
-inspection arrives.  A batch writes what it touched, not the whole table.
-Seen ids and the log are keyed by batch id, so a replayed batch after a
-restart rewrites the same files.
-
-Pages must land in arrival order (one batch never holds a page that came
-before a page of an earlier batch); within a batch any order is fine.
+The first copy of every inspection id, in arrival order (page, then row),
+is kept by a streaming aggregation: ``min_by`` over the arrival position,
+with its running value in the state store and the checkpoint.  In update
+mode each micro-batch emits the first copy of every id it touched; the
+batch handler cleans them exactly as the batch staging does and logs the
+newest of them per permit.  The latest-per-permit table is the newest
+logged row per permit: the order (date, then smallest id) is total, so the
+latest of the per-batch latests is the latest overall.  A batch costs what
+it touched, and a replayed batch rewrites its own log file.
 """
 
 from __future__ import annotations
@@ -34,16 +31,17 @@ RAW_INSPECTION_SCHEMA = T.StructType([
 LATEST_SCHEMA = ("permit_id string, inspection_id string, establishment_name string, address string, "
                  "city string, zip string, inspection_type string, permit_type string, purpose string, "
                  "inspection_date date, sanitation_score int")
-SEEN_SCHEMA = "inspectionID string"
 
 
-def upsert_latest(latest_table: VersionedTable, seen_table: VersionedTable):
-    """foreachBatch handler: keep unseen first copies, log the newest row per touched permit."""
+def first_copy_stream(raw_stream: DataFrame) -> DataFrame:
+    """The first copy of each named inspection id so far (stateful, update mode)."""
+    return first_copies(raw_stream)
+
+
+def upsert_latest(latest_table: VersionedTable):
+    """foreachBatch handler: log the newest first-copy inspection of every touched permit."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = seen_table.read(before=batch_id)
-        fresh = first_copies(batch).join(seen, "inspectionID", "left_anti")
-        seen_table.write(fresh.select("inspectionID"), batch_id)
-        newest = latest(clean_inspections(fresh))
+        newest = latest(clean_inspections(batch))
         latest_table.write(newest.select(*LATEST_COLUMNS), batch_id)
     return handle
 
@@ -59,13 +57,12 @@ def run_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, che
 
     ``files_per_batch`` caps the files per micro-batch (all available when None).
     """
-    latest_table = VersionedTable(spark, f"{state_dir}/latest", LATEST_SCHEMA, mode="append")
-    seen_table = VersionedTable(spark, f"{state_dir}/seen", SEEN_SCHEMA, mode="append")
+    latest_table = VersionedTable(spark, f"{state_dir}/latest", LATEST_SCHEMA)
     reader = spark.readStream.schema(RAW_INSPECTION_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.parquet(landing_dir)
-    query = (raw.writeStream.foreachBatch(upsert_latest(latest_table, seen_table))
+    query = (first_copy_stream(raw).writeStream.outputMode("update").foreachBatch(upsert_latest(latest_table))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return current_latest(latest_table)
