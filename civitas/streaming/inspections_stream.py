@@ -14,7 +14,6 @@ it touched, and a replayed batch rewrites its own log file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civitas.plans.inspections import LATEST_COLUMNS, clean_inspections, first_copies, latest
