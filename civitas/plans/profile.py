@@ -55,15 +55,32 @@ def profile(polys: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
                       *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in layers])
 
 
+def profile_untagged(polys: DataFrame, layers: dict[str, DataFrame], config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``profile`` from untagged layers: their points are stacked and tagged in one pass.
+
+    One broadcast of the polygon cells and one aggregate serve every layer,
+    instead of one spatial join per layer.
+    """
+    stacked = reduce(DataFrame.unionByName, [
+        df.select(F.lit(label).alias("layer"), "longitude", "latitude") for label, df in layers.items()])
+    tagged = tag_points(stacked, polys, config=config).filter(F.col("hood_name").isNotNull())
+    counts = tagged.groupBy(F.col("hood_name").alias("neighborhood")).agg(
+        *[F.count_if(F.col("layer") == label).alias(label) for label in layers])
+    names = polys.groupBy(F.col("name").alias("neighborhood")).agg(F.count(F.lit(1)).alias("polygons"))
+    return (names.join(counts, "neighborhood", "left")
+            .select("neighborhood", F.col("polygons").cast("long"),
+                    *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in layers]))
+
+
 def neighborhood_profile(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    requests = requests_frame(spark, source_dir, config)
-    return profile(polygons(spark, source_dir), {
-        "offenses": crime_frame(spark, source_dir, config),
-        "permits": permits_frame(spark, source_dir, config),
-        "trees": trees_frame(spark, source_dir, config),
+    requests = requests_frame(spark, source_dir, config, tagged=False)
+    return profile_untagged(polygons(spark, source_dir), {
+        "offenses": crime_frame(spark, source_dir, config, tagged=False),
+        "permits": permits_frame(spark, source_dir, config, tagged=False),
+        "trees": trees_frame(spark, source_dir, config, tagged=False),
         "graffiti": requests.filter(F.col("request_type") == "Graffiti"),
         "potholes": requests.filter(F.col("request_type") == "Pothole"),
-    })
+    }, config)
 
 
 def _point_center(layer: str, df: DataFrame) -> DataFrame:
