@@ -50,3 +50,21 @@ def test_point_tagging_broadcasts_cells_and_reads_only_needed_columns(spark, sf0
 def test_air_filters_reach_the_scan(spark, sf0001):
     text = plan_text(air.air_quality_monthly(spark, sf0001))
     assert "PushedFilters: [IsNotNull(state_code), EqualTo(state_code,41), In(county_code," in text
+
+
+@pytest.mark.parametrize("job, partial", [
+    (crime.crime_by_type, "partial_first"),
+    (lambda s, d: inspections.latest(inspections.inspections_frame(s, d)), "partial_min_by"),
+    (air.air_quality_monthly, "partial_max_by"),
+    (rentals.rentals_map, "partial_min_by"),
+], ids=["crime_copies", "latest_inspection", "highest_aqi", "first_rental"])
+def test_one_row_per_key_combines_before_the_shuffle(spark, sf0001, job, partial):
+    # A key holding a third of the rows must send one row per map task, not all of its rows.
+    text = plan_text(job(spark, sf0001))
+    assert partial in text
+    assert text.index(partial) > text.index("Exchange")
+
+
+def test_top_k_per_station_limits_before_the_shuffle(spark, sf0001):
+    text = plan_text(weather.weather_wettest_days(spark, sf0001))
+    assert "WindowGroupLimit" in text and "Partial" in text
