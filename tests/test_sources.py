@@ -155,3 +155,34 @@ def test_archive_members_feed_route_staging(spark):
         zf.writestr("gtfs/shapes.txt", "shape_id\nskipped\n")
     routes = stage_routes(read_archive_members(spark, out)).collect()
     assert [(r["feed_id"], r["route_id"], r["mode"]) for r in routes] == [("feed-a", "0001", "Bus")]
+
+
+def test_feature_pages_round_trip_from_crime_rows(spark, sf0001):
+    raw = rows_of(sf0001, "crime_reports")
+    out = scratch()
+    fields = [{"name": "OBJECTID", "type": "esriFieldTypeOID"},
+              {"name": "REPORTED_DATETIME", "type": "esriFieldTypeDate"},
+              {"name": "CategoryName", "type": "esriFieldTypeString"}]
+    for start in range(0, len(raw), 250):
+        feats = []
+        for r in raw[start:start + 250]:
+            f = {"attributes": {"OBJECTID": r["OBJECTID"], "REPORTED_DATETIME": r["REPORTED_DATETIME"],
+                                "CategoryName": r["CategoryName"]}}
+            if r["longitude"] is not None and r["latitude"] is not None:
+                f["geometry"] = {"x": r["longitude"], "y": r["latitude"]}
+            feats.append(f)
+        with open(f"{out}/page-{start:06d}.json", "w") as fh:
+            json.dump(_page(feats, fields), fh)
+    schema = T.StructType([T.StructField("OBJECTID", T.LongType()), T.StructField("REPORTED_DATETIME", T.LongType()),
+                           T.StructField("CategoryName", T.StringType())])
+    got = read_feature_pages(spark, out, schema)
+    from civitas.functions.timefn import epoch_ms_to_local
+    table = spark.read.parquet(os.path.join(sf0001, "crime_reports.parquet"))
+    both_located = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    expected = table.select(
+        "OBJECTID", epoch_ms_to_local(F.col("REPORTED_DATETIME"), "America/Los_Angeles").alias("REPORTED_DATETIME"),
+        "CategoryName", F.when(both_located, F.col("longitude")).alias("longitude"),
+        F.when(both_located, F.col("latitude")).alias("latitude"))
+    norm = lambda rows: sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in rows),
+                               key=repr)
+    assert norm(got.collect()) == norm(expected.collect())
