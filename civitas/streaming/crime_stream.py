@@ -87,11 +87,16 @@ def hourly_counts(staged_stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("offense_count")))
 
 
-def append_changed_counts(table: VersionedTable):
-    """foreachBatch handler: log the batch's changed groups with their new counts."""
+def append_changed_counts(table: VersionedTable, compact_every: int = 20):
+    """foreachBatch handler: log the batch's changed groups with their new counts,
+    and fold the log into a base every ``compact_every`` batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(batch.select("hood_name", "window_start", "offense_count",
                                  F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state = table.read(before=batch_id + 1).groupBy("hood_name", "window_start").agg(
+                F.max_by("offense_count", "batch_id").alias("offense_count"), F.max("batch_id").alias("batch_id"))
+            table.compact(state, batch_id)
     return handle
 
 
@@ -102,14 +107,14 @@ def current_counts(table: VersionedTable) -> DataFrame:
 
 
 def run_hourly_counts(spark: SparkSession, table_dir: str, counts_dir: str, checkpoint_dir: str,
-                      files_per_batch: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None, compact_every: int = 20) -> DataFrame:
     """Fold every new staged row into the hourly counts, then return the current counts."""
     reader = spark.readStream.schema(STAGED_CRIME_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     staged = reader.parquet(table_dir)
     table = VersionedTable(spark, counts_dir, HOURLY_LOG_SCHEMA, mode="append")
-    query = (hourly_counts(staged).writeStream.outputMode("update").foreachBatch(append_changed_counts(table))
+    query = (hourly_counts(staged).writeStream.outputMode("update").foreachBatch(append_changed_counts(table, compact_every))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return current_counts(table)

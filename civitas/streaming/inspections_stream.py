@@ -37,11 +37,14 @@ def first_copy_stream(raw_stream: DataFrame) -> DataFrame:
     return first_copies(raw_stream)
 
 
-def upsert_latest(latest_table: VersionedTable):
-    """foreachBatch handler: log the newest first-copy inspection of every touched permit."""
+def upsert_latest(latest_table: VersionedTable, compact_every: int = 20):
+    """foreachBatch handler: log the newest first-copy inspection of every touched permit,
+    and fold the log into a base every ``compact_every`` batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = latest(clean_inspections(batch))
         latest_table.write(newest.select(*LATEST_COLUMNS), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            latest_table.compact(latest(latest_table.read(before=batch_id + 1)), batch_id)
     return handle
 
 
@@ -51,7 +54,7 @@ def current_latest(latest_table: VersionedTable) -> DataFrame:
 
 
 def run_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                      files_per_batch: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None, compact_every: int = 20) -> DataFrame:
     """Merge every landed page not yet processed, then return the latest table.
 
     ``files_per_batch`` caps the files per micro-batch (all available when None).
@@ -61,7 +64,7 @@ def run_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, che
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.parquet(landing_dir)
-    query = (first_copy_stream(raw).writeStream.outputMode("update").foreachBatch(upsert_latest(latest_table))
+    query = (first_copy_stream(raw).writeStream.outputMode("update").foreachBatch(upsert_latest(latest_table, compact_every))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return current_latest(latest_table)

@@ -99,3 +99,34 @@ def test_inspection_stream_equals_batch_latest(spark):
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
     by_permit = {r["permit_id"]: (r["inspection_id"], r["sanitation_score"]) for r in result.collect()}
     assert by_permit == {"P1": ("12", 95), "P2": ("11", 80)}
+
+
+def test_compacted_logs_give_the_same_tables(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    polys = _polys(spark)
+    for page in _crime_pages(spark):
+        page.coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    run_crime_ingest(spark, f"{base}/landing", polys, f"{base}/table", f"{base}/c1", files_per_batch=1)
+    plain = run_hourly_counts(spark, f"{base}/table", f"{base}/h1", f"{base}/c2", files_per_batch=1, compact_every=0)
+    compacted = run_hourly_counts(spark, f"{base}/table", f"{base}/h2", f"{base}/c3", files_per_batch=1,
+                                  compact_every=1)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, compacted.collect()), key=repr)
+
+    pages = _inspection_pages(spark)
+    for page in pages:
+        page.coalesce(1).write.mode("append").parquet(f"{base}/ilanding")
+    a = run_latest_stream(spark, f"{base}/ilanding", f"{base}/s1", f"{base}/k1", files_per_batch=1, compact_every=0)
+    b = run_latest_stream(spark, f"{base}/ilanding", f"{base}/s2", f"{base}/k2", files_per_batch=1, compact_every=2)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_replayed_compaction_reads_one_base(spark):
+    from civitas.streaming.versioned import VersionedTable
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "k string, n long")
+    table.write(spark.createDataFrame([("a", 1)], "k string, n long"), 0)
+    table.write(spark.createDataFrame([("b", 2)], "k string, n long"), 1)
+    table.compact(table.read(before=2), 1)
+    table.compact(table.read(before=2), 1)  # the same batch compacting again after a restart
+    table.write(spark.createDataFrame([("c", 3)], "k string, n long"), 2)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 2), ("c", 3)]
+    assert sorted(map(tuple, table.read(before=2).collect())) == [("a", 1), ("b", 2)]
