@@ -186,3 +186,21 @@ def test_feature_pages_round_trip_from_crime_rows(spark, sf0001):
     norm = lambda rows: sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in rows),
                                key=repr)
     assert norm(got.collect()) == norm(expected.collect())
+
+
+def test_zipped_csv_round_trip_from_air_samples(spark, sf0001):
+    raw = rows_of(sf0001, "air_samples")
+    cols = ["state_code", "county_code", "site_num", "parameter_code", "date_local", "sample_duration", "aqi"]
+    body = io.StringIO()
+    w = csv.writer(body)
+    w.writerow(cols)
+    for r in raw:
+        w.writerow(["" if r[c] is None else r[c] for c in cols])
+    out = scratch()
+    with zipfile.ZipFile(f"{out}/daily_2024.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("daily_2024.csv", body.getvalue())
+    keep = {"state_code": ["41"], "county_code": ["051", "067", "005"]}
+    got = read_zipped_csv(spark, out, cols, keep, chunk_rows=500).collect()
+    expected = [tuple(None if r[c] is None else str(r[c]) for c in cols) for r in raw
+                if r["state_code"] == "41" and r["county_code"] in keep["county_code"]]
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
