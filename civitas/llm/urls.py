@@ -50,7 +50,8 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return rule
 
 
-def _domain(host: Column) -> Column:
+def registered_domain(host: Column) -> Column:
+    """The last two labels of a host, three under a suffix of two."""
     labels = F.split(host, r"\.")
     long = F.array_join(F.slice(labels, -2, 2), ".").isin(LONG_SUFFIXES)
     return F.when(F.size(labels) < 2, host).when(long & (F.size(labels) > 2), F.array_join(F.slice(labels, -3, 3), ".")).otherwise(
@@ -80,7 +81,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, D
     """
     hosts = (outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull()).groupBy("host")
              .agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-             .withColumn("domain", _domain(F.col("host"))).withColumn("suffix", _suffix(F.col("domain"))))
+             .withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", _suffix(F.col("domain"))))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     by_host, by_domain, by_suffix = (t.agg(_strength(t)).first()[0] for t in (hosts, domains, suffixes))
@@ -107,7 +108,7 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, st
     hosts, domains, suffixes, overall = host_reputation(outcomes.select(url_host(F.col("url")).alias("host"), "bad"))
     judged = (pages.select(id_column, url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path"))
               .withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("domain", _domain(F.col("host"))).withColumn("suffix", _suffix(F.col("domain"))))
+              .withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", _suffix(F.col("domain"))))
     for table, key in ((hosts, "host"), (domains, "domain"), (suffixes, "suffix")):
         judged = judged.join(table.select(key, F.struct("share", "low").alias(f"{key}_record")), key, "left")
     record = F.coalesce("host_record", "domain_record", "suffix_record",
