@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.llm.inputs import given_texts
 from civitas.llm.tokens import WORDS_LOWER, Words, text_slices
 from civitas.session import run_dir
 from civitas.sources.sinks import write_and_read
@@ -46,7 +47,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def build_index(docs: DataFrame) -> DataFrame:
     """Writes the index of ``docs`` (``doc_id long, text string``) to the shared folder and returns it, a row per segment."""
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_segments, _SEGMENT)
+    found = given_texts(docs).mapInArrow(_segments, _SEGMENT)
     return write_and_read(found, run_dir(docs.sparkSession, "positional-index"))
 
 

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.llm.inputs import given_texts
 from civitas.llm.tokens import text_slices
 from civitas.session import run_dir
 from civitas.sources.sinks import write_and_read
@@ -116,7 +117,7 @@ def exact_duplicates(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     only make more collisions, which the chains resolve.
     """
     spark = docs.sparkSession
-    index = write_and_read(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_entries(hash_bits), "key long, text binary, doc_ids array<long>, lengths array<long>"),
+    index = write_and_read(given_texts(docs).mapInArrow(_entries(hash_bits), "key long, text binary, doc_ids array<long>, lengths array<long>"),
                            run_dir(spark, "exact-index"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     depth = max(1, (8 * tasks - 1).bit_length())

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.llm.inputs import given_texts
 from civitas.llm.tokens import SPACED_LOWER, RollingHash, Words, text_slices
 from civitas.session import run_dir
 from civitas.sources.sinks import write_and_read
@@ -109,7 +110,7 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     """Packs ``doc_id, text, source``, measured in words; texts with the same words, case aside, are a cluster."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string")).mapInArrow(_measured, "doc_id long, n_words long, source string, cluster long")
+    texts = given_texts(docs, "source").mapInArrow(_measured, "doc_id long, n_words long, source string, cluster long")
     return pack(write_and_read(texts, run_dir(docs.sparkSession, "packing")), capacity)
 
 

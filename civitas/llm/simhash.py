@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.components import connected_components
+from civitas.llm.inputs import given_texts
 from civitas.llm.tokens import text_slices
 from civitas.session import run_dir
 from civitas.sources.sinks import write_and_read
@@ -156,7 +157,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     words, null ones included, have fingerprint zero and are linked like others.
     """
     spark = docs.sparkSession
-    prints = write_and_read(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_fingerprints(shingle), "doc_id long, bits long"), run_dir(spark, "simhash"))
+    prints = write_and_read(given_texts(docs).mapInArrow(_fingerprints(shingle), "doc_id long, bits long"), run_dir(spark, "simhash"))
     nodes = write_and_read(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), run_dir(spark, "simhash-nodes"))
     many, blocks = nodes.count(), radius + 1
     while many >> (64 * (blocks - radius) // blocks) > 256 and blocks < radius + 5:  # smaller shards once they would hold hundreds
