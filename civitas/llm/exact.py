@@ -130,6 +130,7 @@ def exact_duplicates(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     members = write_and_read(owned, run_dir(spark, "exact-members"))
     best = (members.groupBy("key", "chain").agg(F.max(F.struct("length", (-F.col("doc_id")).alias("order"))).alias("best"), F.count("*").alias("group_size"))
             .select("key", "chain", (-F.col("best.order")).alias("keep_id"), "group_size"))
+    best = write_and_read(best, run_dir(spark, "exact-groups"))  # on its own, the join can split a group with very many copies
     return members.join(best, ["key", "chain"]).select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
