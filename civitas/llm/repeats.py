@@ -69,15 +69,25 @@ def anchored_runs(tokens: np.ndarray, rows: np.ndarray, window: int, gram: int)
             "anchor": grams[place[new]].view(np.int64), "content": rolling.of(start, end).view(np.int64)}
 
 
-def _filed(tokenize, window: int, gram: int):
+def _filed(tokenize, window: int, gram: int, within_document: bool):
+    """The runs of each document; copies that a task sees itself are marked, and leave their anchor's group.
+
+    So a passage that very many documents have sends one row per slice of text to its group.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 runs = anchored_runs(*tokenize(part.column("text")), window, gram)
-                ids = part.column("doc_id").to_numpy()[runs.pop("row")]
-                yield pa.RecordBatch.from_arrays([pa.array(runs["anchor"]), pa.array(runs["content"]), pa.array(ids),
-                                                  pa.array(runs["first"].astype(np.int32)), pa.array(runs["end"].astype(np.int32))],
-                                                 names=["anchor", "content", "doc_id", "first", "end"])
+                doc, first, anchor, content = part.column("doc_id").to_numpy()[runs["row"]], runs["first"], runs["anchor"], runs["content"]
+                order = np.lexsort((first, doc, content, anchor))
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(content[order]) != 0)
+                leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+                copy = np.zeros(len(order), bool)
+                copy[order] = ~new if within_document else doc[order] != doc[leader]
+                anchor = np.where(copy, anchor + doc * 0x9E3779B1 + first, anchor)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(doc), pa.array(first.astype(np.int32)),
+                                                  pa.array(runs["end"].astype(np.int32)), pa.array(copy)], names=["anchor", "content", "doc_id", "first", "end", "copy"])
     return run
 
 
@@ -87,26 +97,26 @@ def _settled(within_document: bool):
     The first copy of a run is open if its anchor has other contents as well.
     Between batches only the runs of one content and one document are kept.
     """
-    names = ["anchor", "content", "doc_id", "first", "end"]
+    names = ["anchor", "content", "doc_id", "first", "end", "copy"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead = held = np.zeros((5, 0), np.int64)  # first copy of the last content; first copies whose anchor had no other content so far
+        lead = held = np.zeros((6, 0), np.int64)  # first copy of the last content; first copies whose anchor had no other content so far
         several = False  # whether the last anchor had
         for batch in batches:
-            rows = np.concatenate((lead, np.stack([batch.column(c).to_numpy().astype(np.int64) for c in names])), axis=1)
+            rows = np.concatenate((lead, np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in names])), axis=1)
             if rows.shape[1] == lead.shape[1]:
                 continue
             new_anchor = np.concatenate(([True], rows[0, 1:] != rows[0, :-1]))
             new = new_anchor | np.concatenate(([True], rows[1, 1:] != rows[1, :-1]))
             leader = np.flatnonzero(new)[np.cumsum(new) - 1]
-            original = new if within_document else rows[2] == rows[2, leader]
+            original = (new if within_document else rows[2] == rows[2, leader]) & (rows[5] == 0)
             group = np.cumsum(new_anchor) - 1
-            varied = np.bincount(group, new) > 1
+            varied = np.bincount(group, new & (rows[5] == 0)) > 1
             varied[0] |= several
             seen = np.arange(len(group)) < lead.shape[1]
             waiting = original & ~varied[group] & (group == group[-1]) & ~seen
             released = held if varied[0] else held[:, :0]
-            cut, opened = rows[:, ~original], np.concatenate((released, rows[:, original & varied[group] & ~seen]), axis=1)
+            cut, opened = rows[:, ~original & ~seen], np.concatenate((released, rows[:, original & varied[group] & ~seen]), axis=1)
             held = np.concatenate((held[:, :0] if varied[0] or group[-1] else held, rows[:, waiting]), axis=1)
             several, lead = bool(varied[-1]), rows[:, leader[-1]:leader[-1] + 1]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate((cut, opened), axis=1)[[0, 2, 3, 4]]]
@@ -215,7 +225,8 @@ def cut_repeats(docs: DataFrame, matcher: Matcher, words: bool, window: int, gra
     """
     spark = docs.sparkSession
     texts = given_texts(docs)
-    runs = texts.mapInArrow(_filed(word_tokens if words else byte_tokens, window, gram), "anchor long, content long, doc_id long, first int, end int")
+    runs = texts.mapInArrow(_filed(word_tokens if words else byte_tokens, window, gram, within_document),
+                            "anchor long, content long, doc_id long, first int, end int, copy boolean")
     settled = write_and_read(runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "first")
                              .mapInArrow(_settled(within_document), "anchor long, doc_id long, first long, end long, open boolean"), run_dir(spark, "repeats"))
     open_runs = settled.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "end")).alias("runs"))
