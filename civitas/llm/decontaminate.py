@@ -80,8 +80,8 @@ def find_phrases(phrases: Phrases, terms: np.ndarray, term_ends: np.ndarray, pos
     rarity = np.argsort(frequency, axis=1, kind="stable")
     lists = np.repeat(np.arange(len(terms), dtype=np.int64), term_ends - begins) << 32 | positions  # all lists as one sorted array
     todo = np.take_along_axis(frequency, rarity[:, :1], 1)[:, 0]
-    blocks = np.flatnonzero(np.diff(np.cumsum(todo) // _CANDIDATES, prepend=-1)) if len(todo) else []
-    for begin, end in zip(blocks, [*blocks[1:], len(todo)], strict=True):
+    blocks = np.append(np.flatnonzero(np.diff(np.cumsum(todo) // _CANDIDATES, prepend=-1)), len(todo))
+    for begin, end in zip(blocks[:-1], blocks[1:], strict=True):
         phrase = np.repeat(np.arange(begin, end), todo[begin:end])
         step = np.arange(len(phrase)) - np.repeat(np.cumsum(todo[begin:end]) - todo[begin:end], todo[begin:end])
         rarest = rarity[phrase, 0]
