@@ -50,8 +50,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
             texts = part.column("text").fill_null("")
-            swapped = pa.array([swap_identities(t) for t in texts.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(_word_sets(texts), pa.binary()), pa.array(_word_sets(swapped), pa.binary())],
+            swapped = [None if (other := swap_identities(t)) == t else other for t in texts.to_pylist()]
+            sets = [words if text is not None else None for text, words in zip(swapped, _word_sets(pa.array(swapped, pa.string())), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(_word_sets(texts), pa.binary()), pa.array(sets, pa.binary())],
                                              names=["toxic", "words", "swapped"])
 
 
@@ -78,7 +79,7 @@ def fit(examples: pa.Table, most_words: int = 512, least_z: float = 5.0, ridge:
     """Fits the words whose share among toxic texts differs most surely from their share among others.
 
     ``examples`` has ``toxic`` and the distinct word hashes of each text, as it is
-    and with identities swapped.  ``fairness`` weighs the squared changes of score
+    and, if it names a group, with identities swapped.  ``fairness`` weighs the squared changes of score
     under the swap.
     """
     toxic = examples["toxic"].to_numpy().astype(float)
@@ -87,7 +88,7 @@ def fit(examples: pa.Table, most_words: int = 512, least_z: float = 5.0, ridge:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
 
     def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
-        sets = [np.frombuffer(x, np.uint64) for x in examples[name].to_pylist()]
+        sets = [np.frombuffer(x or b"", np.uint64) for x in examples[name].to_pylist()]
         return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
 
     rows, words = flat("words")
@@ -109,8 +110,8 @@ def fit(examples: pa.Table, most_words: int = 512, least_z: float = 5.0, ridge:
         return x
 
     x = matrix(rows, words)
-    change = x - matrix(swapped_rows, swapped_words)
-    change = change[change.any(axis=1)]
+    named = examples["swapped"].is_valid().to_numpy()
+    change = x[named] - matrix(swapped_rows, swapped_words)[named]
     penalty = np.diag([ridge] * len(chosen) + [1e-6]) + fairness * (change.T @ change)
     weights = np.zeros(x.shape[1])
     for _ in range(25):  # Newton's method
