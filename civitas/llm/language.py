@@ -166,5 +166,6 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def with_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language can be told; their ``lang`` becomes the language found."""
-    found = identify_languages(_documents(docs), *train_profiles(docs)).where("accepted").select("doc_id", "language").dropDuplicates(["doc_id"])
-    return docs.join(found, "doc_id").withColumn("lang", F.col("language")).select(*docs.columns)
+    found = identify_languages(_documents(docs), *train_profiles(docs)).where("accepted")
+    found = found.groupBy("doc_id").agg(F.min("language").alias("found language"))
+    return docs.join(found, "doc_id").withColumn("lang", F.col("found language")).select(*docs.columns)

@@ -79,7 +79,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, D
     its lower bound ``low``, and the overall share.  Hosts without labelled pages
     are in none of them: the caller falls back to the next wider level.
     """
-    hosts = (outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull()).groupBy("host")
+    hosts = (outcomes.where((F.col("host") != "") & F.col("bad").isNotNull()).groupBy("host")
              .agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
              .withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", _suffix(F.col("domain"))))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
