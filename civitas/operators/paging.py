@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_PAGE = 10_000
@@ -29,3 +29,11 @@ def page_rows(df: DataFrame, order: Sequence[str], limit: int = 100, offset: int
     total = df.count()
     page = df.orderBy(*[F.asc_nulls_last(c) for c in order]).offset(offset).limit(limit)
     return page.withColumn(total_col, F.lit(total).cast("long"))
+
+
+def rows_of_mart(df: DataFrame, key: Sequence[str], limit: int = 100, offset: int = 0) -> DataFrame:
+    """A page of any table in one shape: ``position, total_rows, columns, values``, with values as text."""
+    page = page_rows(df, key, limit, offset, total_col="total rows")
+    place = F.row_number().over(Window.orderBy(*[F.asc_nulls_last(c) for c in key]))  # over one page
+    return page.select((place + offset).cast("long").alias("position"), F.col("total rows").alias("total_rows"),
+                       F.array(*map(F.lit, df.columns)).alias("columns"), F.array(*(F.col(f"`{c}`").cast("string") for c in df.columns)).alias("values"))

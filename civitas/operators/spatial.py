@@ -23,8 +23,6 @@ from civitas.config import DEFAULT_CONFIG, CityConfig
 # Bytes per kept edge and per candidate entry in the broadcast table.
 _EDGE_BYTES = 48
 _CANDIDATE_BYTES = 160
-# Upper bound on (cell, polygon) copies; past it the grid is coarsened.
-_MAX_COPIES = 2_000_000
 # Cells per median polygon extent, along each axis.
 _CELLS_PER_EXTENT = 4
 
@@ -49,8 +47,8 @@ def _grid_stats(polygons: DataFrame):
     ).first()
 
 
-def _copies(stats, cx: float, cy: float) -> tuple[float, float]:
-    """Upper bounds on (cell, polygon) copies and on the candidate table's bytes.
+def _table_bytes(stats, cx: float, cy: float) -> float:
+    """Upper bound on the candidate table's bytes.
 
     A polygon of extent w x h touches at most (w/cx + 2)(h/cy + 2) cells.
     """
@@ -58,7 +56,7 @@ def _copies(stats, cx: float, cy: float) -> tuple[float, float]:
     svwh, svw, svh, sv = stats["svwh"] or 0.0, stats["svw"] or 0.0, stats["svh"] or 0.0, stats["sv"] or 0.0
     copies = swh / (cx * cy) + 2 * sw / cx + 2 * sh / cy + 4 * n
     edges = svwh / (cx * cy) + 2 * svw / cx + 2 * svh / cy + 4 * sv
-    return copies, edges * _EDGE_BYTES + copies * _CANDIDATE_BYTES
+    return edges * _EDGE_BYTES + copies * _CANDIDATE_BYTES
 
 
 def ring_edges(ring: str = "ring"):
@@ -119,10 +117,7 @@ def tag_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude", l
     span_y = max(stats["max_lat"] - stats["min_lat"], 1e-9)
     cx = (stats["w"] if stats["w"] and stats["w"] > 0 else span_x) / _CELLS_PER_EXTENT
     cy = (stats["h"] if stats["h"] and stats["h"] > 0 else span_y) / _CELLS_PER_EXTENT
-    copies, size_bytes = _copies(stats, cx, cy)
-    while copies > _MAX_COPIES:
-        cx, cy = cx * 2, cy * 2
-        copies, size_bytes = _copies(stats, cx, cy)
+    size_bytes = _table_bytes(stats, cx, cy)
 
     x = F.expr(f"try_cast(`{lon}` as double)")
     y = F.expr(f"try_cast(`{lat}` as double)")

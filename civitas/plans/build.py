@@ -26,13 +26,15 @@ from pyspark.sql import types as T
 
 from civitas.config import DEFAULT_CONFIG, CityConfig
 from civitas.functions.timefn import epoch_ms_to_utc_date
-from civitas.operators.paging import page_rows
+from civitas.operators.paging import page_rows, rows_of_mart
 from civitas.operators.regions import dense_region_counts, region_counts
 from civitas.operators.spatial import tag_points
 from civitas.plans import (air, crime, inspections, neighborhoods, permits, profile, rentals, requests, river,
                            transit, trees, weather)
 from civitas.session import run_dir, shared_dir
-from civitas.sources.raw import RAW_TABLES, read_raw
+from civitas.sources.raw import RAW_TABLES, raw_path, read_raw
+from civitas.streaming.crime_stream import run_crime_ingest, run_hourly_counts
+from civitas.streaming.inspections_stream import run_latest_stream
 from civitas.sources.sinks import EmptyTableError, append_rows, read_appended, write_table
 from civitas.sources.snapshots import SnapshotStore, live_or_snapshot
 from civitas.sources.gauge import parse_gauge_payloads, validate_series
@@ -82,6 +84,7 @@ class Warehouse:
     root: str | None = None
     snapshot_root: str | None = None
     loaders: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    snapshots: bool = True  # without them feeds are read where they landed, and none may be missing
     build_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
     def __post_init__(self):
@@ -125,6 +128,8 @@ class Warehouse:
         return {m: self._landed[m] for members in sets.values() for m in members}
 
     def raw(self, name: str) -> DataFrame:
+        if not self.snapshots:
+            return self._loader(name)()
         if name not in self._landed:
             set_id = next(k for k, v in FEED_SETS.items() if name in v)
             self.land({set_id: FEED_SETS[set_id]})
@@ -312,6 +317,30 @@ BUILDERS: dict[str, tuple[str, Callable[[Warehouse], DataFrame]]] = {
     "permits_by_neighborhood_year": ("mart", lambda w: permits.by_neighborhood_year(w.table("permits_ingest"))),
 }
 
+def _streamed(run: Callable[[Warehouse, str], DataFrame]) -> Callable[[Warehouse], DataFrame]:
+    """A table that a stream brings up to date with everything landed so far."""
+    return lambda w: run(w, run_dir(w.spark, "streams"))
+
+
+def _hourly(w: Warehouse, out: str) -> DataFrame:
+    run_crime_ingest(w.spark, _raw_dir(w, "crime_reports"), w.polygons(), f"{out}/crime", f"{out}/_checkpoint_crime", w.config)
+    return run_hourly_counts(w.spark, f"{out}/crime", f"{out}/hourly", f"{out}/_checkpoint")
+
+
+def _raw_dir(w: Warehouse, name: str) -> str:
+    """A pattern that only the feed's dataset fits: streams take no plain path to a single file."""
+    return f"{raw_path(w.source_dir, name)[:-1]}[t]"
+
+
+# Tables kept by streams; builds don't write them, checks do.
+STREAMS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "crime_stream_ingest": _streamed(lambda w, out: run_crime_ingest(
+        w.spark, _raw_dir(w, "crime_reports"), w.polygons(), f"{out}/crime", f"{out}/_checkpoint", w.config)),
+    "crime_stream_hourly_counts": _streamed(_hourly),
+    "inspections_latest_stream": _streamed(lambda w, out: run_latest_stream(
+        w.spark, _raw_dir(w, "food_inspections"), f"{out}/latest", f"{out}/_checkpoint")),
+}
+
 # Key columns of every keyed table; each gets one not-null check per column
 # and one uniqueness check of the whole key.
 KEYS: dict[str, tuple[str, ...]] = {
@@ -378,9 +407,12 @@ KEYS: dict[str, tuple[str, ...]] = {
     "neighborhood_profile": ("neighborhood",),
     "mart_page": ("issue_month",),
     "build_provenance": ("table_name",),
-    "air_quality_site_markers": ("county", "site_name", "pollutant"),
-    "service_requests_by_neighborhood_month": ("hood_name", "month", "request_type"),
-    "permits_by_neighborhood_year": ("hood_name", "year"),
+    "crime_stream_ingest": ("objectid",),
+    "crime_stream_hourly_counts": ("hood_name", "window_start"),
+    "inspections_latest_stream": ("permit_id",),
+    "mart_rows": ("position",),
+    "data_checks": ("query", "check_name"),
+    "check_summary": ("check_type",),
 }
 
 # Key columns where NULL is a documented group of its own (an unknown
@@ -390,7 +422,7 @@ NULL_GROUP_KEYS = {
     ("crime_by_type", "crime_against"), ("crime_monthly", "crime_against"), ("crime_report", "label"),
     ("crime_by_neighborhood_month", "hood_name"), ("crime_by_neighborhood_month", "crime_against"),
     ("trees_by_species", "genus"), ("rentals_report", "label"),
-    ("service_requests_by_neighborhood_month", "hood_name"), ("permits_by_neighborhood_year", "hood_name"),
+    ("crime_stream_hourly_counts", "hood_name"),
 }
 
 ACCEPTED_VALUES = {
@@ -433,22 +465,28 @@ def checks_for(name: str, df: DataFrame) -> DataFrame:
 
 
 def run_checks(w: Warehouse, names=None, workers: int = 8) -> DataFrame:
-    """Check results over the written tables of a build, plus the provenance of its feeds.
+    """Check results over the tables of a build, the streamed ones and the results themselves.
 
     Each table's checks are one small job over its written files; the jobs
     run a few at a time and return a handful of rows each.
     """
-    names = [n for n in (names or BUILDERS) if n in KEYS or any(t == n for t, _ in ACCEPTED_VALUES)]
-    w.land()
-    tables = {"build_provenance": w.provenance()}
+    names = [n for n in (names or [*BUILDERS, *STREAMS, "mart_rows", "build_provenance"])
+             if n in KEYS or any(t == n for t, _ in ACCEPTED_VALUES)]
+    others = {"build_provenance": lambda: w.provenance() if w.snapshots else count_feeds(w),
+              "mart_rows": lambda: rows_of_mart(w.table("crime_by_neighborhood_month"), KEYS["crime_by_neighborhood_month"])}
+    if w.snapshots:
+        w.land()
 
     def check(name: str):
-        df = tables[name] if name in tables else w.table(name)
-        return checks_for(name, df).collect()
+        df = w.table(name) if name in BUILDERS else STREAMS[name](w) if name in STREAMS else others[name]()
+        return [tuple(r) for r in checks_for(name, df).collect()]
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        rows = [r for part in pool.map(check, [*names, "build_provenance"]) for r in part]
-    return w.spark.createDataFrame([tuple(r) for r in rows], CHECK_SCHEMA)
+        rows = [r for part in pool.map(check, names) for r in part]
+    # The results have keys as well: these checks are part of what they check
+    own = [tuple(r) for r in checks_for("data_checks", w.spark.createDataFrame(rows, CHECK_SCHEMA)).collect()]
+    results = w.spark.createDataFrame(rows + own, CHECK_SCHEMA)
+    return results.unionByName(checks_for("check_summary", summarize_checks(results)))
 
 
 def summarize_checks(results: DataFrame) -> DataFrame:
@@ -472,12 +510,19 @@ def blocking_failures(results: DataFrame) -> list:
 
 # ---- jobs over a source folder ---------------------------------------------
 
+def count_feeds(w: Warehouse) -> DataFrame:
+    """Provenance of feeds read where they landed: a count each, and an empty one fails."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = dict(zip(RAW_TABLES, pool.map(lambda name: w.raw(name).count(), RAW_TABLES)))
+    if empty := [name for name, n in counts.items() if not n]:
+        raise EmptyTableError(f"empty raw tables: {', '.join(empty)}")
+    return w.spark.createDataFrame([(name, n, w.config.as_of_utc, False, None) for name, n in counts.items()], PROVENANCE_SCHEMA)
+
+
 def build_provenance(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Land every raw table (an empty one fails) and write the provenance table."""
-    w = Warehouse(spark, source_dir, config)
-    w.land()
+    """Count every landed raw table (an empty one fails) and write the provenance table."""
     path = run_dir(spark, "build_metadata")
-    write_table(w.provenance(), path)
+    write_table(count_feeds(Warehouse(spark, source_dir, config, snapshots=False)), path)
     return spark.read.parquet(path)
 
 
@@ -487,7 +532,7 @@ def data_checks(spark: SparkSession, source_dir: str, config: CityConfig = DEFAU
 
     Raises when a blocking check fails (after the results are written).
     """
-    w = Warehouse(spark, source_dir, config)
+    w = Warehouse(spark, source_dir, config, snapshots=False)
     path = run_dir(spark, "check_results")
     write_table(run_checks(w), path)
     results = spark.read.parquet(path)

@@ -99,7 +99,7 @@ def undated_counts(graffiti: DataFrame, potholes: DataFrame) -> DataFrame:
 
 
 def validate_feeds(harmonized: DataFrame, types: tuple[str, ...] = ("Graffiti", "Pothole")) -> None:
-    """Fail on an empty feed, a NULL id, an unmapped status or outcome; log undated rows."""
+    """Fail on an empty feed, a NULL id, an unmapped status or outcome, listing every such value; log undated rows."""
     stats = {r["request_type"]: r for r in harmonized.groupBy("request_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("request_id").isNull()).alias("null_ids"),
@@ -110,18 +110,19 @@ def validate_feeds(harmonized: DataFrame, types: tuple[str, ...] = ("Graffiti",
     for t in types:
         if t not in stats or not stats[t]["rows"]:
             raise DataQualityError(f"{t} feed is empty")
+    problems = []
     for t, r in stats.items():
         log.info("%s of %s %s rows have no date and will be dropped", r["undated"], r["rows"], t)
         if r["null_ids"]:
-            raise DataQualityError(f"{t} feed has {r['null_ids']} rows with a NULL id")
-        if r["bad_status"]:
-            sample = [x[0] for x in harmonized.filter((F.col("request_type") == t) & F.col("status").isNull())
-                      .select("raw_status").distinct().limit(20).collect()]
-            raise DataQualityError(f"{t} feed has unmapped statuses: {sample!r}")
-        if r["bad_outcome"]:
-            sample = [x[0] for x in harmonized.filter((F.col("request_type") == t) & F.col("resolution").isNull())
-                      .select("resolution_detail").distinct().limit(20).collect()]
-            raise DataQualityError(f"{t} feed has unmapped outcomes: {sample!r}")
+            problems.append(f"{t} feed has {r['null_ids']} rows with a NULL id")
+        for count, unmapped, raw, what in (("bad_status", "status", "raw_status", "statuses"),
+                                           ("bad_outcome", "resolution", "resolution_detail", "outcomes")):
+            if r[count]:
+                values = (harmonized.filter((F.col("request_type") == t) & F.col(unmapped).isNull())
+                          .select(raw).distinct().orderBy(raw).collect())
+                problems.append(f"{t} feed has unmapped {what}: {[v[0] for v in values]!r}")
+    if problems:
+        raise DataQualityError("; ".join(problems))
 
 
 def validate_unique(df: DataFrame, keys: list[str]) -> None:

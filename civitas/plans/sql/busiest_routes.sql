@@ -1,96 +1,13 @@
 -- The 20 busiest running routes per feed and day type.
-WITH lines AS (
-    SELECT feed_id, member, line_no, regexp_replace(line, '\r$', '') AS line FROM transit_feed_lines
-),
-parsed AS (
-    SELECT feed_id, member, line_no, line,
-           list_transform(
-               regexp_extract_all((CASE WHEN line_no = 0 THEN regexp_replace(line, '^\x{FEFF}', '') ELSE line END) || ',',
-                                  '("(?:[^"]|"")*"|[^,]*),', 1),
-               lambda f: CASE WHEN length(f) >= 2 AND f LIKE '"%"' THEN replace(f[2:length(f) - 1], '""', '"')
-                              ELSE f END) AS fields
-    FROM lines
-),
-hdr AS (
-    SELECT feed_id, member, list_transform(fields, lambda h: regexp_replace(h, '^\x{FEFF}', '')) AS header
-    FROM parsed WHERE line_no = 0
-),
-rec AS (
-    SELECT p.feed_id, p.member, p.fields, h.header FROM parsed p
-    JOIN hdr h ON p.feed_id = h.feed_id AND p.member = h.member
-    WHERE p.line_no > 0 AND p.line <> ''
-),
-routes AS (
-    SELECT feed_id, nullif(fields[list_position(header, 'route_id')], '') AS route_id, nullif(fields[list_position(header, 'route_short_name')], '') AS route_short_name,
-           nullif(fields[list_position(header, 'route_long_name')], '') AS route_long_name, CASE WHEN regexp_full_match(nullif(fields[list_position(header, 'route_type')], ''), '[+-]?[0-9]+') THEN TRY_CAST(nullif(fields[list_position(header, 'route_type')], '') AS INTEGER) END AS route_type,
-           CASE CASE WHEN regexp_full_match(nullif(fields[list_position(header, 'route_type')], ''), '[+-]?[0-9]+') THEN TRY_CAST(nullif(fields[list_position(header, 'route_type')], '') AS INTEGER) END WHEN 0 THEN 'MAX Light Rail' WHEN 1 THEN 'Subway'
-                WHEN 2 THEN 'WES Commuter Rail' WHEN 3 THEN 'Bus' WHEN 4 THEN 'Ferry' WHEN 5 THEN 'Streetcar'
-                WHEN 6 THEN 'Aerial Tram' WHEN 7 THEN 'Funicular' ELSE 'Other' END AS mode,
-           nullif(fields[list_position(header, 'route_color')], '') AS route_color
-    FROM rec WHERE member = 'routes.txt'
-),
-trips AS (
-    SELECT feed_id, nullif(fields[list_position(header, 'trip_id')], '') AS trip_id, nullif(fields[list_position(header, 'route_id')], '') AS route_id, nullif(fields[list_position(header, 'service_id')], '') AS service_id,
-           nullif(fields[list_position(header, 'direction_id')], '') AS direction_id
-    FROM rec WHERE member = 'trips.txt'
-),
-calendar AS (
-    SELECT feed_id, nullif(fields[list_position(header, 'service_id')], '') AS service_id,
-           CASE WHEN nullif(fields[list_position(header, 'monday')], '') IS NULL THEN NULL ELSE nullif(fields[list_position(header, 'monday')], '') = '1' END AS monday,
-           CASE WHEN nullif(fields[list_position(header, 'tuesday')], '') IS NULL THEN NULL ELSE nullif(fields[list_position(header, 'tuesday')], '') = '1' END AS tuesday,
-           CASE WHEN nullif(fields[list_position(header, 'wednesday')], '') IS NULL THEN NULL ELSE nullif(fields[list_position(header, 'wednesday')], '') = '1' END AS wednesday,
-           CASE WHEN nullif(fields[list_position(header, 'thursday')], '') IS NULL THEN NULL ELSE nullif(fields[list_position(header, 'thursday')], '') = '1' END AS thursday,
-           CASE WHEN nullif(fields[list_position(header, 'friday')], '') IS NULL THEN NULL ELSE nullif(fields[list_position(header, 'friday')], '') = '1' END AS friday,
-           CASE WHEN nullif(fields[list_position(header, 'saturday')], '') IS NULL THEN NULL ELSE nullif(fields[list_position(header, 'saturday')], '') = '1' END AS saturday,
-           CASE WHEN nullif(fields[list_position(header, 'sunday')], '') IS NULL THEN NULL ELSE nullif(fields[list_position(header, 'sunday')], '') = '1' END AS sunday,
-           CASE WHEN regexp_full_match(nullif(fields[list_position(header, 'start_date')], ''), '[0-9]{8}') THEN CAST(try_strptime(nullif(fields[list_position(header, 'start_date')], ''), '%Y%m%d') AS DATE) END AS start_date, CASE WHEN regexp_full_match(nullif(fields[list_position(header, 'end_date')], ''), '[0-9]{8}') THEN CAST(try_strptime(nullif(fields[list_position(header, 'end_date')], ''), '%Y%m%d') AS DATE) END AS end_date
-    FROM rec WHERE member = 'calendar.txt'
-),
-bounds AS (SELECT feed_id, least(greatest(DATE '2026-10-01', min(start_date)), max(end_date) - 6) AS d
-           FROM calendar GROUP BY ALL),
-dates AS (
-    SELECT feed_id, d + ((3 - dayofweek(d) + 7) % 7)::INTEGER AS weekday_date,
-           d + ((6 - dayofweek(d) + 7) % 7)::INTEGER AS saturday_date,
-           d + ((0 - dayofweek(d) + 7) % 7)::INTEGER AS sunday_date
-    FROM bounds
-),
-running AS (
-    SELECT c.feed_id, c.service_id,
-           coalesce(c.wednesday AND c.start_date <= t.weekday_date AND t.weekday_date <= c.end_date, false) AS rw,
-           coalesce(c.saturday AND c.start_date <= t.saturday_date AND t.saturday_date <= c.end_date, false) AS rs,
-           coalesce(c.sunday AND c.start_date <= t.sunday_date AND t.sunday_date <= c.end_date, false) AS ru
-    FROM calendar c JOIN dates t USING (feed_id)
-),
-per_service AS (SELECT feed_id, route_id, service_id, count(*) AS n FROM trips GROUP BY ALL),
-sched AS (
-    SELECT p.feed_id, p.route_id, sum(CASE WHEN rw THEN n ELSE 0 END) AS wk, sum(CASE WHEN rs THEN n ELSE 0 END) AS sa,
-           sum(CASE WHEN ru THEN n ELSE 0 END) AS su
-    FROM per_service p JOIN running r ON p.feed_id = r.feed_id AND p.service_id = r.service_id GROUP BY ALL
-),
-freq AS (
-    SELECT r.feed_id, r.route_id, r.route_short_name, r.route_long_name, r.mode, r.route_color,
-           coalesce(s.wk, 0)::INTEGER AS weekday_trips, coalesce(s.sa, 0)::INTEGER AS saturday_trips,
-           coalesce(s.su, 0)::INTEGER AS sunday_trips, t.weekday_date, t.saturday_date, t.sunday_date
-    FROM routes r LEFT JOIN sched s ON r.feed_id = s.feed_id AND r.route_id = s.route_id
-    LEFT JOIN dates t ON r.feed_id = t.feed_id
-),
-days AS (
-    SELECT feed_id, day_type, route_id, route, mode, trips, ref_date FROM (
-        SELECT feed_id, 'weekday' AS day_type, route_id,
-               CASE WHEN coalesce(route_short_name, '') <> '' THEN route_short_name ELSE route_long_name END AS route,
-               mode, weekday_trips AS trips, weekday_date AS ref_date FROM freq
-        UNION ALL
-        SELECT feed_id, 'saturday', route_id,
-               CASE WHEN coalesce(route_short_name, '') <> '' THEN route_short_name ELSE route_long_name END,
-               mode, saturday_trips, saturday_date FROM freq
-        UNION ALL
-        SELECT feed_id, 'sunday', route_id,
-               CASE WHEN coalesce(route_short_name, '') <> '' THEN route_short_name ELSE route_long_name END,
-               mode, sunday_trips, sunday_date FROM freq
-    ) WHERE trips > 0
+WITH per_day AS (
+    SELECT feed_id, route_id, mode, coalesce(nullif(route_short_name, ''), route_long_name) AS route,
+           unnest([{'day_type': 'weekday', 'trips': weekday_trips, 'ref_date': weekday_date},
+                   {'day_type': 'saturday', 'trips': saturday_trips, 'ref_date': saturday_date},
+                   {'day_type': 'sunday', 'trips': sunday_trips, 'ref_date': sunday_date}], recursive := true)
+    FROM {{transit_route_frequency}}
 )
-SELECT feed_id, day_type, rank::INTEGER AS rank, route_id, route, mode, trips, routes_running, ref_date FROM (
-    SELECT *, row_number() OVER (PARTITION BY feed_id, day_type ORDER BY trips DESC, route ASC NULLS LAST, route_id)
-             AS rank,
-           count(*) OVER (PARTITION BY feed_id, day_type) AS routes_running
-    FROM days) WHERE rank <= 20
+SELECT feed_id, day_type, row_number() OVER busiest::INTEGER AS rank, route_id, route, mode, trips,
+       count(*) OVER (PARTITION BY feed_id, day_type) AS routes_running, ref_date
+FROM per_day WHERE trips > 0
+WINDOW busiest AS (PARTITION BY feed_id, day_type ORDER BY trips DESC, route NULLS LAST, route_id)
+QUALIFY rank <= 20

@@ -13,16 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "civitas",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "civitas",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with AQE on, the UI off and UTC as the session zone.
 
-    Results never depend on the session zone (city times are computed with
-    explicit zones), UTC only keeps printed instants readable.
+    ``master`` and ``shuffle_partitions`` are set only when given, so what
+    ``spark-submit`` or the cluster's defaults say holds otherwise.  Results
+    never depend on the session zone (city times are computed with explicit
+    zones), UTC only keeps printed instants readable.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -31,22 +32,32 @@ def build_session(master: str = "local[*]", app_name: str = "civitas",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+class SharedFolderError(RuntimeError):
+    """The cluster names no folder that all executors share."""
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or, when
-    that is unset, one set with ``setCheckpointDir``).  When neither is set,
-    the SQL warehouse folder is used and registered as the checkpoint folder,
-    so ``checkpoint()`` and written tables land in the same shared place.
+    that is unset, one set with ``setCheckpointDir``).  When neither is set, a
+    local session uses a folder in the SQL warehouse; on a cluster that would be
+    each executor's own disk, so the job fails.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise SharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_civitas_checkpoints"
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path

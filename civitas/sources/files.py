@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +33,10 @@ def read_csv_columns(spark: SparkSession, paths, columns: Sequence[str], null_to
     return out
 
 
+# One CSV record and the line end before it; quoted fields may hold line breaks.
+_RECORD = r'\r?\n((?:[^"\r\n]++|"(?:[^"]++|"")*+"|\r(?!\n)|")*+)'
+
+
 def _with_page_numbers(files: DataFrame) -> DataFrame:
     """Add ``page_no``: the file's position in file name order.
 
@@ -52,7 +57,7 @@ def read_paged_csv(spark: SparkSession, paths) -> DataFrame:
     files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value"))
     lines = _with_page_numbers(files).select(
-        "path", "page_no", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("line_no", "line"))
+        "path", "page_no", F.posexplode(F.regexp_extract_all(F.concat(F.lit("\n"), "value"), F.lit(_RECORD), F.lit(1))).alias("line_no", "line"))
     header = (lines.filter(F.col("line_no") == 0)
               .select("path", F.transform(split_fields(F.col("line")), lambda h: F.lower(F.trim(h)))
                       .alias("header")))
@@ -96,10 +101,12 @@ def _archive_lines(members: Sequence[str]):
                     for member in members:
                         if member not in names:
                             continue
-                        text = zf.read(names[member]).decode("utf-8")
-                        lines = text.splitlines()
-                        yield pd.DataFrame({"feed_id": feed, "member": member,
-                                            "line_no": range(len(lines)), "line": lines})
+                        with io.TextIOWrapper(zf.open(names[member]), "utf-8", newline="\n") as text:
+                            at = 0
+                            while lines := [x.removesuffix("\n").removesuffix("\r") for x in islice(text, 100_000)]:
+                                yield pd.DataFrame({"feed_id": feed, "member": member,
+                                                    "line_no": range(at, at + len(lines)), "line": lines})
+                                at += len(lines)
     return decode
 
 

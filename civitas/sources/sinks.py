@@ -51,5 +51,11 @@ def append_rows(df: DataFrame, folder: str) -> str:
 
 
 def read_appended(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Every row appended to a log folder by ``append_rows``."""
+    """Every row appended to a log folder by ``append_rows``; none if the folder doesn't exist.
+
+    Any other failure to read it is raised: a log that can't be read isn't empty.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

@@ -63,14 +63,6 @@ class SnapshotStore:
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _manifest(self) -> DataFrame | None:
-        try:
-            manifest = read_appended(self.spark, self.manifest_path, MANIFEST_SCHEMA)
-            manifest.limit(1).collect()
-            return manifest
-        except Exception:
-            return None
-
     def write_version(self, name: str, df: DataFrame) -> tuple[str, str, int]:
         """Write a new version of ``name``; refuses an empty table."""
         version = uuid.uuid4().hex[:12]
@@ -86,11 +78,8 @@ class SnapshotStore:
         append_rows(self.spark.createDataFrame(rows, MANIFEST_SCHEMA), self.manifest_path)
 
     def latest(self, name: str) -> tuple[DataFrame, int, dt.datetime | None]:
-        manifest = self._manifest()
-        row = None
-        if manifest is not None:
-            row = (manifest.filter(F.col("table_name") == name)
-                   .orderBy(F.desc("committed_ns")).first())
+        manifest = read_appended(self.spark, self.manifest_path, MANIFEST_SCHEMA)
+        row = manifest.filter(F.col("table_name") == name).orderBy(F.desc("committed_ns")).first()
         if row is None:
             raise SnapshotMissingError(f"no snapshot of {name} under {self.root}")
         return self.spark.read.parquet(row["path"]), int(row["row_count"]), row["taken_at"]

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from civitas.operators.joins import join_lookup
 
-# Split on commas outside double quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and the comma before it; a quoted field may hold commas and doubled quotes.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 
 def _unquote(field):
@@ -30,7 +30,7 @@ def _unquote(field):
 def split_fields(line):
     """A CSV line as an array of unquoted fields."""
     clean = F.regexp_replace(line, r"\r$", "")
-    return F.transform(F.split(clean, _FIELD_SPLIT, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(_FIELD), F.lit(1)), _unquote)
 
 
 def read_member(lines: DataFrame, member: str, columns: Sequence[str]) -> DataFrame:

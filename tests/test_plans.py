@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 
 import pytest
@@ -37,7 +38,9 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_plan_has_no_python_stage_or_product_join(spark, sf0001, job):
-    text = plan_text(job(spark, sf0001))
+    # A job that writes its table returns a scan of it; the plan of interest is the one before
+    unwritten = {"write": False} if "write" in inspect.signature(job).parameters else {}
+    text = plan_text(job(spark, sf0001, **unwritten))
     assert not [op for op in FORBIDDEN if op in text]
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from civitas.operators.dedupe import first_per_key, latest_per_key, max_per_key
-from civitas.operators.paging import PageError, page_rows
+from civitas.operators.paging import PageError, page_rows, rows_of_mart
 from civitas.plans.build import CatalogError, blocking_failures, catalog_with_counts, checks_for, summarize_checks
 
 
@@ -39,14 +39,15 @@ def test_null_group_keys_do_not_block_a_build(spark):
 
 
 def test_page_rows(spark):
-    df = spark.createDataFrame([(2024, 54.5, "wet"), (2025, 55.1, None), (2026, 53.9, "wetter")],
-                               "year int, avg_temp double, note string")
-    page = page_rows(df, ["year"], limit=1, offset=1).collect()
-    assert [(r["year"], r["total_rows"]) for r in page] == [(2025, 3)]
-    assert page_rows(df, ["year"], limit=10, offset=100).count() == 0
+    df = spark.createDataFrame([(30, "c"), (10, "a"), (20, None), (40, "d")], "shelf int, label string")
+    page = page_rows(df, ["shelf"], limit=2, offset=1).collect()
+    assert [(r["shelf"], r["total_rows"]) for r in page] == [(20, 4), (30, 4)]
+    assert page_rows(df, ["shelf"], limit=10, offset=4).count() == 0
+    rows = rows_of_mart(df, ["label"], limit=2, offset=2).collect()
+    assert [tuple(r) for r in rows] == [(3, 4, ["shelf", "label"], ["40", "d"]), (4, 4, ["shelf", "label"], ["20", None])]
     for limit, offset in ((0, 0), (10001, 0), (5, -1)):
         with pytest.raises(PageError):
-            page_rows(df, ["year"], limit=limit, offset=offset)
+            page_rows(df, ["shelf"], limit=limit, offset=offset)
 
 
 def test_catalog_join_fails_on_unlisted_table(spark):
@@ -54,9 +55,9 @@ def test_catalog_join_fails_on_unlisted_table(spark):
                                      (1, "trees", "Trees", "trees", "tree", "current")],
                                     "position int, table_name string, title string, topic string, grain string, "
                                     "coverage string")
-    counts = spark.createDataFrame([("trees", 25734)], "table_name string, row_count long")
+    counts = spark.createDataFrame([("trees", 8)], "table_name string, row_count long")
     rows = catalog_with_counts(catalog, counts).collect()
-    assert [(r["table_name"], r["row_count"]) for r in rows] == [("parks", None), ("trees", 25734)]
+    assert [(r["table_name"], r["row_count"]) for r in rows] == [("parks", None), ("trees", 8)]
     with pytest.raises(CatalogError):
         catalog_with_counts(catalog, spark.createDataFrame([("ugb", 1)], "table_name string, row_count long"))
 
@@ -98,20 +99,17 @@ def test_provenance_banner_and_stale_topics(spark):
     import datetime as dt
     from civitas.plans.build import PROVENANCE_SCHEMA, provenance_banner, stale_topics_of
     built = dt.datetime(2026, 10, 1, 12, tzinfo=dt.timezone.utc)
-    prov = spark.createDataFrame([("parks", 316, built, False, None), ("trees", 25734, built, False, None),
-                                  ("ugb", 1, built, False, None)], PROVENANCE_SCHEMA)
+    prov = spark.createDataFrame([("wells", 12, built, False, None), ("kiosks", 30, built, False, None)], PROVENANCE_SCHEMA)
     banner = provenance_banner(prov).first()
-    assert (banner["sources"], banner["total_rows"]) == (3, 26051)
+    assert (banner["sources"], banner["total_rows"]) == (2, 42)
     assert banner["built_at"] == built.replace(tzinfo=None)
 
     stale = spark.createDataFrame([
-        ("transit_routes", 81, built, True, dt.datetime(2026, 10, 3)),
-        ("transit_trips", 68000, built, True, dt.datetime(2026, 9, 30)),
-        ("crime", 51254, built, True, None),
-        ("permits", 36263, built, False, None)], PROVENANCE_SCHEMA)
-    topics = {"transit": ("transit_routes", "transit_trips"), "crime": ("crime",), "permits": ("permits",)}
+        ("piers", 5, built, True, dt.datetime(2026, 5, 9)), ("berths", 6, built, True, dt.datetime(2026, 5, 2)),
+        ("buoys", 7, built, False, None), ("wells", 8, built, True, None), ("kiosks", 9, built, False, None)], PROVENANCE_SCHEMA)
+    topics = {"harbor": ("piers", "berths", "buoys"), "water": ("wells",), "streets": ("kiosks",)}
     got = {r["topic"]: r["oldest_snapshot_as_of"] for r in stale_topics_of(stale, topics).collect()}
-    assert got == {"transit": dt.datetime(2026, 9, 30), "crime": None}
+    assert got == {"harbor": dt.datetime(2026, 5, 2), "water": None}
 
 
 def test_trailing_tiles_are_contiguous_and_cut_at_the_end(spark):

@@ -29,29 +29,27 @@ def potholes(spark, rows):
 
 
 def test_statuses_ids_and_outcomes(spark):
-    g = graffiti(spark, [(101, "closed", T0, "Solved - Cleaned by contractor"),
-                         (102, " Pending ", T0, None),
-                         (103, "solved", None, "Solved – Cleaned by contractor (équipe B)"),
-                         (104, "IN PROGRESS", T0, "   "),
-                         (105, "New", T0, "Pending review"),
-                         (106, "Open", T0, "Solved - referred to rail line owner"),
-                         (107, "Closed", T0, "Solved - no graffiti found")])
-    p = potholes(spark, [(5001, "Closed", T0), (5002, "In Progress", T0)])
-    h = {(r["request_type"], r["request_id"]): r for r in harmonize_feeds(g, p).collect()}
-    assert h[("Graffiti", "101")]["status"] == "Closed"
-    assert h[("Graffiti", "102")]["status"] == "Open"
-    assert h[("Pothole", "5002")]["status"] == "Open"
-    assert h[("Graffiti", "101")]["resolution"] == "Cleaned by contractor"
-    assert h[("Graffiti", "102")]["resolution"] == "Not recorded"
-    assert h[("Graffiti", "103")]["resolution"] == "Cleaned by contractor"
-    assert h[("Graffiti", "104")]["resolution"] == "Not recorded"
-    assert h[("Graffiti", "105")]["resolution"] == "Open / pending"
-    assert h[("Graffiti", "106")]["resolution"] == "Referred to another agency"
-    assert h[("Graffiti", "107")]["resolution"] == "Solved (other)"
-    assert h[("Pothole", "5001")]["resolution"] is None
-    validate_feeds(harmonize_feeds(g, p))
-    dated = {r["request_id"] for r in dated_requests(harmonize_feeds(g, p), DEFAULT_CONFIG).collect()}
-    assert "103" not in dated and "101" in dated
+    outcomes = {"Referred to the port authority": "Referred to another agency", "CLEANED BY PBOT on Monday": "Cleaned by PBOT",
+                "cleaned by property owner": "Cleaned by property owner", "Crew 4: cleaned by contractor": "Cleaned by contractor",
+                "Pending": "Open / pending", "solved itself": "Solved (other)", "\t ": "Not recorded", None: "Not recorded"}
+    statuses = {" CLOSED": "Closed", "Solved ": "Closed", "new": "Open", "In Progress": "Open", "pending": "Open", "OPEN": "Open"}
+    g = graffiti(spark, [(800 + i, "open", T0, text) for i, text in enumerate(outcomes)] + [(900, "open", None, None)])
+    p = potholes(spark, [(70 + i, s, T0) for i, s in enumerate(statuses)])
+    both = harmonize_feeds(g, p)
+    rows = {(r["request_type"], r["request_id"]): r for r in both.collect()}
+    assert [rows["Graffiti", str(800 + i)]["resolution"] for i in range(len(outcomes))] == list(outcomes.values())
+    assert [rows["Pothole", str(70 + i)]["status"] for i in range(len(statuses))] == list(statuses.values())
+    assert rows["Pothole", "70"]["resolution"] is None
+    validate_feeds(both)
+    assert "900" not in {r["request_id"] for r in dated_requests(both, DEFAULT_CONFIG).collect()}
+
+
+def test_every_unmapped_value_of_both_feeds_is_listed(spark):
+    g = graffiti(spark, [(i, f"odd{i:02d}", T0, "solved") for i in range(25)])
+    p = potholes(spark, [(i, f"strange{i:02d}", T0) for i in range(25)])
+    with pytest.raises(DataQualityError) as err:
+        validate_feeds(harmonize_feeds(g, p))
+    assert all(f"odd{i:02d}" in str(err.value) and f"strange{i:02d}" in str(err.value) for i in range(25))
 
 
 def test_fractional_id_keeps_its_fraction(spark):
@@ -104,7 +102,7 @@ def test_repeated_key_fails(spark):
 
 
 def test_undated_counts(spark):
-    g = graffiti(spark, [(101, "closed", T0, "solved"), (102, "Pending", T0, None), (103, "solved", None, None)])
-    p = potholes(spark, [(1, "Closed", T0)])
+    g = graffiti(spark, [(i, "closed", T0 if i % 3 else None, "solved") for i in range(7)])
+    p = potholes(spark, [(i, "Closed", T0) for i in range(4)])
     got = {r["request_type"]: (r["undated_rows"], r["total_rows"]) for r in undated_counts(g, p).collect()}
-    assert got == {"Graffiti": (1, 3), "Pothole": (0, 1)}
+    assert got == {"Graffiti": (3, 7), "Pothole": (0, 4)}

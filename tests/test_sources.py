@@ -112,22 +112,31 @@ def _page(features, fields):
 
 def test_feature_pages_points_dates_and_centroids(spark):
     out = scratch()
-    ms = [int(dt.datetime(2024, 2, 1, 3, 30, tzinfo=dt.timezone.utc).timestamp() * 1000),
-          int(dt.datetime(2024, 7, 1, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)]
-    fields = [{"name": "OBJECTID", "type": "esriFieldTypeOID"}, {"name": "CreatedAt", "type": "esriFieldTypeDate"}]
+    winter, summer = (int(dt.datetime(2021, month, 5, 6, tzinfo=dt.timezone.utc).timestamp() * 1000) for month in (12, 6))
+    fields = [{"name": "OBJECTID", "type": "esriFieldTypeOID"}, {"name": "Seen", "type": "esriFieldTypeDate"}]
+    kite = [[10, 0], [13, 4], [10, 8], [7, 4], [10, 0]]
+    features = [{"attributes": {"OBJECTID": 70, "Seen": winter}, "geometry": {"x": -122.5, "y": 45.25}},
+                {"attributes": {"OBJECTID": 71, "Seen": summer}, "geometry": {"rings": [kite]}},
+                {"attributes": {"OBJECTID": 72, "Seen": None}}]
     with open(f"{out}/p1.json", "w") as f:
-        json.dump(_page([{"attributes": {"OBJECTID": 1, "CreatedAt": ms[0]}, "geometry": {"x": -122.664, "y": 45.589}},
-                         {"attributes": {"OBJECTID": 2, "CreatedAt": ms[1]}},
-                         {"attributes": {"OBJECTID": 3, "CreatedAt": None},
-                          "geometry": {"rings": [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]}}], fields), f)
-    schema = T.StructType([T.StructField("OBJECTID", T.LongType()), T.StructField("CreatedAt", T.LongType())])
-    got = {r["OBJECTID"]: r for r in read_feature_pages(spark, out, schema).collect()}
-    assert got[1]["CreatedAt"] == dt.datetime(2024, 1, 31, 19, 30)
-    assert got[2]["CreatedAt"] == dt.datetime(2024, 7, 1, 5, 0)
-    assert (got[1]["longitude"], got[1]["latitude"]) == (-122.664, 45.589)
-    assert got[2]["longitude"] is None and got[3]["CreatedAt"] is None
-    cent = {r["OBJECTID"]: r for r in read_feature_pages(spark, out, schema, point="centroid").collect()}
-    assert (cent[3]["longitude"], cent[3]["latitude"]) == (1.0, 1.0)
+        json.dump(_page(features, fields), f)
+    schema = T.StructType([T.StructField("OBJECTID", T.LongType()), T.StructField("Seen", T.LongType())])
+    got = {r["OBJECTID"]: (r["Seen"], r["longitude"], r["latitude"]) for r in read_feature_pages(spark, out, schema).collect()}
+    assert got[70] == (dt.datetime(2021, 12, 4, 22), -122.5, 45.25)  # eight hours behind UTC, in summer seven
+    assert got[71][0] == dt.datetime(2021, 6, 4, 23) and got[72] == (None, None, None)
+    centers = {r["OBJECTID"]: (r["longitude"], r["latitude"]) for r in read_feature_pages(spark, out, schema, point="centroid").collect()}
+    assert centers[71] == (10.0, 4.0)
+
+
+def test_line_breaks_within_quoted_fields(spark):
+    out = scratch()
+    with open(f"{out}/page-1.csv", "w", newline="") as f:
+        f.write('Name,Note\r\n"a ""b""","two\r\nlines"\r\nplain,5" pipe\r\n')
+    assert [(r["name"], r["note"], r["row_no"]) for r in read_paged_csv(spark, out).orderBy("row_no").collect()] == [
+        ('a "b"', "two\r\nlines", 1), ("plain", '5" pipe', 2)]
+    with zipfile.ZipFile(f"{out}/f.zip", "w") as zf:
+        zf.writestr("stops.txt", "stop_id,stop_name\n1,a\u2028b\x0cc\r\n")
+    assert [r["line"] for r in read_archive_members(spark, f"{out}/f.zip").orderBy("line_no").collect()] == ["stop_id,stop_name", "1,a\u2028b\x0cc"]
 
 
 def test_feature_geometries_feed_polygon_staging(spark):

@@ -38,58 +38,61 @@ def test_header_lookup_bom_quotes_and_padding(spark):
     assert stops == ["0001", "0003", "0005"]
 
 
-def _frequency_feed(spark):
-    calendar = ["service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday,start_date,end_date",
-                "W1,1,1,1,1,1,0,0,20261012,20261023", "W2,1,1,1,1,1,0,0,20261026,20261127",
-                "SA,0,0,0,0,0,1,0,20261017,20261024", "SU,0,0,0,0,0,0,1,20261025,20261122",
-                "SU_OLD,0,0,0,0,0,0,1,20261011,20261018"]
-    routes = ["route_id,route_short_name,route_long_name,route_type",
-              "R1,1,One,3", "R2,,Two,0", "R3,3,Three,3"]
-    counts = {("R1", "W1"): 3, ("R1", "W2"): 5, ("R1", "SA"): 2, ("R1", "SU"): 1, ("R1", "SU_OLD"): 4,
-              ("R2", "W1"): 2, ("R2", "SU"): 1}
-    trips = ["route_id,service_id,trip_id,direction_id"]
-    n = 0
-    for (route, service), k in counts.items():
-        for _ in range(k):
-            n += 1
-            trips.append(f"{route},{service},{n:010d},0")
-    trips.append("GHOST,W1,9999999999,1")
-    return lines(spark, {"calendar.txt": calendar, "routes.txt": routes, "trips.txt": trips})
-
-
-def _run(spark, built: dt.datetime):
-    feed = _frequency_feed(spark)
-    config = dataclasses.replace(DEFAULT_CONFIG, as_of=built)
+def _harbor_feed(spark):
+    """A made-up ferry and tram timetable that runs from 2 March to 30 April 2026 (both inclusive)."""
+    calendar = ["end_date,start_date,service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday",
+                "20260331,20260302,march,1,1,1,1,1,1,0", "20260430,20260401,april,1,1,1,1,1,0,0",
+                "20260430,20260302,market,0,0,1,0,0,1,0", "20260430,20260405,holiday,0,0,0,0,0,0,1"]
+    routes = ["route_id,route_type,route_short_name,route_long_name",
+              "ferry,4,,Harbor Ferry", "tram,0,T,Tram", "idle,3,9,Never runs"]
+    trips = ["trip_id,service_id,route_id"]
+    for service, route, n in (("march", "ferry", 4), ("april", "ferry", 7), ("market", "tram", 6), ("holiday", "ferry", 1),
+                              ("march", "unlisted", 2)):
+        trips += [f"{len(trips) + i:06d},{service},{route}" for i in range(n)]
+    return lines(spark, {"calendar.txt": calendar, "routes.txt": routes, "trips.txt": trips}, feed="harbor")
+
+
+def _frequency(spark, day: dt.date):
+    feed = _harbor_feed(spark)
+    config = dataclasses.replace(DEFAULT_CONFIG, as_of=dt.datetime.combine(day, dt.time(9), dt.timezone.utc))
     return route_frequency(stage_routes(feed), stage_trips(feed), stage_calendar(feed), config)
 
 
-def test_route_frequency_on_reference_days(spark):
-    freq = {r["route_id"]: r for r in _run(spark, dt.datetime(2026, 10, 21, 12, tzinfo=dt.timezone.utc)).collect()}
-    assert {k: (v["weekday_trips"], v["saturday_trips"], v["sunday_trips"]) for k, v in freq.items()} == {
-        "R1": (3, 2, 1), "R2": (2, 0, 1), "R3": (0, 0, 0)}
-    r1 = freq["R1"]
-    assert (r1["weekday_date"], r1["saturday_date"], r1["sunday_date"]) == (
-        dt.date(2026, 10, 21), dt.date(2026, 10, 24), dt.date(2026, 10, 25))
+def _trips_and_days(df):
+    rows = df.collect()
+    days = {tuple(r[f"{d}_date"] for d in ("weekday", "saturday", "sunday")) for r in rows}
+    return {r["route_id"]: tuple(r[f"{d}_trips"] for d in ("weekday", "saturday", "sunday")) for r in rows}, days
 
 
-def test_route_frequency_clamps_into_the_calendar(spark):
-    freq = {r["route_id"]: r for r in _run(spark, dt.datetime(2027, 6, 1, 12, tzinfo=dt.timezone.utc)).collect()}
-    assert freq["R1"]["weekday_trips"] == 5
+def test_route_frequency_within_the_timetable(spark):
+    # Friday 13 March: the next Wednesday is the 18th, Saturday the 14th, Sunday the 15th, before any Sunday service
+    trips, days = _trips_and_days(_frequency(spark, dt.date(2026, 3, 13)))
+    assert days == {(dt.date(2026, 3, 18), dt.date(2026, 3, 14), dt.date(2026, 3, 15))}
+    assert trips == {"ferry": (4, 4, 0), "tram": (6, 6, 0), "idle": (0, 0, 0)}
+
+
+def test_route_frequency_before_and_after_the_timetable(spark):
+    trips, days = _trips_and_days(_frequency(spark, dt.date(2025, 1, 1)))  # from Monday 2 March on
+    assert days == {(dt.date(2026, 3, 4), dt.date(2026, 3, 7), dt.date(2026, 3, 8))} and trips["ferry"] == (4, 4, 0)
+    trips, days = _trips_and_days(_frequency(spark, dt.date(2030, 1, 1)))  # the last seven days begin on Friday 24 April
+    assert days == {(dt.date(2026, 4, 29), dt.date(2026, 4, 25), dt.date(2026, 4, 26))}
+    assert trips == {"ferry": (7, 0, 1), "tram": (6, 6, 0), "idle": (0, 0, 0)}
 
 
 def test_busiest_routes_rank_and_running_count(spark):
-    freq = _run(spark, dt.datetime(2026, 10, 21, 12, tzinfo=dt.timezone.utc))
-    rows = {(r["day_type"], r["rank"]): r for r in busiest(freq).collect()}
-    assert rows[("weekday", 1)]["route_id"] == "R1" and rows[("weekday", 2)]["route"] == "Two"
-    assert rows[("weekday", 1)]["routes_running"] == 2
-    assert rows[("saturday", 1)]["routes_running"] == 1
-    assert ("saturday", 2) not in rows
+    rows = {(r["day_type"], r["rank"]): r for r in busiest(_frequency(spark, dt.date(2026, 3, 13))).collect()}
+    assert {k: (r["route"], r["trips"], r["routes_running"]) for k, r in rows.items()} == {
+        ("weekday", 1): ("T", 6, 2), ("weekday", 2): ("Harbor Ferry", 4, 2),
+        ("saturday", 1): ("T", 6, 2), ("saturday", 2): ("Harbor Ferry", 4, 2)}
 
 
 def test_trip_ids_keep_zero_padding(spark):
-    feed = _frequency_feed(spark)
-    ids = {r["trip_id"] for r in stage_trips(feed).collect()}
-    assert "0000000001" in ids and "9999999999" in ids
+    assert {r["trip_id"] for r in stage_trips(_harbor_feed(spark)).collect()} == {f"{i:06d}" for i in range(1, 21)}
+
+
+def test_line_separators_within_a_field_and_quoted_commas(spark):
+    feed = lines(spark, {"stops.txt": ["stop_id,stop_name,stop_lat,stop_lon", '7,"Pier 3, ""East""\u2028gate",45.5,-122.6', '8,5" gauge,45.5,-122.6']})
+    assert {r["stop_id"]: r["stop_name"] for r in stage_stops(feed).collect()} == {"7": 'Pier 3, "East"\u2028gate', "8": '5" gauge'}
 
 
 def test_calendar_flags_and_dates(spark):
