@@ -120,7 +120,8 @@ def find_licenses(docs: DataFrame, least_overlap: float = 0.6, most_ordinary: in
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    some = texts.where(F.col("text").isNotNull()).select("text", F.xxhash64("doc_id").alias("order")).orderBy("order").limit(most_ordinary // 2)
+    chosen = texts.where(F.col("text").isNotNull()).select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(most_ordinary // 2)
+    some = texts.join(F.broadcast(chosen), "doc_id")  # at most most_ordinary ids
     ordinary = (some.select(F.explode(F.slice(F.split("text", "\n"), 1, 4)).alias("paragraph"))
                 .where((F.trim("paragraph") != "") & ~F.lower("paragraph").rlike(MARKERS)).limit(most_ordinary))
     model = train_licenses(spark, ordinary)
