@@ -11,12 +11,14 @@ from civitas.config import DEFAULT_CONFIG, CityConfig
 from civitas.functions.geometry import ring_bbox
 from civitas.functions.numeric import round_half_away
 from civitas.functions.text import utrim
+from civitas.operators.nearest import nearest_places
 from civitas.operators.regions import region_counts
 from civitas.operators.spatial import tag_points
 from civitas.plans import assets
 from civitas.plans.annual import SheetError
 from civitas.plans.neighborhoods import polygons
 from civitas.plans.permits import permits_frame
+from civitas.plans.transit import stops_frame
 from civitas.session import run_dir
 from civitas.sources.features import main_ring, parse_rings
 from civitas.sources.raw import read_raw
@@ -157,3 +159,13 @@ def marriage_annual(spark: SparkSession, source_dir: str) -> DataFrame:
     if counted.isEmpty():
         raise SheetError("no sheet has a usable county row")
     return counted
+
+
+def housing_transit_access(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The nearest boardable transit stop of every housing project; unlocated projects keep their row."""
+    projects = asset_layer(spark, source_dir, "housing_projects").select(
+        F.col("OBJECTID").cast("long").alias("objectid"), "project_name", "regulated_units", "longitude", "latitude")
+    stops = stops_frame(spark, source_dir, config).select("feed_id", "stop_id", "stop_name", "longitude", "latitude")
+    found = nearest_places(projects, stops, ["feed_id", "stop_id"])
+    return projects.join(found, ["longitude", "latitude"], "left").select(
+        "objectid", "project_name", "regulated_units", "nearest.feed_id", "nearest.stop_id", "nearest.stop_name", "nearest.distance_m")

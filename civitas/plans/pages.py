@@ -23,6 +23,7 @@ JOBS = {
     "permits_by_growth_boundary": (("year", "side"), inventories.permits_by_growth_boundary),
     "air_travel_drop_from_peak": (("airport", "grain", "period"), inventories.air_travel_drop_from_peak),
     "marriage_annual": (("report", "sheet", "county"), inventories.marriage_annual),
+    "housing_transit_access": (("objectid",), inventories.housing_transit_access),
     "build_provenance": (KEYS["build_provenance"], build_provenance),
     "data_checks": (KEYS["data_checks"], data_checks),
     "check_summary": (KEYS["check_summary"], check_summary),
