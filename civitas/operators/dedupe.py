@@ -1,9 +1,8 @@
 """One row per key: first seen, latest, or largest.
 
-All three are hash aggregates (``min_by`` / ``max_by`` over a struct of
-the row), not windows: each map task combines its own rows first, so a key
-holding a third of the table still sends only one row per task to the
-shuffle, and no task ever sorts a whole group.
+All three are aggregates (``min_by`` / ``max_by`` over a struct of the row),
+not windows: each map task combines its own rows first, so a key holding a
+third of the table still sends only one row per task to the shuffle.
 """
 
 from __future__ import annotations

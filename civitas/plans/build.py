@@ -259,8 +259,7 @@ BUILDERS: dict[str, tuple[str, Callable[[Warehouse], DataFrame]]] = {
                                                                           w.polygons(), "request_type")),
     "service_requests_monthly": ("mart", lambda w: requests.count_monthly(w.table("service_requests_harmonize"))),
     "service_requests_summary": ("mart", lambda w: requests.summarize(w.table("service_requests_harmonize"))),
-    "unmapped_request_counts": ("mart", lambda w: requests.unmapped(w.table("service_requests_summary"),
-                                                                    w.table("service_requests_choropleth"))),
+    "unmapped_request_counts": ("mart", lambda w: requests.unmapped(w.table("service_requests_harmonize"))),
     "undated_request_counts": ("mart", lambda w: requests.undated_counts(w.raw("graffiti_reports"),
                                                                          w.raw("pothole_reports"))),
     "pothole_created_utc_dates": ("mart", lambda w: w.raw("pothole_reports").select(

@@ -23,9 +23,9 @@ from civitas.sources.sinks import write_and_read
 def clean_crime(raw: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed offense rows on the city clock, without undated or future reports.
 
-    Copies of one OBJECTID are identical, so one survives per id.  The
-    de-duplication is a hash aggregate with map-side combine: a hot id sends
-    one row per map task, not all of its copies.
+    Copies of one OBJECTID are identical, so one survives per id.  They are
+    combined before the shuffle: a hot id sends one row per map task, not all
+    of its copies.
     """
     reported_at = epoch_ms_to_local(F.col("REPORTED_DATETIME"), config.zone)
     return (

@@ -199,17 +199,13 @@ def summarize(requests: DataFrame) -> DataFrame:
     )
 
 
-def unmapped(summary: DataFrame, choropleth: DataFrame) -> DataFrame:
-    """Requests inside some polygon versus outside all, per type.
-
-    Each neighborhood name is counted once however many polygons carry it.
-    """
-    per_name = choropleth.dropDuplicates(["request_type", "neighborhood"])
-    mapped = per_name.groupBy("request_type").agg(F.sum("n").alias("mapped_requests"))
-    return (summary.join(mapped, "request_type", "left")
-            .select("request_type", "total_requests",
-                    F.coalesce("mapped_requests", F.lit(0)).cast("long").alias("mapped_requests"))
-            .withColumn("unmapped_requests", F.col("total_requests") - F.col("mapped_requests")))
+def unmapped(requests: DataFrame) -> DataFrame:
+    """Requests inside some polygon versus outside all, per type."""
+    return requests.groupBy("request_type").agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.count("hood_name").alias("mapped_requests"),
+        F.count_if(F.col("hood_name").isNull()).cast("long").alias("unmapped_requests"),
+    )
 
 
 # ---- jobs over a source folder ---------------------------------------------
@@ -236,9 +232,7 @@ def service_requests_choropleth(spark: SparkSession, source_dir: str, config: Ci
 
 
 def unmapped_request_counts(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
-    requests = requests_frame(spark, source_dir, config)
-    choropleth = dense_region_counts(requests, polygons(spark, source_dir), "request_type")
-    return unmapped(summarize(requests), choropleth)
+    return unmapped(requests_frame(spark, source_dir, config))
 
 
 def undated_request_counts(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:

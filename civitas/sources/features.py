@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from civitas.functions.geometry import distinct_vertices, vertex_mean
 from civitas.functions.timefn import epoch_ms_to_local
+from civitas.operators.joins import join_lookup
 
 RINGS_SCHEMA = "struct<rings: array<array<array<double>>>>"
 
@@ -90,15 +91,14 @@ def read_feature_geometries(spark: SparkSession, paths, attributes: T.StructType
 
     The ordinal is the feature's position in page order (file name order,
     then position within the page), the order every later match tries them in.
-    Boundary layers are small, bounded sets, so the numbering sorts them in
-    one task.
+    Only the pages' names and feature counts are sorted in one task; the
+    features themselves stay where they were read.
     """
-    pages = _pages(spark, paths, attributes).select(
-        F.col("_metadata.file_path").alias("path"), F.posexplode("features").alias("pos", "f"))
-    ordered = pages.select(
-        F.dense_rank().over(Window.orderBy("path")).alias("page"), "pos",
+    pages = _pages(spark, paths, attributes).select(F.col("_metadata.file_path").alias("path"), "features")
+    counts = pages.groupBy("path").agg(F.sum(F.greatest(F.size("features"), F.lit(0))).alias("n"))
+    starts = counts.select("path", (F.sum("n").over(Window.orderBy("path")) - F.col("n")).alias("start"))
+    features = join_lookup(pages.select("path", F.posexplode("features").alias("pos", "f")), starts, "path")
+    return features.select(
+        (F.col("start") + F.col("pos")).cast("int").alias("ordinal"),
         *[F.col(f"f.attributes.`{a.name}`").alias(a.name) for a in attributes.fields],
         F.to_json(F.col("f.geometry")).alias("geometry_json"))
-    ordinal = F.row_number().over(Window.orderBy("page", "pos")) - 1
-    return ordered.select(ordinal.cast("int").alias("ordinal"), *[a.name for a in attributes.fields],
-                          "geometry_json")

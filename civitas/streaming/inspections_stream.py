@@ -3,11 +3,11 @@
 The first copy of every inspection id, in arrival order (page, then row),
 is kept by a streaming aggregation: ``min_by`` over the arrival position,
 with its running value in the state store and the checkpoint.  In update
-mode each micro-batch emits the first copy of every id it touched; the
-batch handler cleans them exactly as the batch staging does and logs the
-newest of them per permit.  The latest-per-permit table is the newest
-logged row per permit: the order (date, then smallest id) is total, so the
-latest of the per-batch latests is the latest overall.  A batch costs what
+mode each micro-batch emits the first copy of every id it touched, and the
+batch handler logs it with its arrival position.  An earlier page that lands
+late thus replaces the copy that a later page brought, whatever permit or
+program that one named.  The latest-per-permit table merges the log by id and
+then by permit, with the expressions of the batch staging.  A batch costs what
 it touched, and a replayed batch rewrites its own log file.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from civitas.plans.inspections import LATEST_COLUMNS, clean_inspections, first_copies, latest
+from civitas.plans.inspections import first_copies, latest, stage_inspections
 from civitas.streaming.versioned import VersionedTable
 
 RAW_INSPECTION_SCHEMA = T.StructType([
@@ -27,30 +27,25 @@ RAW_INSPECTION_SCHEMA = T.StructType([
     T.StructField("row_no", T.IntegerType()),
 ])
 
-LATEST_SCHEMA = ("permit_id string, inspection_id string, establishment_name string, address string, "
-                 "city string, zip string, inspection_type string, permit_type string, purpose string, "
-                 "inspection_date date, sanitation_score int")
-
 
 def first_copy_stream(raw_stream: DataFrame) -> DataFrame:
     """The first copy of each named inspection id so far (stateful, update mode)."""
     return first_copies(raw_stream)
 
 
-def upsert_latest(latest_table: VersionedTable, compact_every: int = 20):
-    """foreachBatch handler: log the newest first-copy inspection of every touched permit,
+def log_first_copies(copies: VersionedTable, compact_every: int = 20):
+    """foreachBatch handler: log the first copy of every inspection id the batch touched,
     and fold the log into a base every ``compact_every`` batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest(clean_inspections(batch))
-        latest_table.write(newest.select(*LATEST_COLUMNS), batch_id)
+        copies.write(batch.select(*RAW_INSPECTION_SCHEMA.names), batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            latest_table.compact(latest(latest_table.read(before=batch_id + 1)), batch_id)
+            copies.compact(first_copies(copies.read(before=batch_id + 1)), batch_id)
     return handle
 
 
-def current_latest(latest_table: VersionedTable) -> DataFrame:
-    """The latest-per-permit table: the newest logged inspection of each permit."""
-    return latest(latest_table.read())
+def current_latest(copies: VersionedTable) -> DataFrame:
+    """The latest-per-permit table: the newest inspection of each permit by the first copies logged."""
+    return latest(stage_inspections(copies.read()))
 
 
 def run_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
@@ -59,12 +54,12 @@ def run_latest_stream(spark: SparkSession, landing_dir: str, state_dir: str, che
 
     ``files_per_batch`` caps the files per micro-batch (all available when None).
     """
-    latest_table = VersionedTable(spark, f"{state_dir}/latest", LATEST_SCHEMA)
+    copies = VersionedTable(spark, f"{state_dir}/first_copies", RAW_INSPECTION_SCHEMA)
     reader = spark.readStream.schema(RAW_INSPECTION_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.parquet(landing_dir)
-    query = (first_copy_stream(raw).writeStream.outputMode("update").foreachBatch(upsert_latest(latest_table, compact_every))
+    query = (first_copy_stream(raw).writeStream.outputMode("update").foreachBatch(log_first_copies(copies, compact_every))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_latest(latest_table)
+    return current_latest(copies)

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civitas.sources.sinks import append_rows, read_appended
 
@@ -27,7 +28,7 @@ _LOG_SCHEMA = "version long, path string, is_base boolean"
 class VersionedTable:
     """A table grown by one folder of rows per batch id."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, mode: str = "append"):
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, mode: str = "append"):
         if mode != "append":
             raise ValueError(f"unknown mode {mode!r}")
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema

@@ -101,6 +101,17 @@ def test_inspection_stream_equals_batch_latest(spark):
     assert by_permit == {"P1": ("12", 95), "P2": ("11", 80)}
 
 
+def test_an_earlier_page_that_lands_late_replaces_the_later_copy(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pages = _inspection_pages(spark)
+    moved = pages[1].filter("inspectionID = '10'").replace("P1", "P7", ["permitID"])  # the later copy names another permit
+    for page in (moved, pages[2], pages[0]):
+        page.coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        result = run_latest_stream(spark, f"{base}/landing", f"{base}/state", f"{base}/ckpt", compact_every=2)
+    by_permit = {r["permit_id"]: (r["inspection_id"], r["sanitation_score"]) for r in result.collect()}
+    assert by_permit == {"P1": ("10", 90), "P2": ("11", 80)}
+
+
 def test_compacted_logs_give_the_same_tables(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     polys = _polys(spark)
