@@ -122,8 +122,9 @@ def find_licenses(docs: DataFrame, least_overlap: float = 0.6, most_ordinary: in
     texts = docs.select("doc_id", "text")
     chosen = texts.where(F.col("text").isNotNull()).select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(most_ordinary // 2)
     some = texts.join(F.broadcast(chosen), "doc_id")  # at most most_ordinary ids
-    ordinary = (some.select(F.explode(F.slice(F.split("text", "\n"), 1, 4)).alias("paragraph"))
-                .where((F.trim("paragraph") != "") & ~F.lower("paragraph").rlike(MARKERS)).limit(most_ordinary))
+    ordinary = (some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
+                .where((F.trim("paragraph") != "") & ~F.lower("paragraph").rlike(MARKERS))
+                .orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line", "paragraph").limit(most_ordinary))
     model = train_licenses(spark, ordinary)
     paragraphs = (texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
                   .where(F.lower("paragraph").rlike(MARKERS)))

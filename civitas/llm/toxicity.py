@@ -1,6 +1,8 @@
 """A toxicity classifier that does not mind which group a text mentions.
 
-A logistic regression on words is fitted to a bounded sample of labelled texts.
+A logistic regression is fitted to a bounded sample of labelled texts.  It reads
+the words of a text, and the beginnings that several of its words share, so
+inflected and compound forms count that are each too rare to learn.
 Sentences that name a group are scored a second time with the name swapped for
 another of its kind, and the fit is penalised by how much that changes the score,
 so a group's name gains no weight from the company it keeps.
@@ -17,7 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.inputs import given_texts
-from civitas.llm.tokens import WORDS_LOWER, Words, text_slices
+from civitas.llm.tokens import WORDS_LOWER, RollingHash, Words, byte_values, text_slices
+
+#: Bytes that count as a word's beginning.
+BEGINNING = 6
+_KIND = np.uint64(3)
 
 #: Names of groups; the names in one list can stand for one another in a sentence.
 IDENTITY_TERMS = [
@@ -40,10 +46,56 @@ def swap_identities(text: str, terms: list[list[str]] = IDENTITY_TERMS) -> str:
     return re.sub(r"\b(" + "|".join(map(re.escape, other)) + r")\b", lambda m: other[m[0].lower()], text, flags=re.IGNORECASE)
 
 
-def _word_sets(column: pa.Array) -> list[bytes]:
+def _known(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``values`` are among the sorted ones, and their places there."""
+    if not len(sorted_values):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
+    hit = np.flatnonzero(sorted_values[place] == values)
+    return hit, place[hit]
+
+
+def _distinct(*keys: np.ndarray) -> list[np.ndarray]:
+    """The distinct combinations of the keys, in order."""
+    order = np.lexsort(keys[::-1])
+    ordered = [k[order] for k in keys]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in ordered], axis=0)
+    return [k[new] for k in ordered]
+
+
+def text_features(column: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each feature of each text: its words, and beginnings that one, two or four different words have.
+
+    The two lowest bits of a hash are 0 for a word, else 1, 2 or 3 by the number of
+    words.  With ``among``, features whose other bits are not in it are left out.
+    """
     words = Words(column, WORDS_LOWER)
-    hashes = words.hashes()
-    return [np.unique(hashes[a:b]).tobytes() for a, b in zip(words.rows[:-1], words.rows[1:], strict=True)]
+    row = np.repeat(np.arange(len(column)), np.diff(words.rows))
+    rolling = RollingHash(byte_values()[words.data])
+    whole = rolling.of(words.starts, words.ends) & ~_KIND
+    long = np.flatnonzero(words.ends - words.starts > BEGINNING)
+    begin = rolling.of(words.starts[long], words.starts[long] + BEGINNING) & ~_KIND
+    kept = np.arange(len(whole))
+    if among is not None:
+        some = np.unique(among & ~_KIND)
+        kept, (of, _) = _known(some, whole)[0], _known(some, begin)
+        long, begin = long[of], begin[of]
+    word_row, word = _distinct(row[kept], whole[kept])
+    begin_row, begin, _ = _distinct(row[long], begin, whole[long])
+    first = np.ones(len(begin), bool)
+    first[1:] = (begin_row[1:] != begin_row[:-1]) | (begin[1:] != begin[:-1])
+    nth = np.arange(len(begin)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+    shared = [np.flatnonzero(nth == n - 1) for n in (1, 2, 4)]
+    return (np.concatenate([word_row, *(begin_row[at] for at in shared)]),
+            np.concatenate([word, *(begin[at] | np.uint64(kind) for kind, at in enumerate(shared, 1))]))
+
+
+def _feature_sets(column: pa.Array) -> list[bytes]:
+    row, features = text_features(column)
+    order = np.argsort(row, kind="stable")
+    cuts = np.searchsorted(row[order], np.arange(len(column) + 1))
+    return [features[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,34 +103,29 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch):
             texts = part.column("text").fill_null("")
             swapped = [None if (other := swap_identities(t)) == t else other for t in texts.to_pylist()]
-            sets = [words if text is not None else None for text, words in zip(swapped, _word_sets(pa.array(swapped, pa.string())), strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(_word_sets(texts), pa.binary()), pa.array(sets, pa.binary())],
-                                             names=["toxic", "words", "swapped"])
+            sets = [found if text is not None else None for text, found in zip(swapped, _feature_sets(pa.array(swapped, pa.string())), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(_feature_sets(texts), pa.binary()), pa.array(sets, pa.binary())],
+                                             names=["toxic", "features", "swapped"])
 
 
 class ToxicityModel:
-    """Weights of the words that tell toxic texts from others; all other words count nothing."""
+    """Weights of the features that tell toxic texts from others; all other features count nothing."""
 
-    def __init__(self, words: np.ndarray, weights: np.ndarray, bias: float):
-        self.words, self.weights, self.bias = words, weights, bias
+    def __init__(self, features: np.ndarray, weights: np.ndarray, bias: float):
+        self.features, self.weights, self.bias = features, weights, bias
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        words = Words(column, WORDS_LOWER)
         logits = np.full(len(column), self.bias)
-        if len(self.words):
-            hashes = words.hashes()
-            place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            known = np.flatnonzero(self.words[place] == hashes)
-            row = np.searchsorted(words.rows, known, side="right") - 1
-            seen = np.unique(row * len(self.words) + place[known])  # a word counts once per text
-            np.add.at(logits, seen // len(self.words), self.weights[seen % len(self.words)])
+        row, features = text_features(column, self.features)
+        hit, place = _known(self.features, features)
+        np.add.at(logits, row[hit], self.weights[place])
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def fit(examples: pa.Table, most_words: int = 512, least_z: float = 5.0, ridge: float = 1.0, fairness: float = 100.0) -> ToxicityModel:
-    """Fits the words whose share among toxic texts differs most surely from their share among others.
+def fit(examples: pa.Table, most_features: int = 512, least_z: float = 5.0, ridge: float = 1.0, fairness: float = 100.0) -> ToxicityModel:
+    """Fits the features whose share among toxic texts differs most surely from their share among others.
 
-    ``examples`` has ``toxic`` and the distinct word hashes of each text, as it is
+    ``examples`` has ``toxic`` and the distinct features of each text, as it is
     and, if it names a group, with identities swapped.  ``fairness`` weighs the squared changes of score
     under the swap.
     """
@@ -91,27 +138,25 @@ def fit(examples: pa.Table, most_words: int = 512, least_z: float = 5.0, ridge:
         sets = [np.frombuffer(x or b"", np.uint64) for x in examples[name].to_pylist()]
         return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
 
-    rows, words = flat("words")
-    vocabulary, place = np.unique(words, return_inverse=True)
+    rows, features = flat("features")
+    vocabulary, place = np.unique(features, return_inverse=True)
     n, bad = np.bincount(place), np.bincount(place, toxic[rows])
     rate = toxic.mean()
     z = np.abs(bad - n * rate) / np.sqrt(n * rate * (1 - rate) * (1 - n / (len(toxic) + 1)) + 1)
-    chosen = vocabulary[np.argsort(-z)[:most_words]][np.sort(-z)[:most_words] <= -least_z]
-    swapped_rows, swapped_words = flat("swapped")
+    chosen = vocabulary[np.argsort(-z)[:most_features]][np.sort(-z)[:most_features] <= -least_z]
+    swapped_rows, swapped_features = flat("swapped")
     chosen = np.unique(chosen)
 
-    def matrix(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def matrix(rows: np.ndarray, features: np.ndarray) -> np.ndarray:
         x = np.zeros((len(toxic), len(chosen) + 1), np.float32)
         x[:, -1] = 1
-        if len(chosen):
-            at = np.minimum(np.searchsorted(chosen, words), len(chosen) - 1)
-            hit = chosen[at] == words
-            x[rows[hit], at[hit]] = 1
+        hit, place = _known(chosen, features)
+        x[rows[hit], place] = 1
         return x
 
-    x = matrix(rows, words)
+    x = matrix(rows, features)
     named = examples["swapped"].is_valid().to_numpy()
-    change = x[named] - matrix(swapped_rows, swapped_words)[named]
+    change = x[named] - matrix(swapped_rows, swapped_features)[named]
     penalty = np.diag([ridge] * len(chosen) + [1e-6]) + fairness * (change.T @ change)
     weights = np.zeros(x.shape[1])
     for _ in range(25):  # Newton's method
@@ -131,7 +176,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     """
     sample = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # most_rows pairs of numbers
-    return fit(texts.select("toxic", "text").mapInArrow(_examples, "toxic int, words binary, swapped binary").toArrow())
+    return fit(texts.select("toxic", "text").mapInArrow(_examples, "toxic int, features binary, swapped binary").toArrow())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from civitas.llm.decontaminate import contamination
 from civitas.llm.language import identify_languages, train_profiles, with_known_language
 from civitas.llm.licenses import find_licenses
 from civitas.llm.packing import Bins, pack, pack_documents
-from civitas.llm.toxicity import score_toxicity, swap_identities, train_toxicity
+from civitas.llm.toxicity import score_toxicity, swap_identities, text_features, train_toxicity
 from civitas.llm.urls import filter_urls
 
 from .rows import documents, odd_documents, prose
@@ -155,6 +157,15 @@ def test_toxicity_without_labels(spark):
     assert [r["score"] for r in score_toxicity(documents(spark, ["a b", None]), model).collect()] == [0.5, 0.5]
 
 
+def test_beginnings_count_by_the_words_that_share_them():
+    texts = ["unhappy unhappily, unhappiness unhappy", None, "Unhappened unhappy unhappily unhappiness happy"]
+    row, features = text_features(pa.array(texts))
+    kinds = [sorted((features[row == r] & np.uint64(3)).tolist()) for r in range(3)]
+    assert kinds == [[0, 0, 0, 1, 2], [], [0, 0, 0, 0, 0, 1, 2, 3]]
+    some = text_features(pa.array(texts), features[(row == 2) & (features & np.uint64(3) == 3)])
+    assert [len(some[1][some[0] == r]) for r in range(3)] == [2, 0, 3]
+
+
 def test_licence_statements(spark):
     rng = random.Random(25)
     said = {"Licensed under the Apache License, Version 2.0.": "apache", "Released under the MIT License.": "mit", "All rights reserved.": "proprietary",
