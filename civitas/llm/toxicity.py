@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from civitas.llm.inputs import given_texts
 from civitas.llm.tokens import WORDS_LOWER, RollingHash, Words, byte_values, text_slices
+from civitas.session import run_dir
+from civitas.sources.sinks import write_and_read
 
 #: Bytes that count as a word's beginning.
 BEGINNING = 6
@@ -91,11 +93,10 @@ def text_features(column: pa.Array, among: np.ndarray | None = None) -> tuple[np
             np.concatenate([word, *(begin[at] | np.uint64(kind) for kind, at in enumerate(shared, 1))]))
 
 
-def _feature_sets(column: pa.Array) -> list[bytes]:
+def _feature_lists(column: pa.Array) -> pa.ListArray:
     row, features = text_features(column)
-    order = np.argsort(row, kind="stable")
-    cuts = np.searchsorted(row[order], np.arange(len(column) + 1))
-    return [features[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    cuts = np.searchsorted(np.sort(row), np.arange(len(column) + 1))
+    return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(features[np.argsort(row, kind="stable")].view(np.int64)))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +104,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch):
             texts = part.column("text").fill_null("")
             swapped = [None if (other := swap_identities(t)) == t else other for t in texts.to_pylist()]
-            sets = [found if text is not None else None for text, found in zip(swapped, _feature_sets(pa.array(swapped, pa.string())), strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(_feature_sets(texts), pa.binary()), pa.array(sets, pa.binary())],
-                                             names=["toxic", "features", "swapped"])
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), _feature_lists(texts), _feature_lists(pa.array(swapped, pa.string())), pa.array([t is not None for t in swapped])],
+                                             names=["toxic", "features", "swapped", "named"])
 
 
 class ToxicityModel:
@@ -122,41 +122,42 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def fit(examples: pa.Table, most_features: int = 512, least_z: float = 5.0, ridge: float = 1.0, fairness: float = 100.0) -> ToxicityModel:
-    """Fits the features whose share among toxic texts differs most surely from their share among others.
+def telling_features(examples: DataFrame, most: int = 512, least_z: float = 5.0) -> np.ndarray:
+    """The features whose share among toxic texts differs most surely from their share among others, in order."""
+    total, bad = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if bad in (0, total):
+        return np.zeros(0, np.uint64)
+    rate = bad / total
+    n = F.col("n")
+    z = F.abs(F.col("bad") - n * rate) / F.sqrt(n * rate * (1 - rate) * (1 - n / (total + 1)) + 1)
+    counts = examples.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+    chosen = counts.select("feature", z.alias("z")).where(F.col("z") >= least_z).orderBy(F.desc("z"), "feature").limit(most).collect()
+    return np.sort(np.array([r["feature"] for r in chosen], np.int64).view(np.uint64))
 
-    ``examples`` has ``toxic`` and the distinct features of each text, as it is
-    and, if it names a group, with identities swapped.  ``fairness`` weighs the squared changes of score
-    under the swap.
+
+def fit(examples: pa.Table, chosen: np.ndarray, ridge: float = 1.0, fairness: float = 100.0) -> ToxicityModel:
+    """Fits weights for the ``chosen`` features, which are sorted.
+
+    ``examples`` has ``toxic``, those of the features that each text has and, if it
+    is ``named`` as naming a group, those it has with identities ``swapped``.
+    ``fairness`` weighs the squared changes of score under the swap.
     """
     toxic = examples["toxic"].to_numpy().astype(float)
     if not len(toxic) or toxic.min() == toxic.max():
         rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
 
-    def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
-        sets = [np.frombuffer(x or b"", np.uint64) for x in examples[name].to_pylist()]
-        return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
-
-    rows, features = flat("features")
-    vocabulary, place = np.unique(features, return_inverse=True)
-    n, bad = np.bincount(place), np.bincount(place, toxic[rows])
-    rate = toxic.mean()
-    z = np.abs(bad - n * rate) / np.sqrt(n * rate * (1 - rate) * (1 - n / (len(toxic) + 1)) + 1)
-    chosen = vocabulary[np.argsort(-z)[:most_features]][np.sort(-z)[:most_features] <= -least_z]
-    swapped_rows, swapped_features = flat("swapped")
-    chosen = np.unique(chosen)
-
-    def matrix(rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+    def matrix(name: str) -> np.ndarray:
         x = np.zeros((len(toxic), len(chosen) + 1), np.float32)
         x[:, -1] = 1
-        hit, place = _known(chosen, features)
-        x[rows[hit], place] = 1
+        lists = examples[name].combine_chunks()
+        hit, place = _known(chosen, lists.flatten().to_numpy().view(np.uint64))
+        x[np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())[hit], place] = 1
         return x
 
-    x = matrix(rows, features)
-    named = examples["swapped"].is_valid().to_numpy()
-    change = x[named] - matrix(swapped_rows, swapped_features)[named]
+    x = matrix("features")
+    named = np.flatnonzero(examples["named"].to_numpy())
+    change = x[named] - matrix("swapped")[named]
     penalty = np.diag([ridge] * len(chosen) + [1e-6]) + fairness * (change.T @ change)
     weights = np.zeros(x.shape[1])
     for _ in range(25):  # Newton's method
@@ -172,11 +173,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     """Fits a model to at most ``most_rows`` labelled texts, taken at random by the hash of their id.
 
     ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, toxic``; rows without a
-    label are left out, and null texts are empty.
+    label are left out, and null texts are empty.  Only the features that the model
+    uses leave the tasks.
     """
     sample = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # most_rows pairs of numbers
-    return fit(texts.select("toxic", "text").mapInArrow(_examples, "toxic int, features binary, swapped binary").toArrow())
+    examples = write_and_read(texts.select("toxic", "text").mapInArrow(_examples, "toxic int, features array<long>, swapped array<long>, named boolean"),
+                              run_dir(docs.sparkSession, "toxicity"))
+    chosen = telling_features(examples)
+    used = F.array(*map(F.lit, chosen.view(np.int64).tolist())).cast("array<long>")
+    return fit(examples.select("toxic", "named", *(F.array_intersect(c, used).alias(c) for c in ("features", "swapped"))).toArrow(), chosen)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
