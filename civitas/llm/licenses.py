@@ -1,7 +1,8 @@
 """Finding licence statements and naming the licence's family.
 
-A text is read paragraph by paragraph.  A logistic regression on words and word
-pairs gives the family of each paragraph that has a word of licensing in it; it is
+A text is read paragraph by paragraph.  A paragraph is a line, with the lines after
+it over which a statement is wrapped.  A logistic regression on words and word pairs
+gives the family of each paragraph that has a word of licensing or a licence's name in it; it is
 trained on statements made from each family's names, on sentences that only talk
 about licences, and on ordinary paragraphs of the corpus.  A family counts only if
 its probability is above what 99 % of the paragraphs without a licence reach, and
@@ -10,6 +11,8 @@ if the paragraph shares enough word pairs with one of the family's templates.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -45,8 +48,29 @@ UNRELATED = ["You need a driving licence to rent a car.", "The licence fee rises
              "The city will license new taxis in spring.", "Copyright law is taught in the third year.", "The agency may revoke a permit or license.",
              "They were licensed to sell food at the market.", "Which license should I choose for my project?", "Permission to land was denied.",
              "The museum released a list of works.", "The software update was released on Monday.", "Version 2.0 of the report is available."]
+#: Words of licensing that need no licence's name.
+LICENSING = r"licen[sc]e|copyright|all\W+rights\W+reserved|permission|redistribution|public\W+domain"
+
+
+def _plain_words(text: str) -> list[str]:
+    """What ``_words`` makes of the texts above."""
+    return [w for w in re.split(r"[^a-z0-9.]+|\.(?![0-9])", text.lower()) if w]
+
+
+def _markers() -> str:
+    """A pattern for words of licensing and for the names of all families, in any version and with any hyphens.
+
+    The first two words tell a name.  After "under" the first one does; alone it can be a common word, as "mit" is in German.
+    """
+    names = [_plain_words(re.sub("^terms of the ", "", name)) for names in FAMILIES.values() for name in names]
+    starts = {r"\W+".join(r"v?[0-9]" if w[0].isdigit() else w for w in name[:2]) for name in names}
+    firsts = "|".join(sorted({name[0] for name in names}))
+    # Looking for a first word is much cheaper than for a word boundary at every letter
+    return rf"{LICENSING}|(?=under|{firsts})\b(?:{'|'.join(sorted(starts))}|under\W+(?:(?:the|a|terms|of)\W+)*(?:{firsts}))"
+
+
 #: A paragraph without any of these is no licence statement.
-MARKERS = r"licen[sc]e|licensed|copyright|all rights reserved|permission|redistribution|creative commons|\bcc0\b|\bcc by|public domain"
+MARKERS = _markers()
 
 
 def _words(text: Column) -> Column:
@@ -59,16 +83,39 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
+def _paragraphs(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` (from 0) and ``paragraph``: each line, joined with the next ones while a statement goes on.
+
+    It goes on where the last word of a line and the first of the next are neighbours in a template.
+    """
+    pairs = sorted({f"{a} {b}" for _, text in _statements() for words in [_plain_words(text)] for a, b in zip(words, words[1:])})
+    first = lambda line: F.get(_words(F.substring(line, 1, 80)), F.lit(0))
+    last = lambda line: F.element_at(F.concat(F.array(F.lit("")), _words(F.substring(line, -80, 80))), -1)
+    lines = texts.where(F.col("text").isNotNull()).select("doc_id", F.split("text", "\n").alias("lines"))
+    # Lambdas refer to no computed array but "lines": Spark could compute it anew for every element
+    breaks = F.zip_with(F.transform("lines", last), F.slice(F.transform("lines", first), 2, F.size("lines")),
+                        lambda a, b: ~F.coalesce(F.concat_ws(" ", a, b).isin(pairs), F.lit(False)))
+    ends = F.filter(F.transform(breaks, lambda new, i: F.when(new, i + 1)), lambda i: i.isNotNull())  # the last line always ends a paragraph
+    starts = lines.select("doc_id", "lines", ends.alias("ends"))
+    joined = F.zip_with(F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)), F.col("ends"), lambda i, end: F.struct(
+        i.alias("line"), F.array_join(F.slice("lines", i + 1, end - i), "\n").alias("paragraph")))
+    return starts.select("doc_id", F.explode(joined).alias("found")).select("doc_id", "found.line", "found.paragraph")
+
+
 def _with_terms(paragraphs: DataFrame) -> DataFrame:
     """Adds ``pairs`` and ``terms``, the distinct words and word pairs of ``paragraph``."""
     return (paragraphs.withColumn("words", _words(F.col("paragraph"))).withColumn("pairs", _pairs(F.col("words")))
             .withColumn("terms", F.concat(F.array_distinct("words"), "pairs")).drop("words"))
 
 
+def _statements() -> list[tuple[str, str]]:
+    named = [(family, s.format(name)) for family, names in FAMILIES.items() for name in names for s in STATEMENTS]
+    return named + [(family, text) for family, texts in NOTICES.items() for text in texts]
+
+
 def templates(spark: SparkSession) -> DataFrame:
     """Every statement that names a licence and every notice, with its family."""
-    named = [(family, s.format(name)) for family, names in FAMILIES.items() for name in names for s in STATEMENTS]
-    return spark.createDataFrame(named + [(family, text) for family, texts in NOTICES.items() for text in texts], "family string, paragraph string")
+    return spark.createDataFrame(_statements(), "family string, paragraph string")
 
 
 class LicenseModel:
@@ -112,7 +159,7 @@ def train_licenses(spark: SparkSession, ordinary: DataFrame) -> LicenseModel:
 def find_licenses(docs: DataFrame, least_overlap: float = 0.6, most_ordinary: int = 2000) -> DataFrame:
     """Every paragraph of ``docs`` (``doc_id, text``) that speaks of licensing, with the licence's family.
 
-    ``paragraph`` is its line number from 0.  ``family`` is "unknown" where the
+    ``paragraph`` is the number of its first line, from 0.  ``family`` is "unknown" where the
     classifier isn't sure or no template confirms it: ``overlap`` is the share of
     the closest template's word pairs that the paragraph has.  Null and empty texts
     have no paragraphs.  The model's ordinary paragraphs are ``most_ordinary`` of
@@ -122,12 +169,12 @@ def find_licenses(docs: DataFrame, least_overlap: float = 0.6, most_ordinary: in
     texts = docs.select("doc_id", "text")
     chosen = texts.where(F.col("text").isNotNull()).select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(most_ordinary // 2)
     some = texts.join(F.broadcast(chosen), "doc_id")  # at most most_ordinary ids
-    ordinary = (some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
+    ordinary = (_paragraphs(some)
                 .where((F.trim("paragraph") != "") & ~F.lower("paragraph").rlike(MARKERS))
                 .orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line", "paragraph").limit(most_ordinary))
     model = train_licenses(spark, ordinary)
-    paragraphs = (texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-                  .where(F.lower("paragraph").rlike(MARKERS)))
+    marked = texts.where(F.lower("text").rlike(MARKERS))  # a paragraph's marker is also one of its text, so most texts needn't be split
+    paragraphs = _paragraphs(marked).where(F.lower("paragraph").rlike(MARKERS))
     judged = model.predict(_with_terms(paragraphs))
     known = _with_terms(templates(spark)).groupBy("family").agg(F.collect_set("pairs").alias("templates"))
     overlap = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.greatest(F.size(t), F.lit(1))))
