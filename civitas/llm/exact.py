@@ -9,7 +9,8 @@ entries in hash order, chains texts whose hashes collide, and tells them apart
 by comparing bytes.
 
 A null text counts as empty; all empty texts are copies of one another.  A row
-that repeats another row's doc_id counts as a further copy.
+that repeats another row's doc_id counts as a further copy, and only one of them
+can stay.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.inputs import given_texts
@@ -108,11 +109,16 @@ def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(out, _MEMBER, strict=True)], schema=_MEMBER)
 
 
+def text_digest(text: Column) -> Column:
+    """The ``text_sha256`` of a text."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+", ""), 256)
+
+
 def exact_duplicates(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     """One row per row of ``docs`` (``doc_id long, text string``, other columns are ignored).
 
     ``keep_id`` names the copy with the most characters, then the smallest id;
-    ``group_size`` counts the copies, ``kept`` marks the one that stays, and
+    ``group_size`` counts the copies, ``kept`` marks the one row that stays, and
     ``text_sha256`` digests the text without white space.  Fewer ``hash_bits``
     only make more collisions, which the chains resolve.
     """
@@ -127,11 +133,12 @@ def exact_duplicates(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     owned = (index.withColumn("prefix", prefix).join(F.broadcast(directory), "prefix")
              .repartition(tasks, "bucket").sortWithinPartitions("key").select(*_ENTRY.names)
              .mapInArrow(_owned, "doc_id long, length long, key long, chain int, text_sha256 string"))
-    members = write_and_read(owned, run_dir(spark, "exact-members"))
-    best = (members.groupBy("key", "chain").agg(F.max(F.struct("length", (-F.col("doc_id")).alias("order"))).alias("best"), F.count("*").alias("group_size"))
-            .select("key", "chain", (-F.col("best.order")).alias("keep_id"), "group_size"))
+    # Once written, the numbers are fixed; they tell rows with the same doc_id apart
+    members = write_and_read(owned.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "exact-members"))
+    best = (members.groupBy("key", "chain").agg(F.max(F.struct("length", (-F.col("doc_id")).alias("order"), "row")).alias("best"), F.count("*").alias("group_size"))
+            .select("key", "chain", (-F.col("best.order")).alias("keep_id"), F.col("best.row").alias("keep_row"), "group_size"))
     best = write_and_read(best, run_dir(spark, "exact-groups"))  # on its own, the join can split a group with very many copies
-    return members.join(best, ["key", "chain"]).select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    return members.join(best, ["key", "chain"]).select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
 
 
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

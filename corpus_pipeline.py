@@ -3,15 +3,17 @@
 Each stage is a function of ``(spark, docs, source_dir)``.  Its result is written
 as Parquet and read again as the documents of the next one, so a lost executor
 never reaches back beyond the stage that runs.  All stages but the last return the
-columns of the documents they got.
+columns of the documents they got.  Rows that share a doc_id but not the text are
+parts of one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from civitas.llm.decontaminate import contamination
-from civitas.llm.exact import exact_duplicates
+from civitas.llm.exact import exact_duplicates, text_digest
 from civitas.llm.language import with_known_language
 from civitas.llm.packing import pack_documents
 from civitas.llm.simhash import near_duplicates
@@ -23,6 +25,13 @@ def _having(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
+def _having_once(docs: DataFrame, kept: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` are in ``kept``; of rows that repeat a doc_id and its text, the longest."""
+    marked = docs.withColumn("text_sha256", text_digest(F.col("text"))).join(kept.select(*keys), [*keys], "left_semi")
+    copies = Window.partitionBy("doc_id", "text_sha256").orderBy(F.length("text").desc_nulls_last())
+    return marked.withColumn("copy number", F.row_number().over(copies)).where("`copy number` = 1").select(*docs.columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Sets ``lang`` to the language found; documents without a recognisable language go."""
     return with_known_language(docs)
@@ -30,12 +39,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the longest of the documents whose texts are equal but for white space."""
-    return _having(docs, exact_duplicates(docs).where("kept"))
+    return _having_once(docs, exact_duplicates(docs).where("kept"), "doc_id", "text_sha256")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the first document of each group whose SimHash fingerprints are linked."""
-    return _having(docs, near_duplicates(docs).where("doc_id = component_id"))
+    return _having_once(docs, near_duplicates(docs).where("doc_id = component_id"), "doc_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
