@@ -77,6 +77,20 @@ def train_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return names, np.log(table / table.sum(0))
 
 
+def least_fits(profiles: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
+    """The log-likelihood below which a text of so many trigrams isn't in a language, by text and language.
+
+    Per trigram, labelled texts have a typical value, and trigrams that none of them
+    has have the lowest one.  The limit for long texts is halfway; it falls towards
+    the lowest value for short ones, whose few trigrams can all be rare.
+    """
+    lowest = profiles.min(0)
+    seen = np.exp(profiles) - np.exp(lowest) + 1e-12  # shares without what unseen trigrams are given
+    typical = (seen * profiles).sum(0) / seen.sum(0)
+    n = n_grams[:, None]
+    return n * lowest + (n - np.sqrt(n)) / 2 * (typical - lowest) - 1e-6 * (n + 1)  # less what rounding may take
+
+
 def _scored(names: list[str], profiles: np.ndarray, weight: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,11 +101,13 @@ def _scored(names: list[str], profiles: np.ndarray, weight: float):
                     sums = np.concatenate(([0.0], np.cumsum(profiles[:, i][grams])))
                     fits[:, i] = sums[rows[1:]] - sums[rows[:-1]]
                 n = np.diff(rows)
+                known = fits >= least_fits(profiles, n) if names else fits > 0
                 fits = weight * (fits - fits.max(1, keepdims=True)) if names else fits
+                ends = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * len(names))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in part.schema.names if c != "text"), pa.array(n),
-                     pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * len(names)), pa.array(fits.ravel()))],
-                    names=[*(c for c in part.schema.names if c != "text"), "n_grams", "fits"])
+                     pa.ListArray.from_arrays(ends, pa.array(fits.ravel())), pa.ListArray.from_arrays(ends, pa.array(known.ravel()))],
+                    names=[*(c for c in part.schema.names if c != "text"), "n_grams", "fits", "known"])
     return run
 
 
@@ -112,12 +128,14 @@ def identify_languages(texts: DataFrame, names: list[str], profiles: np.ndarray,
     ``trust`` is how often a declaration is right, ``strength`` the number of texts
     that the wider level counts for in a host's prior, and ``gram_weight`` discounts
     trigrams, which depend on one another.  A text is rejected if it has fewer than
-    ``least_grams`` trigrams or if no language is known.  Nulls give no evidence.
+    ``least_grams`` trigrams, if they don't look like the language found (random
+    letters, encoded data, a language without labels) or if no language is known.
+    Nulls give no evidence.
     """
     spark = texts.sparkSession
     kept = [c for c in texts.columns if c not in ("text", "declared", "addressed", "host")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    fitted = write_and_read(texts.mapInArrow(_scored(names, profiles, gram_weight), f"{schema}, n_grams long, fits array<double>"), run_dir(spark, "language"))
+    fitted = write_and_read(texts.mapInArrow(_scored(names, profiles, gram_weight), f"{schema}, n_grams long, fits array<double>, known array<boolean>"), run_dir(spark, "language"))
     if not names:
         return fitted.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     # Each text counts for the language its own words fit best
@@ -141,8 +159,9 @@ def identify_languages(texts: DataFrame, names: list[str], profiles: np.ndarray,
     scores = F.array(*(F.col("fits")[i] + F.log(prior[i]) + says("declared", n) + says("addressed", n) for i, n in enumerate(names)))
     judged = fitted.join(hosts, "host", "left").withColumn("scores", scores).withColumn("top", F.array_max("scores"))
     total = F.aggregate("scores", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
-    language = F.array(*map(F.lit, names))[(F.array_position("scores", F.col("top")) - 1).cast("int")]
-    accepted = F.col("n_grams") >= least_grams
+    place = (F.array_position("scores", F.col("top")) - 1).cast("int")
+    language = F.array(*map(F.lit, names))[place]
+    accepted = (F.col("n_grams") >= least_grams) & F.col("known")[place]
     return judged.select(*kept, F.when(accepted, language).alias("language"), (1 / total).alias("probability"), accepted.alias("accepted"))
 
 
