@@ -21,6 +21,7 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 def byte_classes(separators: bytes, lower: bool = False) -> np.ndarray:
     """A table from byte to byte: 0 for separators, A-Z lower-cased on request."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = separators[0]  # NUL can be part of a word, and no other byte of a word has a separator's code
     if lower:
         table[65:91] += 32
     table[list(separators)] = 0
