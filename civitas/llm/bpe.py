@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,29 +30,30 @@ from civitas.llm.tokens import text_buffer, text_slices
 CHUNK_BITS = 8
 
 
-class Recent(dict):
+class Recent:
     """What was asked for lately, in two generations; ``turn`` forgets the older one once there are ``limit`` bytes of new keys."""
 
     def __init__(self, limit: int):
-        super().__init__()
-        self.limit, self.size, self.older = limit, 0, {}
+        self.limit, self.size = limit, 0
+        self.known: dict = {}
+        self.older: dict = {}
 
     def turn(self) -> None:
         if self.size > self.limit:
-            self.older, self.size = dict(self), 0
-            self.clear()
+            self.older, self.known, self.size = self.known, {}, 0
 
     def learn(self, entries: dict) -> None:
-        self.update(entries)
+        self.known.update(entries)
         self.size += sum(map(len, entries))
 
     def unknown(self, keys: set) -> set:
-        """The keys without an entry; those of the older generation are renewed."""
-        missing = keys - self.keys()
-        again = missing & self.older.keys()
-        if again:
-            self.learn({k: self.older[k] for k in again})
-        return missing - again
+        """The keys without an entry in ``known``, where those of the older generation are renewed first."""
+        missing = keys.difference(self.known)  # looks up each key, as long as the argument is a plain dictionary
+        if not missing:
+            return missing
+        again = {k: self.older[k] for k in missing if k in self.older}
+        self.learn(again)
+        return missing.difference(again)
 
 
 def cut_points(data: np.ndarray) -> np.ndarray:
@@ -69,7 +71,7 @@ def cut_points(data: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes texts from their chunks; ids are held as bytes of 32-bit integers."""
 
-    def __init__(self, tokenizer, word_bytes: int = 1 << 21, chunk_bytes: int = 1 << 24):
+    def __init__(self, tokenizer, word_bytes: int = 1 << 22, chunk_bytes: int = 1 << 24):
         self._encode = tokenizer.encode_batch_fast
         self._words, self._chunks = Recent(word_bytes), Recent(chunk_bytes)
         one, other, both = self._ids(["a", "b", "a \n b "])
@@ -84,7 +86,13 @@ class ChunkEncoder:
         missing = list(self._words.unknown(set(words)))
         if missing:
             self._words.learn(dict(zip(missing, self._ids([w.decode() for w in missing]), strict=True)))
-        return b"".join(map(self._words.__getitem__, words))
+        return b"".join(map(self._words.known.__getitem__, words))
+
+    def meet(self, chunks: set[bytes]) -> None:
+        """Encodes the words of new chunks in one go."""
+        self._words.turn()
+        self._chunks.turn()
+        self.words([w for chunk in self._chunks.unknown(chunks) for w in chunk.split()[1:-1]])
 
     def _parts(self, chunk: bytes) -> tuple[bytes, bytes | None, bytes]:
         """What stands before the first white space, the ids of the words between, and what follows the last; None without white space."""
@@ -93,12 +101,10 @@ class ChunkEncoder:
             head = b"" if chunk[:1].isspace() or not words else words.pop(0)
             tail = b"" if chunk[-1:].isspace() or not words else words.pop()
             self._chunks.learn({chunk: (head, None if len(head) == len(chunk) else self.words(words), tail)})
-        return self._chunks[chunk]
+        return self._chunks.known[chunk]
 
     def text(self, chunks: list[bytes]) -> bytes:
         """The ids of the text that ``chunks`` make up."""
-        self._words.turn()
-        self._chunks.turn()
         out, across = [], []
         for chunk in chunks:
             head, inner, tail = self._parts(chunk)
@@ -132,25 +138,43 @@ def _encoded(definition):
         for batch in batches:
             for part in text_slices(batch):
                 data, rows = text_buffer(part.column("text"))
-                raw, cuts, out = data.tobytes(), cut_points(data), []
+                raw, cuts = data.tobytes(), cut_points(data)
                 first, last = np.searchsorted(cuts, rows[:-1] + 8), np.searchsorted(cuts, rows[1:])  # no cut depends on the text before
+                texts = []
                 for start, end, a, b in zip(*(x.tolist() for x in (rows[:-1], rows[1:], first, last)), strict=True):
                     edges = [start, *cuts[a:b].tolist(), end]
-                    out.append(encoder.text([raw[i:j] for i, j in zip(edges, edges[1:])]))
+                    texts.append([raw[i:j] for i, j in zip(edges, edges[1:])])
+                encoder.meet({chunk for chunks in texts for chunk in chunks})
+                out = [encoder.text(chunks) for chunks in texts]
                 ends = np.cumsum([0, *map(len, out)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
     return run
 
 
+@lru_cache(maxsize=2)
+def _token_texts(definition: str) -> pa.Array | None:
+    """The text of every id, if the tokenizer has no decoder of its own; it then only puts spaces between them."""
+    tokenizer = _tokenizer(definition)
+    if tokenizer.decoder is not None:
+        return None
+    tokens = {number: token for token, number in tokenizer.get_vocab(with_added_tokens=True).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
+
+
 def _decoded(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _tokenizer(definition.value).decode_batch
+        tokenizer, tokens = _tokenizer(definition.value), _token_texts(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = decode(part.column("ids").to_pylist(), skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+                ids = part.column("ids")
+                if tokens is None:
+                    texts = pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+                else:
+                    offsets = pa.array(np.cumsum([0, *pc.list_value_length(ids).to_pylist()]), pa.int32())
+                    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, texts], names=["doc_id", "ids", "text"])
     return run
 
 

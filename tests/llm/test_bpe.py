@@ -82,6 +82,13 @@ def test_a_tokenizer_that_keeps_white_space_is_refused():
         ChunkEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
+def test_a_tokenizer_with_a_decoder_decodes_through_it(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "Größe  and\n日本語 <|endoftext|>"
+    encoded = spark.createDataFrame([(1, Tokenizer.from_file(file).encode(text).ids), (2, [])], "doc_id long, ids array<int>")
+    assert [r["text"] for r in decode_ids(encoded, file).orderBy("doc_id").collect()] == [text, ""]
+
+
 def test_digests_of_odd_documents(spark, library, tmp_path):
     odd = odd_documents(spark)
     odd.write.parquet(f"{tmp_path}/documents.parquet")
