@@ -21,12 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.inputs import given_texts
+from civitas.llm.inputs import given_texts, text_key
 from civitas.llm.tokens import WORDS_LOWER, Words, text_slices
 from civitas.session import run_dir
 from civitas.sources.sinks import write_and_read
 
-_SEGMENT = "segment long, doc_ids binary, ends binary, terms binary, term_ends binary, positions binary"
+_SEGMENT = "segment long, doc_ids binary, text_keys binary, ends binary, terms binary, term_ends binary, positions binary"
 _CANDIDATES = 1 << 19
 
 
@@ -39,15 +39,15 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.argsort(terms, kind="stable")
             terms = terms[order]
             last = np.flatnonzero(np.append(terms[1:] != terms[:-1], True)) if len(terms) else np.zeros(0, np.int64)
-            columns = [part.column("doc_id").to_numpy(), words.rows[1:], terms[last], last + 1, order.astype(np.uint32)]
+            columns = [part.column("doc_id").to_numpy(), part.column("text_key").to_numpy(), words.rows[1:], terms[last], last + 1, order.astype(np.uint32)]
             yield pa.RecordBatch.from_pydict({"segment": [number]} | {
-                name: [np.ascontiguousarray(c).tobytes()] for name, c in zip(("doc_ids", "ends", "terms", "term_ends", "positions"), columns, strict=True)})
+                name: [np.ascontiguousarray(c).tobytes()] for name, c in zip(("doc_ids", "text_keys", "ends", "terms", "term_ends", "positions"), columns, strict=True)})
             number += 1
 
 
 def build_index(docs: DataFrame) -> DataFrame:
     """Writes the index of ``docs`` (``doc_id long, text string``) to the shared folder and returns it, a row per segment."""
-    found = given_texts(docs).mapInArrow(_segments, _SEGMENT)
+    found = given_texts(docs).withColumn("text_key", text_key(F.col("text"))).mapInArrow(_segments, _SEGMENT)
     return write_and_read(found, run_dir(docs.sparkSession, "positional-index"))
 
 
@@ -133,10 +133,10 @@ def _search(phrases: Phrases, slop: int):
                     names.append(of)
                 offsets = hit - begins[hit_doc] if len(hit) else hit
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(doc_ids), batch.column("segment")[row].as_py())), pa.array(np.arange(len(doc_ids))), pa.array(doc_ids), pa.array(ends - begins),
+                    pa.array(np.full(len(doc_ids), batch.column("segment")[row].as_py())), pa.array(np.arange(len(doc_ids))), pa.array(doc_ids), pa.array(read("text_keys", np.int64)), pa.array(ends - begins),
                     pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(offsets.astype(np.int64))),
                     pa.array(names[0], pa.list_(pa.string())), pa.array(names[1], pa.list_(pa.string()))],
-                    names=["segment", "row", "doc_id", "n_words", "hits", "items", "near_items"])
+                    names=["segment", "row", "doc_id", "text_key", "n_words", "hits", "items", "near_items"])
     return run
 
 
@@ -147,7 +147,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
     an item, or a whole shorter item.  ``hits`` has the positions of the words
     that an exact match covers, ``items`` the items matched so, and ``near_items``
     those whose words all stand within ``slop`` words of their place.  Null texts
-    have no words and match nothing.  ``block_bytes`` bounds the benchmark text
+    have no words and match nothing; ``text_key`` tells apart the texts of rows that
+    share a doc_id.  ``block_bytes`` bounds the benchmark text
     that is sent to the tasks at once.
     """
     index = build_index(docs)
@@ -157,12 +158,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()  # about block_bytes
         one = index.mapInArrow(_search(Phrases([(r[0], r[1]) for r in some], window), slop),
-                               "segment long, row long, doc_id long, n_words long, hits array<long>, items array<string>, near_items array<string>")
+                               "segment long, row long, doc_id long, text_key long, n_words long, hits array<long>, items array<string>, near_items array<string>")
         found = one if found is None else found.union(one)
     if blocks == 1:
         return found.drop("segment", "row")
     together = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items", "near_items")]
-    return found.groupBy("segment", "row", "doc_id", "n_words").agg(*together).drop("segment", "row")
+    return found.groupBy("segment", "row", "doc_id", "text_key", "n_words").agg(*together).drop("segment", "row")
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

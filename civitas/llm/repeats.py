@@ -6,8 +6,8 @@ anchor: the short token gram within it whose hash is smallest.  Equal windows ha
 equal anchors, and neighbouring windows mostly share one, so a document turns into
 a few runs of windows per hundred tokens.
 
-Runs meet by anchor.  Copies of a whole run are settled there: only the first of
-them goes on.  Where an anchor has several different runs, their texts are fetched
+Runs meet by anchor.  Copies of a whole run, told by a 128-bit digest of its text, are
+settled there: only the first of them goes on.  Where an anchor has several different runs, their texts are fetched
 and a matcher compares them in full; the matcher is what the operators differ in.
 """
 
@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from civitas.llm.tokens import SPACED, RollingHash, Words, byte_values, text_buf
 from civitas.session import run_dir
 from civitas.sources.sinks import write_and_read
 
+#: Bits for the place of a gram beside its hash, counted anew beyond.
 _PLACE_BITS = 26
 
 #: A matcher gets runs in corpus order: the number of each one's document and its text.  It
@@ -33,25 +35,25 @@ _PLACE_BITS = 26
 Matcher = Callable[[list[int], list[bytes]], list[np.ndarray]]
 
 
-def word_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray] | None]:
+    """A value for each word, each row's range of words, the text, and where each word starts and ends in it."""
     words = Words(column, SPACED)
-    return words.hashes(), words.rows
+    return words.hashes(), words.rows, words.data, (words.starts, words.ends)
 
 
-def byte_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def byte_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, None]:
     data, rows = text_buffer(column)
-    return byte_values()[data], rows
+    return byte_values()[data], rows, data, None
 
 
-def anchored_runs(tokens: np.ndarray, rows: np.ndarray, window: int, gram: int) -> dict[str, np.ndarray]:
-    """The runs of windows that share an anchor: ``row``, first token, end of the last window, ``anchor`` and ``content`` hashes."""
-    empty = {name: np.zeros(0, np.int64) for name in ("row", "first", "end", "anchor", "content")}
+def anchored_runs(tokens: np.ndarray, rows: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows that share an anchor: row, first token and end of the last window within all tokens, anchor."""
+    none = np.zeros(0, np.int64)
     if len(tokens) < window:
-        return empty
-    rolling = RollingHash(tokens)
-    grams = rolling.grams(gram)
+        return none, none, none, none
+    grams = RollingHash(tokens).grams(gram)
     low = np.uint64((1 << _PLACE_BITS) - 1)
-    least = grams & ~low | np.arange(len(grams), dtype=np.uint64)  # the minimum also tells its place
+    least = grams & ~low | np.arange(len(grams), dtype=np.uint64) & low  # the minimum also tells its place
     reach, span = window - gram + 1, 1
     while 2 * span <= reach:
         least = np.minimum(least[:-span], least[span:])
@@ -61,12 +63,21 @@ def anchored_runs(tokens: np.ndarray, rows: np.ndarray, window: int, gram: int)
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     first = np.flatnonzero(row[:len(least)] == row[window - 1:])  # windows within one row
     if not len(first):
-        return empty
-    place = (least[first] & low).astype(np.int64)
-    new = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (first[1:] != first[:-1] + 1))))
-    start, end = first[new], first[np.append(new[1:], len(first)) - 1] + window
-    return {"row": row[start], "first": start - rows[row[start]], "end": end - rows[row[start]],
-            "anchor": grams[place[new]].view(np.int64), "content": rolling.of(start, end).view(np.int64)}
+        return none, none, none, none
+    place = first + ((least[first] & low).astype(np.int64) - first) % (1 << _PLACE_BITS)
+    # Where places start anew within a window, the leftmost of equal grams isn't sure to win, so such windows stay single
+    anew = first >> _PLACE_BITS != (first + window) >> _PLACE_BITS
+    new = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (first[1:] != first[:-1] + 1) | anew[:-1])) | anew)
+    return row[first[new]], first[new], first[np.append(new[1:], len(first)) - 1] + window, grams[place[new]].view(np.int64)
+
+
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """128-bit digests of stretches of a text, as two columns."""
+    raw, digest = data.tobytes(), xxhash.xxh3_128_digest
+    return np.frombuffer(b"".join([digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]), np.int64).reshape(-1, 2).T
+
+
+_RUN = ["anchor", "content", "check", "doc_id", "first", "end", "copy"]
 
 
 def _filed(tokenize, window: int, gram: int, within_document: bool):
@@ -77,17 +88,18 @@ def _filed(tokenize, window: int, gram: int, within_document: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                runs = anchored_runs(*tokenize(part.column("text")), window, gram)
-                doc, first, anchor, content = part.column("doc_id").to_numpy()[runs["row"]], runs["first"], runs["anchor"], runs["content"]
-                order = np.lexsort((first, doc, content, anchor))
+                tokens, rows, data, spans = tokenize(part.column("text"))
+                row, first, end, anchor = anchored_runs(tokens, rows, window, gram)
+                content, check = _digests(data, *((spans[0][first], spans[1][end - 1]) if spans else (first, end)))
+                doc, first, end = part.column("doc_id").to_numpy()[row], first - rows[row], end - rows[row]
+                order = np.lexsort((first, doc, check, content, anchor))
                 new = np.ones(len(order), bool)
-                new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(content[order]) != 0)
+                new[1:] = np.any([np.diff(x[order]) != 0 for x in (anchor, content, check)], axis=0)
                 leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
                 copy = np.zeros(len(order), bool)
                 copy[order] = ~new if within_document else doc[order] != doc[leader]
                 anchor = np.where(copy, anchor + doc * 0x9E3779B1 + first, anchor)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(doc), pa.array(first.astype(np.int32)),
-                                                  pa.array(runs["end"].astype(np.int32)), pa.array(copy)], names=["anchor", "content", "doc_id", "first", "end", "copy"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, content, check, doc, first, end, copy))], names=_RUN)
     return run
 
 
@@ -97,21 +109,20 @@ def _settled(within_document: bool):
     The first copy of a run is open if its anchor has other contents as well.
     Between batches only the runs of one content and one document are kept.
     """
-    names = ["anchor", "content", "doc_id", "first", "end", "copy"]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead = held = np.zeros((6, 0), np.int64)  # first copy of the last content; first copies whose anchor had no other content so far
+        lead = held = np.zeros((len(_RUN), 0), np.int64)  # first copy of the last content; first copies whose anchor had no other content so far
         several = False  # whether the last anchor had
         for batch in batches:
-            rows = np.concatenate((lead, np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in names])), axis=1)
+            rows = np.concatenate((lead, np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in _RUN])), axis=1)
             if rows.shape[1] == lead.shape[1]:
                 continue
-            new_anchor = np.concatenate(([True], rows[0, 1:] != rows[0, :-1]))
-            new = new_anchor | np.concatenate(([True], rows[1, 1:] != rows[1, :-1]))
+            anchor, doc, copy = rows[0], rows[3], rows[6] != 0
+            new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+            new = new_anchor | np.concatenate(([True], (rows[1:3, 1:] != rows[1:3, :-1]).any(0)))
             leader = np.flatnonzero(new)[np.cumsum(new) - 1]
-            original = (new if within_document else rows[2] == rows[2, leader]) & (rows[5] == 0)
+            original = (new if within_document else doc == doc[leader]) & ~copy
             group = np.cumsum(new_anchor) - 1
-            varied = np.bincount(group, new & (rows[5] == 0)) > 1
+            varied = np.bincount(group, new & ~copy) > 1
             varied[0] |= several
             seen = np.arange(len(group)) < lead.shape[1]
             waiting = original & ~varied[group] & (group == group[-1]) & ~seen
@@ -119,7 +130,7 @@ def _settled(within_document: bool):
             cut, opened = rows[:, ~original & ~seen], np.concatenate((released, rows[:, original & varied[group] & ~seen]), axis=1)
             held = np.concatenate((held[:, :0] if varied[0] or group[-1] else held, rows[:, waiting]), axis=1)
             several, lead = bool(varied[-1]), rows[:, leader[-1]:leader[-1] + 1]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate((cut, opened), axis=1)[[0, 2, 3, 4]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate((cut, opened), axis=1)[[0, 3, 4, 5]]]
                                              + [pa.array(np.arange(cut.shape[1] + opened.shape[1]) >= cut.shape[1])],
                                              names=["anchor", "doc_id", "first", "end", "open"])
     return run
@@ -226,8 +237,8 @@ def cut_repeats(docs: DataFrame, matcher: Matcher, words: bool, window: int, gra
     spark = docs.sparkSession
     texts = given_texts(docs)
     runs = texts.mapInArrow(_filed(word_tokens if words else byte_tokens, window, gram, within_document),
-                            "anchor long, content long, doc_id long, first int, end int, copy boolean")
-    settled = write_and_read(runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "first")
+                            "anchor long, content long, check long, doc_id long, first long, end long, copy boolean")
+    settled = write_and_read(runs.repartition("anchor").sortWithinPartitions("anchor", "content", "check", "doc_id", "first")
                              .mapInArrow(_settled(within_document), "anchor long, doc_id long, first long, end long, open boolean"), run_dir(spark, "repeats"))
     open_runs = settled.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "end")).alias("runs"))
     fetched = texts.join(open_runs, "doc_id").mapInArrow(_fetched(words), "anchor long, doc_id long, first long, text binary")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.components import connected_components
-from civitas.llm.inputs import given_texts
+from civitas.llm.inputs import given_texts, text_key
 from civitas.llm.tokens import text_slices
 from civitas.session import run_dir
 from civitas.sources.sinks import write_and_read
@@ -56,7 +56,7 @@ def _fingerprints(shingle: int):
             for part in text_slices(batch):
                 texts = part.column("text").fill_null("").cast(pa.binary()).to_pylist()
                 prints = np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints)], names=["doc_id", "bits"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.array(prints)], names=["doc_id", "text_key", "bits"])
     return run
 
 
@@ -150,14 +150,16 @@ def shard_keys(bits: str, radius: int, blocks: int) -> list[str]:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id long, text string``): ``fingerprint`` and ``component_id``.
+    """One row per row of ``docs`` (``doc_id long, text string``): ``fingerprint``, ``component_id`` and ``text_key``.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked;
     ``component_id`` is the smallest doc_id that links lead to.  Texts without
     words, null ones included, have fingerprint zero and are linked like others.
+    ``text_key`` tells apart the texts of rows that share a doc_id.
     """
     spark = docs.sparkSession
-    prints = write_and_read(given_texts(docs).mapInArrow(_fingerprints(shingle), "doc_id long, bits long"), run_dir(spark, "simhash"))
+    prints = write_and_read(given_texts(docs).withColumn("text_key", text_key(F.col("text")))
+                            .mapInArrow(_fingerprints(shingle), "doc_id long, text_key long, bits long"), run_dir(spark, "simhash"))
     nodes = write_and_read(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), run_dir(spark, "simhash-nodes"))
     many, blocks = nodes.count(), radius + 1
     while many >> (64 * (blocks - radius) // blocks) > 256 and blocks < radius + 5:  # smaller shards once they would hold hundreds
@@ -167,9 +169,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
              .mapInArrow(_links(radius), "a long, b long"))
     found = connected_components(links)
     named = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "text_key")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its fingerprint and the group of near duplicates it belongs to."""
-    return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet")).drop("text_key")

@@ -79,7 +79,10 @@ def _mix(h: np.ndarray) -> np.ndarray:
 
 
 class RollingHash:
-    """64-bit hashes of any stretch of a sequence of 64-bit values."""
+    """64-bit hashes of any stretch of a sequence of 64-bit values.
+
+    Unequal stretches can share a hash, and some are built to; so it files stretches, but never settles that two are equal.
+    """
 
     def __init__(self, values: np.ndarray):
         size = 1 << max(16, int(len(values) + 1).bit_length())
@@ -102,6 +105,41 @@ def byte_values() -> np.ndarray:
     return _mix(_mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)))
 
 
+_PRIME = (1 << 31) - 1
+#: Two bases and their inverses modulo the prime.
+_POINTS = [(b, pow(b, -1, _PRIME)) for b in (1_290_466_187, 843_901_951)]
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime, up to one prime too many, for ``x`` below 2**62."""
+    x = (x & _PRIME) + (x >> 31)
+    return (x & _PRIME) + (x >> 31)
+
+
+@lru_cache(maxsize=8)
+def _prime_powers(base: int, n: int) -> np.ndarray:
+    out = np.ones(n, np.int64)
+    done = 1
+    while done < n:
+        out[done:2 * done] = out[:min(done, n - done)] * pow(base, done, _PRIME) % _PRIME
+        done *= 2
+    return out
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of bytes, as values of their polynomial at two points of a prime field.
+
+    Two unequal stretches of n bytes share one with a chance of (n / 2**31)**2 at most.
+    """
+    size = 1 << max(16, len(data).bit_length())
+    halves = []
+    for base, inverse in _POINTS:
+        sums = np.zeros(len(data) + 1, np.int64)
+        np.cumsum(_reduced((data.astype(np.int64) + 1) * _prime_powers(base, size)[:len(data)]), out=sums[1:])
+        halves.append((sums[ends] - sums[starts]) % _PRIME * _prime_powers(inverse, size)[starts] % _PRIME)
+    return _mix((halves[0] << 31 | halves[1]).view(np.uint64))
+
+
 class Words:
     """The words of a text column: where they lie, their hashes and each row's range of words."""
 
@@ -120,4 +158,4 @@ class Words:
         self.rows = np.searchsorted(self.starts, rows)
 
     def hashes(self) -> np.ndarray:
-        return RollingHash(byte_values()[self.data]).of(self.starts, self.ends)
+        return stretch_hashes(self.data, self.starts, self.ends)

@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from civitas.llm import repeats
 from civitas.llm.automata import SuffixAutomaton, remove_repeated_passages
 from civitas.llm.bwt import common_prefix_intervals, remove_repeated_bytes, sorted_suffixes
+from civitas.llm.tokens import byte_values
 
 from .rows import documents, odd_documents, prose
 
@@ -40,6 +42,39 @@ def texts():
     return [*texts, texts[5], texts[5], " ".join(near), "loop loop " * 100, "x loop loop " + "loop " * 90, "é" * 130, "aé" + "é" * 130]
 
 
+def thue_morse(n):
+    """Two made-up words of ``n`` letters that polynomial hashes modulo a power of two can't tell apart."""
+    bits = [bin(i).count("1") % 2 for i in range(n)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+def test_unequal_long_words_are_not_repeats(spark):
+    one, other = thue_morse(1024)
+    shared = prose(random.Random(1), 49)
+    found = remove_repeated_passages(documents(spark, [f"{shared} {one}", f"{shared} {other}", f"{shared} {one}"])).orderBy("doc_id").collect()
+    assert [r["n_removed"] for r in found] == [0, 0, 50]
+    far = remove_repeated_bytes(documents(spark, [one * 2, "x" + other * 2])).collect()
+    expected = repeated([(one * 2).encode(), ("x" + other * 2).encode()], 100, True)
+    assert [r["n_removed"] for r in sorted(far)] == [h.sum() for h in expected]
+
+
+@pytest.mark.parametrize("bits", [8, 26])
+def test_places_beyond_their_bits_find_the_same_anchors(monkeypatch, bits):
+    monkeypatch.setattr(repeats, "_PLACE_BITS", bits)
+    rng = np.random.default_rng(6)
+    text = rng.integers(0, 256, 3000)
+    text[2000:2200] = text[100:300]
+    text[2500:2900] = 7
+    tokens = byte_values()[text]
+    _, first, end, anchor = repeats.anchored_runs(tokens, np.array([0, len(text)]), 50, 10)
+    filed = {w: a for f, e, a in zip(first, end, anchor) for w in range(f, e - 49)}
+    assert len(filed) == 2951
+    assert all(filed[i] == filed[i + 1900] for i in range(100, 251))
+    for f, e in zip(first, end):  # no window stands twice in one run
+        windows = [text[w:w + 50].tobytes() for w in range(f, e - 49)]
+        assert len(set(windows)) == len(windows)
+
+
 def test_repeated_passages(spark, texts):
     found = {r["doc_id"]: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
     words = [(t or "").encode().split() for t in texts]

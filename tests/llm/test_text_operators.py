@@ -49,6 +49,14 @@ def test_contamination_matches_a_scan(spark, block_bytes):
     assert 10 < dirty < len(texts)
 
 
+def test_unequal_long_words_are_not_passages(spark):
+    bits = [bin(i).count("1") % 2 for i in range(1024)]  # made-up words that polynomial hashes modulo a power of two can't tell apart
+    one, other = ("".join(letters[b] for b in bits) for letters in ("ab", "ba"))
+    items = spark.createDataFrame([("i", one)], "item_id string, text string")
+    found = contamination(documents(spark, [other, one]), items).orderBy("doc_id").collect()
+    assert [list(r["hits"]) for r in found] == [[], [0]]
+
+
 def test_proximity_matches_allow_small_shifts(spark):
     items = spark.createDataFrame([("a", "one two three four five six")], "item_id string, text string")
     texts = ["one two three four five six", "one two and three four five six", "six five four three two one", "one two x x x x three four five six"]
