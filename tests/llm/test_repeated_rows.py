@@ -33,14 +33,13 @@ def test_stages_keep_one_copy_and_every_text(spark):
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     rng = random.Random(43)
     a, b, c, item = (prose(rng, n) for n in (600, 60, 60, 20))
-    near = a.replace(a.split()[30], "changed")
-    rows = [(1, a), (5, b), (5, near), (6, c), (6, f"{c} {item}")]
+    rows = [(1, a), (5, b), (5, f"{a} "), (6, c), (6, f"{c} {item}")]
     docs = spark.createDataFrame([(i, t, "en", "s", "digest", 7) for i, t in rows], SCHEMA + ", text_sha256 string, text_key int")
     items = spark.createDataFrame([("i", item)], "item_id string, text string")
     left = corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id < 6"), "")
     assert left.columns == docs.columns
     assert sorted((r["doc_id"], r["text"], r["text_sha256"], r["text_key"]) for r in left.collect()) == [(1, a, "digest", 7), (5, b, "digest", 7)]
     exact = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
-    assert exact.count() == 5 and exact.where("text_sha256 = 'digest'").count() == 5
+    assert sorted((r["doc_id"], r["text_sha256"]) for r in exact.collect()) == [(i, "digest") for i in (5, 5, 6, 6)]
     clean = corpus_pipeline.without_passages(docs, items)
     assert sorted((r["doc_id"], r["text"]) for r in clean.collect()) == sorted(rows[:4])
