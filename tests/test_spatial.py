@@ -7,9 +7,10 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from civitas.operators.spatial import tag_points
+from civitas.operators.spatial import _level_stats, candidate_cells, choose_grids, polygon_level, tag_points
 from civitas.plans.neighborhoods import stage_polygons
 
 
@@ -119,6 +120,36 @@ def test_matches_brute_force_on_random_points(spark, pts):
     assert all(got[p] == brute_force(POLYS, x, y) for p, x, y in points)
 
 
+def square(x, y, side):
+    return [[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]
+
+
+def test_parcels_districts_and_a_county_in_one_layer(spark):
+    """Sides from 0.0002 to 30 degrees: every polygon takes few cells, and the smallest ordinal wins across grids."""
+    polys = [(0, "Lake", square(5.0, 5.0, 1.0)), (1, "Point", [[0.5, 0.5]] * 4)]
+    polys += [(10 + i, f"parcel {i}", square(5.9 + i % 40 * 0.0002, 5.9995 + i // 40 * 0.0002, 0.0002)) for i in range(400)]
+    polys += [(1000 + i, f"district {i}", square(4.0 + i, 4.0, 0.9)) for i in range(3)] + [(2000, "County", square(-10.0, -10.0, 30.0))]
+    staged = stage_polygons(features(spark, polys))
+    grids = choose_grids(_level_stats(staged))
+    assert 1 < len(grids) <= 5
+    cells = [candidate_cells(staged.filter(polygon_level().between(g.first, g.last)), g.cell).selectExpr("sum(size(__cell_cands)) n").first()["n"] for g in grids]
+    assert all(n <= g.cells for n, g in zip(cells, grids)) and sum(cells) < 50 * len(polys)
+    points = [(i, 5.9 + i % 50 * 0.00019, 5.9993 + i // 50 * 0.0003) for i in range(600)] + [(900, 0.0, 0.0), (901, 4.5, 4.5), (902, 25.0, 0.0)]
+    got, n = tag(spark, points, polys)
+    assert n == len(points)
+    assert {p: got[p] for p, _, _ in points} == {p: brute_force(polys, x, y) for p, x, y in points}
+    assert len({name for name in got.values() if name}) > 100
+
+
+def test_one_huge_polygon_among_very_many_small_ones():
+    """The bound on cells grows with the number of polygons, not with the largest one's area."""
+    def level(number, n, side):
+        return Row(level=number, n=n, area=n * side**2, sides=2 * n * side, edge_area=4 * n * side**2, edge_sides=8 * n * side, edges=4 * n)
+    grids = choose_grids([level(-7, 500_000, 0.0002), level(-1, 1, 1.0)])
+    assert [(g.first, g.last) for g in grids] == [(-7, -7), (-1, -1)]
+    assert sum(g.cells for g in grids) < 50 * 500_000
+
+
 def test_no_polygons_gives_null_tags(spark):
     pts = spark.createDataFrame([(1, 1.0, 1.0)], "pid int, longitude double, latitude double")
     empty = stage_polygons(features(spark, [])).limit(0)
