@@ -16,7 +16,6 @@ from civitas.config import DEFAULT_CONFIG, CityConfig
 from civitas.functions.geometry import within_box
 from civitas.functions.numeric import percent, round_half_away
 from civitas.functions.text import first_match, utrim
-from civitas.operators.aggregate import top_k
 
 
 def whole_number(df: DataFrame, name: str) -> Column:
@@ -67,19 +66,6 @@ def parks_mart(parks: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> DataFra
         .alias("has_valid_point"))
 
 
-def parks_report(parks: DataFrame) -> DataFrame:
-    """Per size band and overall: park count and acreage, with the largest park overall."""
-    bands = parks.groupBy(F.col("size_class").alias("label")).agg(
-        F.count(F.lit(1)).alias("parks"), F.sum("acres").alias("acres")).select(
-        F.lit("size_class").alias("section"), "label", "parks", "acres")
-    largest = top_k(parks.filter(F.col("acres").isNotNull()), [], [F.desc("acres"), F.asc("name")], 1)
-    overall = parks.agg(F.count(F.lit(1)).alias("parks"), F.sum("acres").alias("acres")).select(
-        F.lit("total").alias("section"), F.lit(None).cast("string").alias("label"), "parks", "acres")
-    biggest = largest.select(F.lit("largest").alias("section"), F.col("name").alias("label"),
-                             F.lit(1).cast("long").alias("parks"), "acres")
-    return overall.unionByName(bands).unionByName(biggest)
-
-
 # ---- heritage trees ------------------------------------------------------------
 
 def stage_heritage_trees(raw: DataFrame) -> DataFrame:
@@ -98,21 +84,11 @@ def stage_heritage_trees(raw: DataFrame) -> DataFrame:
         F.col("latitude").try_cast("double").alias("latitude"))
 
 
-def heritage_by_species(trees: DataFrame) -> DataFrame:
-    return trees.groupBy("common_name").agg(F.count(F.lit(1)).alias("tree_count"),
-                                            round_half_away(F.avg("diameter_in"), 1).alias("avg_diameter_in"))
-
-
 def heritage_by_year(trees: DataFrame) -> DataFrame:
     return (trees.filter(F.col("year_designated") > 1900).groupBy(F.col("year_designated").alias("year"))
             .agg(F.count(F.lit(1)).alias("designated")))
 
 
-def heritage_map(trees: DataFrame) -> DataFrame:
-    return trees.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(
-        "tree_id", "common_name", "neighborhood", "diameter_in", "longitude", "latitude")
-
-
 def heritage_summary(trees: DataFrame) -> DataFrame:
     """Totals, species, first designation year (unbounded), largest diameter, native share of known flags."""
     return trees.agg(
@@ -127,71 +103,27 @@ def heritage_summary(trees: DataFrame) -> DataFrame:
 SIGNIFICANT_RANKS = ("I", "II", "designated")
 
 
-def stage_historic(raw: DataFrame, config: CityConfig = DEFAULT_CONFIG, first_year: int = 1800) -> DataFrame:
-    return raw.select(
-        whole_number(raw, "resource_id").alias("resource_id"), "orig_name",
-        label_or(F.col("style"), "Unspecified").alias("style"),
-        label_or(F.col("rank"), "unranked").alias("significance_rank"),
-        "resource_type", "neighborhood", "hood_name", "architect", "demolished",
-        extract_year(F.col("year_built"), first_year, config.as_of_local.year).alias("year_built"),
-        F.col("longitude").try_cast("double").alias("longitude"),
-        F.col("latitude").try_cast("double").alias("latitude"))
-
-
 def historic_by_decade(historic: DataFrame) -> DataFrame:
     return (historic.filter(F.col("year_built").isNotNull())
             .groupBy((F.floor(F.col("year_built") / 10) * 10).cast("int").alias("decade"))
             .agg(F.count(F.lit(1)).alias("resources")))
 
 
-def historic_by_rank(historic: DataFrame) -> DataFrame:
-    return historic.groupBy("significance_rank").agg(F.count(F.lit(1)).alias("resources"))
-
-
-def historic_by_style(historic: DataFrame) -> DataFrame:
-    return historic.groupBy("style").agg(F.count(F.lit(1)).alias("resources"))
-
-
 def historic_summary(historic: DataFrame) -> DataFrame:
     return historic.agg(
-        F.count(F.lit(1)).alias("total_resources"), F.count_distinct("style").alias("style_count"),
+        F.count(F.lit(1)).alias("resources"), F.count_distinct("style").alias("styles"),
         F.min("year_built").alias("oldest_year"),
-        F.count_if(F.col("significance_rank").isin(*SIGNIFICANT_RANKS)).cast("long").alias("significant_count"))
+        F.count_if(F.col("significance_rank").isin(*SIGNIFICANT_RANKS)).cast("long").alias("significant"))
 
 
 # ---- regulated housing ---------------------------------------------------------
 
-def stage_housing(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        whole_number(raw, "objectid").alias("project_id"), "project_name", "sponsor_name", "property_address",
-        whole_number(raw, "total_unit").alias("total_units"),
-        whole_number(raw, "regulated_units").alias("regulated_units"),
-        label_or(F.col("building_type"), "Unspecified").alias("building_type"),
-        "analysis_area", "ura", whole_number(raw, "year_complet").alias("year_completed"),
-        F.col("longitude").try_cast("double").alias("longitude"),
-        F.col("latitude").try_cast("double").alias("latitude"))
-
-
-def housing_by_type(housing: DataFrame) -> DataFrame:
-    return housing.groupBy("building_type").agg(F.count(F.lit(1)).alias("projects"),
-                                                F.sum("regulated_units").alias("regulated_units"))
-
 
 def housing_by_year(housing: DataFrame) -> DataFrame:
     return (housing.filter(F.col("year_completed") > 1900).groupBy(F.col("year_completed").alias("year"))
             .agg(F.count(F.lit(1)).alias("projects"), F.sum("regulated_units").alias("regulated_units")))
 
 
-def housing_map(housing: DataFrame) -> DataFrame:
-    return housing.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(
-        "project_name", "total_units", "regulated_units", "longitude", "latitude")
-
-
-def housing_summary(housing: DataFrame) -> DataFrame:
-    return housing.agg(F.count(F.lit(1)).alias("total_projects"), F.sum("total_units").alias("total_units"),
-                       F.sum("regulated_units").alias("regulated_units"))
-
-
 # ---- bike network ----------------------------------------------------------------
 
 def stage_bike_network(raw: DataFrame) -> DataFrame:
@@ -224,29 +156,6 @@ def bike_by_year(bike: DataFrame, config: CityConfig = DEFAULT_CONFIG, first_yea
     return yearly.withColumn("cumulative_miles", round_half_away(F.sum("miles_built").over(running), 1))
 
 
-def bike_report(bike: DataFrame, config: CityConfig = DEFAULT_CONFIG, recent_years: int = 10) -> DataFrame:
-    """Network miles and segments in service, the newest build year, and miles built recently."""
-    years = bike_by_year(bike, config)
-    since = config.as_of_local.year - recent_years
-    totals = bike_by_facility(bike).agg(F.sum("miles").alias("total_miles"), F.sum("segments").alias("segments"))
-    recent = years.agg(F.max("year_built").alias("newest_year"),
-                       F.sum(F.when(F.col("year_built") >= since, F.col("miles_built"))).alias("recent_miles"))
-    stacked = totals.select("total_miles", "segments", F.lit(None).cast("int").alias("newest_year"),
-                            F.lit(None).cast("double").alias("recent_miles")).unionByName(
-        recent.select(F.lit(None).cast("double").alias("total_miles"), F.lit(None).cast("long").alias("segments"),
-                      "newest_year", "recent_miles"))
-    return stacked.agg(*[F.max(c).alias(c) for c in ("total_miles", "segments", "newest_year", "recent_miles")])
-
-
 # ---- growth boundary -------------------------------------------------------------
 
 SQFT_PER_SQMI = 27878400.0
-
-
-def stage_growth_boundary(raw: DataFrame) -> DataFrame:
-    area = F.col("area_sqft").try_cast("double")
-    return raw.select(area.alias("area_sqft"), (area / F.lit(SQFT_PER_SQMI)).alias("area_sqmi"), "boundary_json")
-
-
-def growth_boundary_mart(boundary: DataFrame) -> DataFrame:
-    return boundary.select(round_half_away(F.col("area_sqmi"), 1).alias("area_sqmi"), "boundary_json")

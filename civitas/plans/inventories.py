@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.config import DEFAULT_CONFIG, CityConfig
-from civitas.functions.geometry import ring_bbox
+from civitas.functions.geometry import ring_bbox, within_box
 from civitas.functions.numeric import round_half_away
 from civitas.functions.text import utrim
 from civitas.operators.nearest import nearest_places
 from civitas.operators.regions import region_counts
 from civitas.operators.spatial import tag_points
 from civitas.plans import assets
-from civitas.plans.annual import SheetError
 from civitas.plans.neighborhoods import polygons
 from civitas.plans.permits import permits_frame
 from civitas.plans.transit import stops_frame
@@ -25,6 +24,10 @@ from civitas.sources.raw import read_raw
 from civitas.sources.sinks import write_and_read
 
 
+class SheetError(ValueError):
+    """No sheet holds a usable row."""
+
+
 def asset_layer(spark: SparkSession, source_dir: str, layer: str) -> DataFrame:
     """The features of one inventory layer."""
     return read_raw(spark, source_dir, "city_assets").filter(F.col("layer") == layer)
@@ -36,6 +39,11 @@ def parks_by_size_class(spark: SparkSession, source_dir: str, config: CityConfig
     return parks.groupBy("size_class").agg(F.count(F.lit(1)).alias("park_count"), F.sum("acres").alias("total_acres"))
 
 
+def heritage_trees_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Designations per year of the trees that are still designated."""
+    return assets.heritage_by_year(assets.stage_heritage_trees(asset_layer(spark, source_dir, "heritage_trees")))
+
+
 def heritage_trees_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of totals over the trees that are still designated."""
     return assets.heritage_summary(assets.stage_heritage_trees(asset_layer(spark, source_dir, "heritage_trees")))
@@ -101,6 +109,55 @@ def asset_breakdowns(spark: SparkSession, source_dir: str, config: CityConfig =
     ])
 
 
+def asset_headlines(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG, recent_years: int = 10) -> DataFrame:
+    """The headline numbers of the parks, bike, historic and housing pages, one row each.
+
+    Over nothing, counts are 0 and other values NULL.  The largest park brings its name.
+    """
+    def page(name: str, numbers: DataFrame, label: Column | None = None) -> DataFrame:
+        each = [F.struct(F.lit(c).alias("headline"), F.col(c).cast("double").alias("value"), (label if label is not None and c == "largest" else F.lit(None).cast("string")).alias("label"))
+                for c in numbers.columns if c != "named"]
+        return numbers.select(F.lit(name).alias("page"), F.inline(F.array(*each)))
+
+    parks = assets.parks_mart(assets.stage_parks(asset_layer(spark, source_dir, "parks")), config)
+    sized = F.when(F.col("acres").isNotNull(), F.struct((-F.col("acres")).alias("order"), "name"))
+    bike = assets.stage_bike_network(asset_layer(spark, source_dir, "bike_network"))
+    network = assets.bike_by_facility(bike).agg(F.sum("miles").alias("miles"), F.coalesce(F.sum("segments"), F.lit(0)).alias("segments"))
+    recent = F.when(F.col("year_built") >= config.as_of_local.year - recent_years, F.col("miles_built"))
+    return reduce(DataFrame.unionByName, [
+        page("parks", parks.agg(F.count(F.lit(1)).alias("parks"), F.sum("acres").alias("acres"), F.max("acres").alias("largest"), F.min(sized)["name"].alias("named")), F.col("named")),
+        page("bike", network),
+        page("bike", assets.bike_by_year(bike, config).agg(F.max("year_built").alias("newest_year"), F.sum(recent).alias("recent_miles"))),
+        page("historic", assets.historic_summary(historic_frame(spark, source_dir, config, tagged=False))),
+        page("housing", asset_layer(spark, source_dir, "housing_projects").agg(
+            F.count(F.lit(1)).alias("projects"), F.sum("total_unit").alias("total_units"), F.sum("regulated_units").alias("regulated_units"))),
+    ])
+
+
+def asset_map(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Parks, heritage trees and housing projects as map markers, sized by acreage, trunk diameter or regulated units."""
+    rows = read_raw(spark, source_dir, "city_assets")
+    layer, size = F.col("layer"), F.col("size")
+    located = F.col("longitude").isNotNull() & F.col("latitude").isNotNull() & ~F.isnan("longitude") & ~F.isnan("latitude")
+    shown = (((layer == "parks") & F.col("NAME").isNotNull() & within_box(F.col("longitude"), F.col("latitude"), config.lon_bounds, config.lat_bounds))
+             | ((layer == "heritage_trees") & F.col("delist_date").isNull() & located) | ((layer == "housing_projects") & located))
+    by_layer = lambda park, tree, project: F.when(layer == "parks", park).when(layer == "heritage_trees", tree).otherwise(project)
+    nothing = F.lit(None)
+    markers = rows.filter(shown).select(
+        "layer", F.col("OBJECTID").cast("long").alias("objectid"), by_layer(F.col("NAME"), assets.label_or(F.col("common"), "Unknown"), F.col("project_name")).alias("label"),
+        by_layer(nothing, F.col("neighborhood"), nothing).cast("string").alias("neighborhood"),
+        by_layer(F.col("ACRES"), F.col("diameter"), F.col("regulated_units")).cast("double").alias("size"),
+        by_layer(nothing, nothing, F.col("total_unit")).cast("int").alias("total_units"), "longitude", "latitude")
+    radius = by_layer(F.when(size >= 0, F.sqrt(size) * 40 + 60), size * 6, size * 3)
+    return markers.select("layer", "objectid", "label", "neighborhood", "size", "total_units", radius.alias("radius"), "longitude", "latitude")
+
+
+def growth_boundary_outline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The growth boundary's area in square miles and its main ring."""
+    return read_raw(spark, source_dir, "growth_boundary").orderBy("ordinal").limit(1).select(
+        round_half_away(F.col("AREA") / assets.SQFT_PER_SQMI, 1).alias("area_sqmi"), main_ring(parse_rings(F.col("geometry_json"))).alias("boundary"))
+
+
 def permits_by_growth_boundary(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Permits and new homes per year inside and outside the main ring of the growth boundary."""
     boundary = read_raw(spark, source_dir, "growth_boundary").orderBy("ordinal").limit(1).select(
@@ -161,6 +218,16 @@ def marriage_annual(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted
 
 
+def marriage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per county the latest final year with its same-sex share, and the year with the most marriages, preliminary ones included."""
+    known = F.col("year").isNotNull()
+    latest = F.min(F.when(~F.col("preliminary") & known, F.struct((-F.col("year")).alias("order"), "sheet", "year", "total", "same_sex_pct")))
+    peak = F.min(F.struct((-F.col("total")).alias("order"), (~known).alias("undated"), "year", "total"))
+    return marriage_annual(spark, source_dir).groupBy("report", "county").agg(latest.alias("latest"), peak.alias("peak")).select(
+        "report", "county", F.col("latest.year").alias("latest_year"), F.col("latest.total").alias("latest_total"),
+        F.col("latest.same_sex_pct").alias("latest_same_sex_pct"), F.col("peak.year").alias("peak_year"), F.col("peak.total").alias("peak_total"))
+
+
 def housing_transit_access(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     """The nearest boardable transit stop of every housing project; unlocated projects keep their row."""
     projects = asset_layer(spark, source_dir, "housing_projects").select(

@@ -151,3 +151,15 @@ def mart_page(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT
 def permits_by_neighborhood_year(spark: SparkSession, source_dir: str,
                                  config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     return by_neighborhood_year(permits_frame(spark, source_dir, config))
+
+
+def permit_processing_times(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Calendar days from intake to issue per issue year and work class: exact median, 90th percentile and maximum.
+
+    Permits without one of the dates, or issued before their intake, are left out.
+    """
+    timed = permits_frame(spark, source_dir, config, tagged=False).filter("issue_date >= intake_date")
+    days = F.datediff("issue_date", "intake_date")
+    return (timed.groupBy(F.year("issue_date").alias("issue_year"), F.coalesce("work_class", F.lit("Unknown")).alias("work_class"))
+            .agg(F.count(F.lit(1)).alias("permits"), F.percentile(days, F.lit(0.5)).alias("median_days"),  # one counter per distinct number of days
+                 F.percentile(days, F.lit(0.9)).alias("p90_days"), F.max(days).alias("max_days")))

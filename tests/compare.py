@@ -5,17 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-from civitas.sources.raw import RAW_TABLES, raw_path
-
 
 def duckdb_rows(sql: str, source_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{raw_path(source_dir, name)}')")
+    for path in Path(source_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 

@@ -40,9 +40,9 @@ def test_repeated_dst_hour_keeps_both_instants(spark):
 
 
 def test_epoch_to_utc_date_with_sentinel_years(spark):
-    df = spark.createDataFrame([(822960000000,), (0,), (None,), (-1,)], "ms long")
+    df = spark.createDataFrame([(1_000_000_000_000,), (0,), (None,), (-1,)], "ms long")
     got = [r[0] for r in df.select(epoch_ms_to_utc_date(F.col("ms"), 1990)).collect()]
-    assert got == [dt.date(1996, 1, 30), None, None, None]
+    assert got == [dt.date(2001, 9, 9), None, None, None]
 
 
 def test_round_half_away_from_zero(spark):
@@ -86,11 +86,11 @@ def test_date_text_forms(spark):
 
 
 def test_mercator_to_degrees(spark):
-    df = spark.createDataFrame([(0.0, 0.0), (-13653311.461585829, 5706443.927988703)], "x double, y double")
+    df = spark.createDataFrame([(0.0, 0.0), (-10018754.17, 8399737.89)], "x double, y double")
     got = df.select(mercator_to_lon(F.col("x")), mercator_to_lat(F.col("y"))).collect()
     assert got[0][0] == 0.0 and abs(got[0][1]) < 1e-12
-    assert math.isclose(got[1][0], -122.64978, abs_tol=1e-4)
-    assert math.isclose(got[1][1], 45.53689, abs_tol=1e-4)
+    assert math.isclose(got[1][0], -90, abs_tol=1e-6)  # half of the half circumference
+    assert math.isclose(got[1][1], 60, abs_tol=1e-6)  # y is R * ln(tan(75 degrees))
 
 
 def test_month_shift_clamps_to_month_end():

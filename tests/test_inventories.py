@@ -9,7 +9,7 @@ import pytest
 
 from civitas.operators.paging import PageError
 from civitas.plans import inventories
-from civitas.plans.annual import SheetError
+from civitas.plans.inventories import SheetError
 from civitas.plans.pages import mart_rows
 from civitas.session import SharedFolderError, shared_dir
 
@@ -58,6 +58,54 @@ def test_asset_jobs(spark, landed):
     assert labels["historic_style", "Craftsman"] == (2, None) and labels["bike_facility", "Unknown"] == (1, 0.5)
 
 
+def test_asset_headlines(spark, landed):
+    assert keyed(inventories.asset_headlines(spark, landed), 2) == {
+        ("parks", "parks"): (5.0, None), ("parks", "acres"): (61.0, None), ("parks", "largest"): (50.0, "B"),
+        ("bike", "miles"): (4.9, None), ("bike", "segments"): (5.0, None), ("bike", "newest_year"): (1980.0, None), ("bike", "recent_miles"): (None, None),
+        ("historic", "resources"): (5.0, None), ("historic", "styles"): (3.0, None), ("historic", "oldest_year"): (1900.0, None), ("historic", "significant"): (0.0, None),
+        ("housing", "projects"): (4.0, None), ("housing", "total_units"): (None, None), ("housing", "regulated_units"): (12.0, None)}
+
+
+def test_headlines_over_nothing(spark, landed, tmp_path):
+    for table in ("city_assets", "neighborhoods"):
+        spark.read.parquet(f"{landed}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    rows = keyed(inventories.asset_headlines(spark, str(tmp_path)), 2)
+    assert len(rows) == 14
+    assert {k[1] for k, v in rows.items() if v == (0.0, None)} == {"parks", "segments", "resources", "styles", "significant", "projects"}
+
+
+def test_heritage_designations_per_year(spark, landed):
+    assert keyed(inventories.heritage_trees_by_year(spark, landed)) == {1990: (1,), 1985: (1,), 2000: (1,), 2001: (1,)}
+
+
+def test_asset_markers(spark, tmp_path):
+    here = dict(longitude=-122.5, latitude=45.5)
+    rows = [dict(layer="parks", NAME="A", ACRES=4.0, **here), dict(layer="parks", NAME="B", ACRES=-1.0, longitude=-122.0, latitude=46.0), dict(layer="parks", ACRES=9.0, **here),
+            dict(layer="parks", NAME="C", longitude=-121.9, latitude=45.5), dict(layer="heritage_trees", common=" Oak", neighborhood="N", diameter=10, longitude=5.0, latitude=5.0),
+            dict(layer="heritage_trees", delist_date=1, **here), dict(layer="heritage_trees", longitude=float("nan"), latitude=1.0), dict(layer="heritage_trees", common=" ", **here),
+            dict(layer="housing_projects", project_name="P", total_unit=7, regulated_units=5, **here), dict(layer="bike_network", **here)]
+    names = [c.split()[0] for c in ASSETS.split(", ")]
+    spark.createDataFrame([tuple({"OBJECTID": i, **r}.get(c) for c in names) for i, r in enumerate(rows)], ASSETS).write.parquet(f"{tmp_path}/city_assets.parquet")
+    found = {r["objectid"]: (r["label"], r["neighborhood"], r["size"], r["total_units"], r["radius"]) for r in inventories.asset_map(spark, str(tmp_path)).collect()}
+    assert found == {0: ("A", None, 4.0, None, 140.0), 1: ("B", None, -1.0, None, None), 4: ("Oak", "N", 10.0, None, 60.0), 7: ("Unknown", None, None, None, None),
+                     8: ("P", None, 5.0, 7, 15.0)}
+
+
+def test_growth_boundary_outline(spark, tmp_path):
+    islet = [[9.0, 9.0], [9.1, 9.0], [9.0, 9.0]]
+    rows = [(1, 1.0, None), (0, 27878400.0 * 12.25, json.dumps({"rings": [islet, SQUARE]}))]
+    spark.createDataFrame(rows, "ordinal int, AREA double, geometry_json string").write.parquet(f"{tmp_path}/growth_boundary.parquet")
+    assert [tuple(r) for r in inventories.growth_boundary_outline(spark, str(tmp_path)).collect()] == [(12.3, SQUARE)]
+
+
+def test_marriage_headlines(spark, tmp_path):
+    # Made-up sheets of one report
+    sheet = lambda name, rows: [("r", name, 1, ["County", "Total", "Same sex"]), *(("r", name, i + 2, r) for i, r in enumerate(rows))]
+    rows = sheet("2024p", [["Elm", "90", "9"], ["Fir", "5", "1"]]) + sheet("2023", [["Elm", "50", "5"]]) + sheet(" 2023", [["Elm", "40", "2"]]) + sheet("2020", [["Elm", "90", "1"]])
+    spark.createDataFrame(rows, "report string, sheet string, row_no int, cells array<string>").write.parquet(f"{tmp_path}/marriage_records.parquet")
+    assert keyed(inventories.marriage_report(spark, str(tmp_path)), 2) == {("r", "elm"): (2023, 40, 5.0, 2020, 90), ("r", "fir"): (None, None, None, 2024, 5)}
+
+
 def test_historic_sites_per_polygon(spark, landed):
     counts = [(r["ordinal"], r["n"]) for r in inventories.historic_choropleth(spark, landed).orderBy("ordinal").collect()]
     assert counts == [(0, 3), (1, 0), (2, 3)]  # both polygons called West show its full count
