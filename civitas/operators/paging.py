@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitas.operators.ordered import OrderedTable
+
 MAX_PAGE = 10_000
+#: Pages that start further down are read from a table in key order.
+DEEP = 100_000
 
 
 class PageError(ValueError):
@@ -20,12 +24,17 @@ def page_rows(df: DataFrame, order: Sequence[str], limit: int = 100, offset: int
 
     ``order`` must be a key of the table so the page is the same on every
     call.  The row count is one distributed count; the page itself is a
-    top (offset + limit) rows per task, merged before the page is cut.
+    top (offset + limit) rows per task, merged before the page is cut.  Beyond
+    ``DEEP`` rows the table is written in key order first, and only the parts
+    with the page are read; to serve many pages, keep the ``OrderedTable``.
     """
     if not 1 <= limit <= MAX_PAGE:
         raise PageError(f"limit must be within 1..{MAX_PAGE}, got {limit}")
     if offset < 0:
         raise PageError(f"offset must not be negative, got {offset}")
+    if offset > DEEP:
+        page, total = OrderedTable.write(df, order).page(limit, offset)
+        return page.withColumn(total_col, F.lit(total).cast("long"))
     total = df.count()
     page = df.orderBy(*[F.asc_nulls_last(c) for c in order]).offset(offset).limit(limit)
     return page.withColumn(total_col, F.lit(total).cast("long"))

@@ -27,29 +27,14 @@ def dense_region_counts(tagged: DataFrame, polys: DataFrame, category: str,
                         hood_col: str = "hood_name") -> DataFrame:
     """One row per (category value that occurs, polygon), zero-filled.
 
-    Counts are pivoted to one column per category value and left-joined to
-    the polygons by name, then unpivoted back to rows; the grid of every
-    category and polygon comes out of that equi-join, with no product join.
+    The category values are gathered into one array, which every polygon row
+    spreads into its own rows; counts are then looked up by name and value.  So
+    no value passes through the driver, and the plan doesn't grow with them.
     """
-    values = [r[0] for r in tagged.select(category).filter(F.col(category).isNotNull())
-              .distinct().orderBy(category).collect()]
-    if not values:
-        return polys.select(
-            F.lit(None).cast("string").alias(category), "ordinal",
-            F.col("name").alias("neighborhood"), "ring", F.lit(0).cast("long").alias("n")
-        ).limit(0)
-    named = tagged.filter(F.col(hood_col).isNotNull())
-    pivoted = named.groupBy(F.col(hood_col).alias("__name")).pivot(category, values).count()
-    slots = [f"__v{i}" for i in range(len(values))]
-    pivoted = pivoted.select("__name", *[F.col(f"`{v}`").alias(s) for v, s in zip(values, slots)])
-    wide = polys.join(pivoted, polys["name"] == pivoted["__name"], "left")
-    stacked = wide.select(
-        "ordinal", "name", "ring",
-        F.explode(F.array(*[
-            F.struct(F.lit(v).alias("cat"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("n"))
-            for v, s in zip(values, slots)
-        ])).alias("__cell"),
-    )
-    return stacked.select(
-        F.col("__cell.cat").alias(category), "ordinal", F.col("name").alias("neighborhood"),
-        "ring", F.col("__cell.n").alias("n"))
+    known = tagged.filter(F.col(category).isNotNull())
+    counts = (known.filter(F.col(hood_col).isNotNull())
+              .groupBy(F.col(hood_col).alias("__name"), F.col(category).alias("__value")).agg(F.count(F.lit(1)).alias("__n")))
+    values = known.agg(F.collect_set(category)).scalar()
+    grid = polys.select("ordinal", "name", "ring", F.explode(values).alias(category))
+    return (grid.join(counts, (grid["name"] == counts["__name"]) & (grid[category] == counts["__value"]), "left")
+            .select(category, "ordinal", F.col("name").alias("neighborhood"), "ring", F.coalesce("__n", F.lit(0)).cast("long").alias("n")))

@@ -9,6 +9,7 @@ from civitas.config import DEFAULT_CONFIG, CityConfig
 from civitas.functions.numeric import parse_decimal_to_int, round_half_away
 from civitas.functions.timefn import epoch_ms_to_local_date, month_start
 from civitas.operators.aggregate import top_k
+from civitas.operators.ordered import OrderedTable
 from civitas.operators.paging import page_rows
 from civitas.operators.regions import region_counts
 from civitas.operators.spatial import tag_points
@@ -163,3 +164,13 @@ def permit_processing_times(spark: SparkSession, source_dir: str, config: CityCo
     return (timed.groupBy(F.year("issue_date").alias("issue_year"), F.coalesce("work_class", F.lit("Unknown")).alias("work_class"))
             .agg(F.count(F.lit(1)).alias("permits"), F.percentile(days, F.lit(0.5)).alias("median_days"),  # one counter per distinct number of days
                  F.percentile(days, F.lit(0.9)).alias("p90_days"), F.max(days).alias("max_days")))
+
+
+def permit_valuation_ledger(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every issued permit in order of issue, with the valuation of all permits up to it.
+
+    Repeated rows of a permit count once; a permit without a valuation adds nothing.
+    """
+    issued = (permits_frame(spark, source_dir, config, tagged=False).filter(F.col("issue_date").isNotNull())
+              .select("objectid", "issue_date", F.col("valuation").cast("decimal(18,2)").alias("valuation")).dropDuplicates(["objectid"]))
+    return OrderedTable.write(issued, ["issue_date", "objectid"]).running_total(F.col("valuation"), "total_valuation")

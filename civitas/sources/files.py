@@ -1,32 +1,28 @@
 """Landed report files: CSV extracts, paged CSV reports, zipped archives, JSON record pages.
 
 CSV and JSON are read by Spark's own readers (schema given, columns pruned,
-filters pushed to the scan).  Zip archives need a decoder, so they are read
-as binary files and unpacked per file inside a ``mapInPandas`` task; each
-archive must fit one task.  Filters on zipped CSV run inside the decoder,
-since nothing can be pushed through it.
+filters pushed to the scan).  Zip archives are read member by member (see
+``archives``).  Filters on zipped CSV run inside the decoder, since nothing
+can be pushed through it.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civitas.operators.dedupe import first_per_key
 from civitas.operators.joins import join_lookup
+from civitas.sources.archives import ArchiveCsv, ArchiveLines, load_members
 from civitas.sources.transit import split_fields
 
 
 def read_csv_columns(spark: SparkSession, paths, columns: Sequence[str], null_tokens: Sequence[str] = ()) -> DataFrame:
     """Chosen columns of headed CSV files, all as text; empty fields (and ``null_tokens``) are NULL."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    df = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(paths)
     out = df.select(*[F.col(f"`{c}`").alias(c) for c in columns])
     for token in null_tokens:
         out = out.select(*[F.when(F.col(f"`{c}`") != token, F.col(f"`{c}`")).alias(c) for c in columns])
@@ -72,42 +68,21 @@ def read_paged_csv(spark: SparkSession, paths) -> DataFrame:
     return joined.select(*[field(n).alias(n) for n in sorted(names)], "page_no", "row_no")
 
 
-def read_record_pages(spark: SparkSession, paths, record: T.StructType, id_field: str) -> DataFrame:
-    """Records of JSON-array pages with ``page_no``/``row_no``, first copy of each id kept.
-
-    A page that is not an array (an error object) gives no rows; records
-    with a missing or blank id are dropped.
-    """
+def read_records(spark: SparkSession, paths, record: T.StructType) -> DataFrame:
+    """Every record of JSON-array pages with ``page_no``/``row_no``; a page that is not an array (an error object) gives none."""
     files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.from_json("value", T.ArrayType(record)).alias("records"))
     rows = _with_page_numbers(files).select(
         "page_no", F.posexplode(F.coalesce("records", F.array().cast(T.ArrayType(record)))).alias("pos", "r"))
-    flat = rows.select(*[F.col(f"r.`{f.name}`").alias(f.name) for f in record.fields], "page_no",
+    return rows.select(*[F.col(f"r.`{f.name}`").alias(f.name) for f in record.fields], "page_no",
                        F.col("pos").cast("int").alias("row_no"))
-    named = flat.filter(F.col(id_field).isNotNull() & (F.trim(F.col(id_field)) != ""))
-    return first_per_key(named, [id_field], ["page_no", "row_no"])
-
 
-ARCHIVE_LINES = "feed_id string, member string, line_no int, line string"
 
-
-def _archive_lines(members: Sequence[str]):
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                feed = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    names = {n.rsplit("/", 1)[-1]: n for n in zf.namelist()}
-                    for member in members:
-                        if member not in names:
-                            continue
-                        with io.TextIOWrapper(zf.open(names[member]), "utf-8", newline="\n") as text:
-                            at = 0
-                            while lines := [x.removesuffix("\n").removesuffix("\r") for x in islice(text, 100_000)]:
-                                yield pd.DataFrame({"feed_id": feed, "member": member,
-                                                    "line_no": range(at, at + len(lines)), "line": lines})
-                                at += len(lines)
-    return decode
+def read_record_pages(spark: SparkSession, paths, record: T.StructType, id_field: str) -> DataFrame:
+    """Records of JSON-array pages, first copy of each id kept; records with a missing or blank id are dropped."""
+    flat = read_records(spark, paths, record)
+    named = flat.filter(F.col(id_field).isNotNull() & (F.trim(F.col(id_field)) != ""))
+    return first_per_key(named, [id_field], ["page_no", "row_no"])
 
 
 def read_archive_members(spark: SparkSession, paths, members: Sequence[str] = (
@@ -117,38 +92,14 @@ def read_archive_members(spark: SparkSession, paths, members: Sequence[str] = (
     The feed id is the archive's file name.  Lines keep their text (BOM and
     quoting included) for ``read_member`` to parse by header name.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(_archive_lines(list(members)), ARCHIVE_LINES)
-
-
-def _zipped_csv(columns: Sequence[str], keep: Mapping[str, Sequence[str]], chunk_rows: int):
-    wanted = list(dict.fromkeys([*columns, *keep]))
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    first = zf.namelist()[0]
-                    with zf.open(first) as handle:
-                        for chunk in pd.read_csv(handle, usecols=wanted, dtype=str, chunksize=chunk_rows,
-                                                 keep_default_na=False, na_values=[""]):
-                            mask = pd.Series(True, index=chunk.index)
-                            for col, allowed in keep.items():
-                                mask &= chunk[col].isin(list(allowed))
-                            kept = chunk[mask]
-                            if len(kept):
-                                yield kept[list(columns)]
-    return decode
-
-
-def read_zipped_csv(spark: SparkSession, paths, columns: Sequence[str], keep: Mapping[str, Sequence[str]],
-                    chunk_rows: int = 200_000) -> DataFrame:
+    return load_members(spark, ArchiveLines, paths, members=list(members))
+
+
+def read_zipped_csv(spark: SparkSession, paths, columns: Sequence[str], keep: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Rows of the first member of each zipped CSV, chosen columns as text, filtered while decoding.
 
     ``keep`` maps a column to its allowed values (state code, counties,
-    sample durations...); rows outside are dropped inside the task, chunk by
-    chunk, so a large archive never sits whole in memory as a frame.
+    sample durations...); rows outside are dropped inside the task, block by
+    block, so a large archive never sits whole in memory.  Empty fields are NULL.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    files = spark.read.format("binaryFile").load(paths).select("content")
-    return files.mapInPandas(_zipped_csv(list(columns), dict(keep), chunk_rows), schema)
+    return load_members(spark, ArchiveCsv, paths, columns=list(columns), keep={c: list(v) for c, v in (keep or {}).items()})

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 
 from civitas.sources.snapshots import (FallbackNotAllowedError, SnapshotMissingError, SnapshotStore,
-                                       live_or_snapshot)
+                                       last_good_loads, live_or_snapshot)
 
 T1 = dt.datetime(2026, 9, 30, 12, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2026, 10, 1, 12, tzinfo=dt.timezone.utc)
@@ -48,6 +49,27 @@ def test_one_bad_member_serves_the_whole_set_from_snapshots(spark, store, broken
     assert {r["tag"] for r in store.latest("a")[0].collect()} == {"a1"}
 
 
+def test_ten_builds_of_the_same_feed_leave_one_copy(spark, store):
+    for day in range(10):
+        served = live_or_snapshot(store, "s", {"a": lambda: frame(spark, "a").repartition(1 + day % 3)}, T1 + dt.timedelta(days=day))
+    assert served["a"].row_count == 3 and not served["a"].from_snapshot
+    assert len(os.listdir(f"{store.root}/a")) == 1
+    assert store.latest("a")[2] == (T1 + dt.timedelta(days=9)).replace(tzinfo=None)
+    live_or_snapshot(store, "s", {"a": lambda: frame(spark, "b")}, T2)
+    live_or_snapshot(store, "s", {"a": lambda: frame(spark, "b").withColumnRenamed("tag", "name")}, T2)
+    assert len(os.listdir(f"{store.root}/a")) == 3
+
+
+def test_age_of_the_last_good_snapshot(spark):
+    at = lambda day, hour=12: dt.datetime(2026, 9, day, hour, tzinfo=dt.timezone.utc)
+    # A made-up log: load 2 has a failure, load 3 an empty feed, load 5 comes later
+    log = [(1, "a", at(1), 5.0, None), (1, "b", at(1), 5.0, False), (2, "a", at(5), 5.0, False), (2, "b", at(5), 5.0, True), (3, "b", at(6), 0.0, None),
+           (4, "b", at(7, 13), 1.0, None), (5, "a", at(20), 9.0, None), (6, "c", at(2), float("nan"), None), (None, "a", at(3), 1.0, None), (7, None, at(4), 1.0, None)]
+    attempts = spark.createDataFrame(log, "load_id int, feed string, ended_at timestamp, rows_received double, failed boolean")
+    found = {r["feed"]: (r["last_good_at"] and r["last_good_at"].day, r["age_days"]) for r in last_good_loads(attempts, at(10)).collect()}
+    assert found == {"a": (3, 7), "b": (7, 2), "c": (None, None)}
+
+
 def test_missing_snapshot_fails(spark, store):
     with pytest.raises(SnapshotMissingError):
         live_or_snapshot(store, "s", {"a": fail}, T1)

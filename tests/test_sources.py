@@ -209,7 +209,19 @@ def test_zipped_csv_round_trip_from_air_samples(spark, sf0001):
     with zipfile.ZipFile(f"{out}/daily_2024.zip", "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr("daily_2024.csv", body.getvalue())
     keep = {"state_code": ["41"], "county_code": ["051", "067", "005"]}
-    got = read_zipped_csv(spark, out, cols, keep, chunk_rows=500).collect()
+    got = read_zipped_csv(spark, out, cols, keep).collect()
     expected = [tuple(None if r[c] is None else str(r[c]) for c in cols) for r in raw
                 if r["state_code"] == "41" and r["county_code"] in keep["county_code"]]
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_members_of_one_archive_are_read_by_several_tasks(spark):
+    out = scratch()
+    with zipfile.ZipFile(f"{out}/feed x.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+        for member in ("a.txt", "deep/b.txt", "c.txt"):
+            zf.writestr(member, "".join(f"{member} {i}\n" for i in range(250_000)))
+    lines = read_archive_members(spark, out, ["a.txt", "b.txt", "missing.txt"])
+    by_task = lines.groupBy(F.spark_partition_id().alias("task"), "feed_id", "member").agg(F.count("*").alias("n"), F.max("line_no").alias("last"), F.max("line").alias("line"))
+    rows = [tuple(r)[1:] for r in by_task.orderBy("member").collect()]
+    assert rows == [("feed x", "a.txt", 250_000, 249_999, "a.txt 99999"), ("feed x", "b.txt", 250_000, 249_999, "deep/b.txt 99999")]
+    assert by_task.select("task").distinct().count() == 2
