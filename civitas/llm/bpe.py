@@ -71,7 +71,7 @@ def cut_points(data: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes texts from their chunks; ids are held as bytes of 32-bit integers."""
 
-    def __init__(self, tokenizer, word_bytes: int = 1 << 22, chunk_bytes: int = 1 << 24):
+    def __init__(self, tokenizer, word_bytes: int = 1 << 21, chunk_bytes: int = 1 << 23):
         self._encode = tokenizer.encode_batch_fast
         self._words, self._chunks = Recent(word_bytes), Recent(chunk_bytes)
         one, other, both = self._ids(["a", "b", "a \n b "])
