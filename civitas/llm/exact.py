@@ -32,8 +32,9 @@ from civitas.sources.sinks import write_and_read
 _SPACE = b" \t\n\x0b\x0c\r"
 _ENTRY = pa.schema([("key", pa.int64()), ("text", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))])
 _MEMBER = pa.schema([("doc_id", pa.int64()), ("length", pa.int64()), ("key", pa.int64()), ("chain", pa.int32()), ("text_sha256", pa.string())])
-#: Bytes of distinct texts a task gathers before it passes its entries on.
+#: Bytes of distinct texts and of their copies' numbers a task gathers before it passes its entries on.
 _HELD_BYTES = 1 << 24
+_COPY_BYTES = 80
 
 
 def _entries(hash_bits: int):
@@ -59,6 +60,7 @@ def _entries(hash_bits: int):
                         size += len(text)
                     held[text][0].append(doc_id)
                     held[text][1].append(length)
+                    size += _COPY_BYTES
                 if size > _HELD_BYTES:
                     yield passed_on()
                     held.clear()
