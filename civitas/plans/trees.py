@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civitas.config import DEFAULT_CONFIG, CityConfig
 from civitas.functions.numeric import round_half_away
+from civitas.operators.distinct import distinct_bitmaps, distinct_counts
 from civitas.operators.regions import region_counts
 from civitas.operators.spatial import tag_points
 from civitas.plans.neighborhoods import polygons
@@ -97,3 +98,15 @@ def trees_choropleth(spark: SparkSession, source_dir: str, config: CityConfig =
 def approx_species_per_neighborhood(spark: SparkSession, source_dir: str,
                                     config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     return approx_species(trees_frame(spark, source_dir, config))
+
+
+def species_rollup(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Exact number of distinct common names in each neighborhood and, from the same bitmaps, in the whole city.
+
+    The city's row has a NULL ``hood_name`` and counts trees outside every neighborhood as well.
+    """
+    tagged = trees_frame(spark, source_dir, config)
+    species = write_and_read(distinct_bitmaps(tagged, ["hood_name"], "common_name"), run_dir(spark, "species-bitmaps"))
+    hoods = distinct_counts(species.filter(F.col("hood_name").isNotNull()), ["hood_name"], "species")
+    city = distinct_counts(species, [], "species").select(F.lit(None).cast("string").alias("hood_name"), F.coalesce("species", F.lit(0)).alias("species"))
+    return hoods.unionByName(city)
