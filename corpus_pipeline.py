@@ -33,7 +33,8 @@ def _having(docs: DataFrame, kept: DataFrame, key: Callable[[Column], Column], o
     marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), key(F.col("text")).alias("key"))
     left = marked.join(kept.toDF("id", "key"), ["id", "key"], "left_semi")
     if once:
-        copies = Window.partitionBy("id", text_digest(F.col("row.text"))).orderBy(F.length("row.text").desc_nulls_last())
+        same = F.col("key") if key is text_digest else text_digest(F.col("row.text"))  # the join's own key needs no further shuffle
+        copies = Window.partitionBy("id", same).orderBy(F.length("row.text").desc_nulls_last())
         left = left.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
     return left.select("row.*")
 
