@@ -17,6 +17,11 @@ def utrim(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$", "")
 
 
+def one_spaced(c: Column) -> Column:
+    """Trimmed, and each run of white space inside is one space."""
+    return F.trim(F.regexp_replace(c, rf"{_SPACE_CLASS}+", " "))
+
+
 def blank_to_null(c: Column) -> Column:
     """NULL when the trimmed text is empty, else the text unchanged."""
     return F.when(utrim(c) != "", c)

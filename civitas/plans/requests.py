@@ -17,6 +17,7 @@ from civitas.config import DEFAULT_CONFIG, CityConfig
 from civitas.functions.text import contains_ci, first_match, starts_ci, utrim
 from civitas.functions.timefn import epoch_ms_to_local, epoch_ms_to_utc_date, month_start, ntz_literal
 from civitas.operators.regions import dense_region_counts
+from civitas.operators.repeats import earlier_nearby
 from civitas.operators.spatial import tag_points
 from civitas.plans.neighborhoods import polygons
 from civitas.session import run_dir
@@ -252,3 +253,21 @@ def pothole_created_utc_dates(spark: SparkSession, source_dir: str, config: City
 def service_requests_by_neighborhood_month(spark: SparkSession, source_dir: str,
                                            config: CityConfig = DEFAULT_CONFIG) -> DataFrame:
     return count_by_neighborhood_month(requests_frame(spark, source_dir, config))
+
+
+def repeat_service_requests(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
+                            metres: float = 50.0, days: int = 30) -> DataFrame:
+    """For every request, how many of its type were reported nearby shortly before, and the first of them.
+
+    A request without a position, or at (0, 0), has NULL in both and is repeated by none.
+    """
+    requests = requests_frame(spark, source_dir, config, tagged=False)
+    at = F.col("created_at")
+    second = F.unix_date(F.to_date(at)).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at).cast("long")  # on the city clock
+    lon, lat = F.col("longitude"), F.col("latitude")
+    located = F.coalesce(~F.isnan(lon) & ~F.isnan(lat) & ((lon != 0) | (lat != 0)), F.lit(False)) & lon.isNotNull() & lat.isNotNull()
+    reports = requests.filter(located).select(F.col("request_type").alias("kind"), F.col("request_id").alias("id"), second.alias("second"), "longitude", "latitude")
+    found = earlier_nearby(reports, metres, days * 86400).toDF("request_type", "request_id", "earlier_requests", "first_request_id")
+    unplaced = requests.filter(~located).select("request_type", "request_id", F.lit(None).cast("long").alias("earlier_requests"),
+                                                F.lit(None).cast("string").alias("first_request_id"))
+    return found.unionByName(unplaced)
