@@ -96,6 +96,8 @@ class Warehouse:
         self.snapshot_root = (self.snapshot_root or f"{base}/civitas/snapshots/{source_key}").rstrip("/")
         self.store = SnapshotStore(self.spark, self.snapshot_root)
         self._landed: dict[str, Landed] = {}
+        #: Checks of written tables, by name; a table that fails its check is not used.
+        self.after_write: dict[str, Callable[[DataFrame], None]] = {}
         self._tables: dict[str, DataFrame] = {}
         self._paths: dict[str, str] = {}
         self._kinds: dict[str, str] = {}
@@ -143,9 +145,12 @@ class Warehouse:
                 kind, builder = BUILDERS[name]
                 path = f"{self.root}/{self.build_id}/{name}"
                 write_table(builder(self), path)
+                written = self.spark.read.parquet(path)
+                if name in self.after_write:
+                    self.after_write.pop(name)(written)
                 self._paths[name] = path
                 self._kinds[name] = kind
-                self._tables[name] = self.spark.read.parquet(path)
+                self._tables[name] = written
             return self._tables[name]
 
     def build(self, names=None, workers: int = 8) -> dict[str, DataFrame]:
@@ -173,9 +178,7 @@ class Warehouse:
 
 def _stage_requests(w: Warehouse) -> DataFrame:
     harmonized = requests.harmonize_feeds(w.raw("graffiti_reports"), w.raw("pothole_reports"))
-    requests.validate_feeds(harmonized)
-    staged = requests.stage_requests(harmonized, w.polygons(), w.config)
-    requests.validate_unique(staged, ["request_type", "request_id"])
+    staged, w.after_write["service_requests_harmonize"] = requests.checked_while_written(harmonized, w.polygons(), w.config)
     return staged
 
 

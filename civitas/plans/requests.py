@@ -9,8 +9,9 @@ listing a sample of the offending values.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.config import DEFAULT_CONFIG, CityConfig
@@ -32,6 +33,8 @@ STATUS_MAP = {
     "open": "Open", "new": "Open", "pending": "Open", "in progress": "Open",
 }
 
+FEED_TYPES = ("Graffiti", "Pothole")
+
 
 class DataQualityError(RuntimeError):
     """Landed data that the pipeline refuses to publish."""
@@ -99,17 +102,27 @@ def undated_counts(graffiti: DataFrame, potholes: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("long").alias("total_rows")))
 
 
-def validate_feeds(harmonized: DataFrame, types: tuple[str, ...] = ("Graffiti", "Pothole")) -> None:
-    """Fail on an empty feed, a NULL id, an unmapped status or outcome, listing every such value; log undated rows."""
-    stats = {r["request_type"]: r for r in harmonized.groupBy("request_type").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("request_id").isNull()).alias("null_ids"),
-        F.count_if(F.col("status").isNull()).alias("bad_status"),
-        F.count_if((F.col("request_type") == "Graffiti") & F.col("resolution").isNull()).alias("bad_outcome"),
-        F.count_if(F.col("created_ms").isNull()).alias("undated"),
-    ).collect()}
+def feed_counts(types: tuple[str, ...] = FEED_TYPES) -> list[Column]:
+    """Aggregates over harmonized rows that tell what is wrong with each feed."""
+    kinds = {
+        "rows": F.lit(True),
+        "null_ids": F.col("request_id").isNull(),
+        "bad_status": F.col("status").isNull(),
+        "bad_outcome": (F.col("request_type") == "Graffiti") & F.col("resolution").isNull(),
+        "undated": F.col("created_ms").isNull(),
+    }
+    return [F.count_if((F.col("request_type") == t) & wrong).alias(f"{t} {kind}") for t in types for kind, wrong in kinds.items()]
+
+
+def validate_feeds(harmonized: DataFrame, types: tuple[str, ...] = FEED_TYPES, counts: dict[str, int] | None = None) -> None:
+    """Fail on an empty feed, a NULL id, an unmapped status or outcome, listing every such value; log undated rows.
+
+    With ``counts``, the values of ``feed_counts`` from an earlier pass, clean feeds aren't read again.
+    """
+    counts = counts or harmonized.agg(*feed_counts(types)).first().asDict()
+    stats = {t: {name[len(t) + 1:]: n for name, n in counts.items() if name.startswith(f"{t} ")} for t in types}
     for t in types:
-        if t not in stats or not stats[t]["rows"]:
+        if not stats[t]["rows"]:
             raise DataQualityError(f"{t} feed is empty")
     problems = []
     for t, r in stats.items():
@@ -148,6 +161,22 @@ def stage_requests(harmonized: DataFrame, polys: DataFrame, config: CityConfig =
     return tag_points(dated_requests(harmonized, config), polys, config=config)
 
 
+def checked_while_written(harmonized: DataFrame, polys: DataFrame, config: CityConfig = DEFAULT_CONFIG) -> tuple[DataFrame, Callable[[DataFrame], None]]:
+    """The staged requests, and a check to call with the table once they are written.
+
+    The counts for the check are gathered by the pass that writes the table, so
+    the feeds are read once.  Publish the table only if the check raises nothing.
+    """
+    seen = Observation()
+    staged = stage_requests(harmonized.observe(seen, *feed_counts()), polys, config)
+
+    def check(written: DataFrame) -> None:
+        validate_feeds(harmonized, counts=seen.get)
+        validate_unique(written, ["request_type", "request_id"])
+
+    return staged, check
+
+
 def requests_frame(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
                    validate: bool = True, tagged: bool = True) -> DataFrame:
     """Staged request table of a source folder; checks the feeds first when ``validate``.
@@ -166,10 +195,13 @@ def requests_frame(spark: SparkSession, source_dir: str, config: CityConfig = DE
 
 def service_requests_harmonize(spark: SparkSession, source_dir: str, config: CityConfig = DEFAULT_CONFIG,
                                write: bool = True) -> DataFrame:
-    df = requests_frame(spark, source_dir, config)
-    if write:
-        df = write_and_read(df, run_dir(spark, "stg_service_requests"))
-    return df
+    if not write:
+        return requests_frame(spark, source_dir, config)
+    harmonized = harmonize_feeds(read_raw(spark, source_dir, "graffiti_reports"), read_raw(spark, source_dir, "pothole_reports"))
+    staged, check = checked_while_written(harmonized, polygons(spark, source_dir), config)
+    written = write_and_read(staged, run_dir(spark, "stg_service_requests"))
+    check(written)
+    return written
 
 
 # ---- marts -----------------------------------------------------------------

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 
 from civitas.config import DEFAULT_CONFIG
-from civitas.plans.requests import (DataQualityError, dated_requests, harmonize_feeds, undated_counts,
+from civitas.plans.neighborhoods import polygons
+from civitas.plans.requests import (DataQualityError, checked_while_written, dated_requests, harmonize_feeds, undated_counts,
                                     validate_feeds, validate_unique)
+from civitas.sources.sinks import write_and_read
 
 GRAFFITI = ("OBJECTID long, Id double, Status string, CreatedAt long, UpdatedAt long, Graffiti_Status string, "
             "Square_footage double, longitude double, latitude double")
@@ -106,3 +108,23 @@ def test_undated_counts(spark):
     p = potholes(spark, [(i, "Closed", T0) for i in range(4)])
     got = {r["request_type"]: (r["undated_rows"], r["total_rows"]) for r in undated_counts(g, p).collect()}
     assert got == {"Graffiti": (3, 7), "Pothole": (0, 4)}
+
+
+@pytest.mark.parametrize("rows, message", [
+    ([(1, "closed", T0, "solved")], None),
+    ([(1, "Deferred", T0, "solved")], r"unmapped statuses: \['Deferred'\]"),
+    ([(1, "closed", None, "Painted over")], "unmapped outcomes"),  # undated rows are checked too, though never written
+    ([(1, "closed", T0, "solved"), (1, "open", T0, "solved")], "repeated keys"),
+])
+def test_checks_gathered_while_writing(spark, sf0001, tmp_path, rows, message):
+    graffiti(spark, rows).write.parquet(f"{tmp_path}/graffiti")
+    potholes(spark, [(1, "Closed", T0)]).write.parquet(f"{tmp_path}/potholes")
+    feeds = harmonize_feeds(spark.read.parquet(f"{tmp_path}/graffiti"), spark.read.parquet(f"{tmp_path}/potholes"))
+    staged, check = checked_while_written(feeds, polygons(spark, sf0001))
+    written = write_and_read(staged, f"{tmp_path}/staged")
+    if message:
+        with pytest.raises(DataQualityError, match=message):
+            check(written)
+    else:
+        check(written)
+        assert written.count() == 2
