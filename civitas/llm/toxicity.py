@@ -39,6 +39,16 @@ IDENTITY_TERMS = [
     ["africans", "americans", "europeans", "asians", "mexicans"],
     ["disabled", "blind", "deaf", "autistic"],
     ["old", "young"],
+    ["frauen", "männer"],
+    ["christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"],
+    ["ausländer", "einwanderer", "flüchtlinge", "einheimische"],
+    ["schwule", "lesben", "heterosexuelle"],
+    ["femmes", "hommes"],
+    ["chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"],
+    ["étrangers", "immigrés", "réfugiés", "habitants"],
+    ["mujeres", "hombres"],
+    ["cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"],
+    ["extranjeros", "inmigrantes", "refugiados", "vecinos"],
 ]
 
 

@@ -158,6 +158,7 @@ def test_toxicity_on_held_out_texts_and_neutral_mentions(spark):
     assert score[0] > 0.5 > max(score[i] for i in range(1, 6))
     assert abs(score[2] - score[3]) < 0.05
     assert swap_identities("Gay men and MUSLIMS, womenswear") == "lesbian women and jews, womenswear"
+    assert swap_identities("Männer, Musulmans und mujeres") == "frauen, juifs und hombres"
 
 
 def test_toxicity_without_labels(spark):
