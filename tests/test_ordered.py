@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from civitas.operators.ordered import OrderedTable
 from civitas.operators.reconcile import row_differences
 from civitas.operators.regions import dense_region_counts
 from civitas.plans.permits import permit_valuation_ledger
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +82,12 @@ def test_rows_pair_once(spark):
     other = spark.createDataFrame([("x", "1", "1.0"), (None, "2", None), ("z", "3", "1.5"), ("", "2", "NaN")], "c string, a string, b string")
     assert tuple(row_differences(one, other, "t").first()) == ("t", 4, 2, 2)
     assert tuple(row_differences(one.limit(0), other.limit(0), "t").first()) == ("t", 0, 0, 0)
+
+
+def test_a_large_table_is_compared_by_more_tasks(spark):
+    number = F.col("id").cast("double")
+    one = spark.range(2_500_000).select(F.when(F.col("id") % 2 == 0, number).otherwise(-1.0).alias("a"), F.when(F.col("id") % 5 > 0, "x").alias("b"))
+    other = one.select("b", F.when(F.col("a") != 0, F.col("a")).otherwise(-0.0).cast("string").alias("a")).filter("a != '8.0'").unionAll(spark.sql("SELECT 'x', '-1'"))
+    differences = row_differences(one, other, "t")
+    assert tuple(differences.first()) == ("t", 2_500_000, 1, 1)
+    assert max(int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_text(differences))) == 10
